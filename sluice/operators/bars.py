@@ -73,7 +73,7 @@ def with_periods(blocks: DataFrame, chunk_lines: int = 1 << 16) -> DataFrame:
     return carried.withColumn("period_seconds", F.col("_last_header.p")).drop("_last_header")
 
 
-def _bar_lines(periods: DataFrame) -> DataFrame:
+def bar_line_checks(periods: DataFrame) -> DataFrame:
     """One row per bar line of every block of two or more lines, with checks."""
     data = periods.where(F.col("n_lines") >= 2)
     start = start_time(strip_ws(F.col("lines")[0]["clean"]))
@@ -97,10 +97,9 @@ def _bar_lines(periods: DataFrame) -> DataFrame:
         reason.alias("reason"))
 
 
-def parse_bars(lines: DataFrame, chunk_lines: int = 1 << 16) -> DataFrame:
-    """Typed bars of every valid bar line (repeated bars are kept)."""
-    periods = with_periods(blocks_with_lines(lines, chunk_lines), chunk_lines)
-    bars = _bar_lines(periods).where(F.col("reason").isNull())
+def typed_bars(checks: DataFrame) -> DataFrame:
+    """Typed bars of the bar lines that passed every check."""
+    bars = checks.where(F.col("reason").isNull())
     end = F.timestamp_micros(F.unix_micros(F.col("_start.ts"))
                              + F.col("period_seconds").cast("long") * 1_000_000)
     nums = [strip_ws(F.col("_fields")[i + 1]).cast("double").alias(name)
@@ -110,6 +109,27 @@ def parse_bars(lines: DataFrame, chunk_lines: int = 1 << 16) -> DataFrame:
                        "period_seconds", *nums)
 
 
+def parse_bars(lines: DataFrame, chunk_lines: int = 1 << 16) -> DataFrame:
+    """Typed bars of every valid bar line (repeated bars are kept)."""
+    periods = with_periods(blocks_with_lines(lines, chunk_lines), chunk_lines)
+    return typed_bars(bar_line_checks(periods))
+
+
+def rejects_of_blocks(periods: DataFrame) -> DataFrame:
+    """Rejected lines of blocks that carry their period (see ``bar_rejects``)."""
+    bad_headers = periods.where((F.col("n_lines") == 1) & F.col("_header").isNull()).select(
+        "file_id", F.col("lines")[0]["line_no"].alias("line_no"),
+        F.col("lines")[0]["raw"].alias("line"), F.lit("invalid bar period header").alias("reason"))
+    checks = bar_line_checks(periods)
+    bad_bars = checks.where(F.col("reason").isNotNull()).select(*LINE_KEY, "line", "reason")
+    bad_starts = (checks.where(F.col("_start.ts").isNull())
+                  .select("file_id", F.col("_start_line.line_no").alias("line_no"),
+                          F.col("_start_line.raw").alias("line"))
+                  .dropDuplicates(LINE_KEY)
+                  .select(*LINE_KEY, "line", F.lit("invalid start time").alias("reason")))
+    return bad_headers.unionByName(bad_starts).unionByName(bad_bars)
+
+
 def bar_rejects(lines: DataFrame, chunk_lines: int = 1 << 16) -> DataFrame:
     """Lines that fail validation, as stored, with a reason.
 
@@ -117,18 +137,7 @@ def bar_rejects(lines: DataFrame, chunk_lines: int = 1 << 16) -> DataFrame:
     invalid time, and bar lines of blocks with no valid time or no period,
     or without six fields or with a non-numeric number.
     """
-    periods = with_periods(blocks_with_lines(lines, chunk_lines), chunk_lines)
-    bad_headers = periods.where((F.col("n_lines") == 1) & F.col("_header").isNull()).select(
-        "file_id", F.col("lines")[0]["line_no"].alias("line_no"),
-        F.col("lines")[0]["raw"].alias("line"), F.lit("invalid bar period header").alias("reason"))
-    bar_lines = _bar_lines(periods)
-    bad_bars = bar_lines.where(F.col("reason").isNotNull()).select(*LINE_KEY, "line", "reason")
-    bad_starts = (bar_lines.where(F.col("_start.ts").isNull())
-                  .select("file_id", "_start_line").dropDuplicates(["file_id", "_start_line"])
-                  .select("file_id", F.col("_start_line.line_no").alias("line_no"),
-                          F.col("_start_line.raw").alias("line"),
-                          F.lit("invalid start time").alias("reason")))
-    return bad_headers.unionByName(bad_starts).unionByName(bad_bars)
+    return rejects_of_blocks(with_periods(blocks_with_lines(lines, chunk_lines), chunk_lines))
 
 
 def order_check(bars: DataFrame, chunk_lines: int = 1 << 16) -> DataFrame:
