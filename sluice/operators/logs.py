@@ -50,9 +50,11 @@ def access_log_rows(df: DataFrame, keep: Sequence[str] = RECORD_KEY,
     if on_error == "fail":
         check = F.when(F.col("reason").isNull(), F.lit(True)).otherwise(
             F.raise_error(F.concat(F.lit("invalid access-log line: "), F.col("reason"))))
-        # The check is part of a kept column, so column pruning cannot remove it.
-        parsed = parsed.withColumn("ip_address", F.when(check, F.col("ip_address")))
-    elif on_error != "drop":
+        # The check is part of a kept column, so column pruning cannot remove
+        # it, and no filter runs before it.
+        return parsed.withColumn("ip_address", F.when(check, F.col("ip_address"))).select(
+            *keep, *PARSED_FIELDS)
+    if on_error != "drop":
         raise ValueError("on_error must be 'drop' or 'fail'")
     return parsed.where(F.col("reason").isNull()).select(*keep, *PARSED_FIELDS)
 

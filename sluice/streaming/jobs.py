@@ -122,4 +122,4 @@ def run_segmentation(requests: DataFrame, dictionary: DataFrame, out_path: str,
 
 def read_answers(spark: SparkSession, path: str) -> DataFrame:
     schema = "req_id long, valid boolean, words array<string>, result string"
-    return spark.read.schema(schema).json(path)
+    return spark.read.schema(schema).json(path).drop("batch")
