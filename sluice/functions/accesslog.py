@@ -11,13 +11,13 @@ decimal number.  Nothing may follow the agent, and no CR or LF may appear
 anywhere.  Identity and user are read but not kept.
 
 The whole line is matched once by ``regexp_replace`` into the captured groups
-joined by line feeds (no field can hold one), then split; this costs two
-regular-expression passes per line instead of one per field.
+joined by line feeds (no field can hold one), then split; a match always
+changes the line, so the same pass tells whether the line is valid.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _TOKEN = r"([^ \t\n\x0B\f\r]+)"
@@ -43,41 +43,51 @@ PARSED_FIELDS = ["ip_address", "ts", "request_line", "status_code", "bytes_sent"
                  "request_time", "referrer", "user_agent"]
 
 
-def parse_log_value(value: Column) -> Column:
-    """Struct of the parsed fields plus ``reason``, which is NULL for a valid line.
+def with_log_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """Add the parsed fields and ``reason``, which is NULL for a valid line.
 
     Fields of an invalid line are NULL.  ``request_time`` is in milliseconds
-    and ``referrer`` is NULL when written as ``-``.
+    and ``referrer`` is NULL when written as ``-``.  The work is staged so
+    the line is matched once: one ``regexp_replace`` both tests the whole
+    line (a match always changes it) and captures the groups, and each later
+    step reads the previous step's columns.
     """
-    matched = value.rlike(LOG_LINE_PATTERN)
+    value = F.col(value_col)
     joined = F.regexp_replace(value, LOG_LINE_PATTERN,
                               "\n".join(f"${i + 1}" for i in range(len(_GROUPS))))
-    parts = F.split(joined, "\n")
+    # The match runs inside a generator: a later filter on the parsed fields
+    # cannot be pushed below it, so the pattern is evaluated once per line.
+    once = df.select("*", F.inline(F.array(F.struct(joined.alias("_j")))))
+    matched = once.select(*df.columns, F.when(F.col("_j") != value, F.split("_j", "\n"))
+                          .alias("_g"))
 
     def part(name: str) -> Column:
-        return F.when(matched, parts.getItem(_GROUPS.index(name)))
-
-    ts = F.try_to_timestamp(F.concat_ws(" ", part("time"), part("zone")), F.lit(LOG_TIME_FORMAT))
-    bytes_sent = part("bytes").try_cast("int")
-    seconds = part("seconds").try_cast("double")
+        return F.col("_g").getItem(_GROUPS.index(name))
+
+    typed = matched.select(
+        "*",
+        F.try_to_timestamp(F.concat_ws(" ", part("time"), part("zone")),
+                           F.lit(LOG_TIME_FORMAT)).alias("_ts"),
+        part("bytes").try_cast("int").alias("_bytes"),
+        part("seconds").try_cast("double").alias("_secs"))
     reason = (
         F.when(value.isNull(), F.lit("null value"))
         .when(value == "", F.lit("empty line"))
-        .when(value.rlike(r"[\r\n]"), F.lit("line break inside the line"))
-        .when(~matched, F.lit("line does not match the access-log format"))
-        .when(ts.isNull(), F.lit("invalid time or calendar date"))
-        .when(bytes_sent.isNull(), F.lit("bytes not a 32-bit integer"))
-        .when(seconds.isNull(), F.lit("latency not a number"))
-    )
-    ok = reason.isNull()
-    return F.struct(
+        .when(value.contains("\n") | value.contains("\r"), F.lit("line break inside the line"))
+        .when(F.col("_g").isNull(), F.lit("line does not match the access-log format"))
+        .when(F.col("_ts").isNull(), F.lit("invalid time or calendar date"))
+        .when(F.col("_bytes").isNull(), F.lit("bytes not a 32-bit integer"))
+        .when(F.col("_secs").isNull(), F.lit("latency not a number")))
+    checked = typed.select("*", reason.alias("reason"))
+    ok = F.col("reason").isNull()
+    return checked.select(
+        *df.columns,
         F.when(ok, part("ip_address")).alias("ip_address"),
-        F.when(ok, ts).alias("ts"),
+        F.when(ok, F.col("_ts")).alias("ts"),
         F.when(ok, part("request_line")).alias("request_line"),
         F.when(ok, part("status").cast("int")).alias("status_code"),
-        F.when(ok, bytes_sent).alias("bytes_sent"),
-        F.when(ok, seconds * 1000.0).alias("request_time"),
+        F.when(ok, F.col("_bytes")).alias("bytes_sent"),
+        F.when(ok, F.col("_secs") * 1000.0).alias("request_time"),
         F.when(ok, F.nullif(part("referrer"), F.lit("-"))).alias("referrer"),
         F.when(ok, part("user_agent")).alias("user_agent"),
-        reason.alias("reason"),
-    )
+        "reason")

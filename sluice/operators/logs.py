@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions.accesslog import PARSED_FIELDS, parse_log_value
+from sluice.functions.accesslog import PARSED_FIELDS, with_log_fields
 
 RECORD_KEY = ["topic", "channel_partition", "msg_offset"]
 
@@ -32,10 +32,7 @@ def distinct_records(df: DataFrame) -> DataFrame:
 
 def with_parsed(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the parsed fields and ``reason`` (NULL for a valid line)."""
-    parsed = parse_log_value(F.col(value_col)).alias("_p")
-    return df.select("*", parsed).select(
-        *[c for c in df.columns], *[F.col(f"_p.{f}").alias(f) for f in PARSED_FIELDS],
-        F.col("_p.reason").alias("reason"))
+    return with_log_fields(df, value_col)
 
 
 def access_log_rows(df: DataFrame, keep: Sequence[str] = RECORD_KEY,
