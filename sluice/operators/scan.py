@@ -39,35 +39,41 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str |
     ``order`` (and the row itself when ``inclusive``).  ``chunk`` must not
     decrease along ``order`` within a key.  Rows with no earlier rows get
     NULL for max and min, and 0 for sum.
+
+    One window pass over (keys, chunk) gives each row its running value
+    inside the chunk and the chunk's total; the totals (one row per chunk)
+    are carried across chunks and joined back on (keys, chunk), which the
+    window output is already partitioned by.  The input is read once.
     """
     agg, combine = _AGGS[how]
     keys = list(keys)
     base = df.withColumn("_chunk", chunk).withColumn("_v", value)
-    per_chunk = base.groupBy(*keys, "_chunk").agg(agg("_v").alias("_chunk_agg"))
+    part = Window.partitionBy(*keys, "_chunk")
+    inner = part.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    step = base.select("*", agg("_v").over(inner).alias("_inner"),
+                       agg("_v").over(part).alias("_chunk_agg"))
+    per_chunk = step.groupBy(*keys, "_chunk").agg(F.first("_chunk_agg").alias("_chunk_agg"))
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(
         Window.unboundedPreceding, -1)
     carry = per_chunk.select(*keys, "_chunk", agg("_chunk_agg").over(before).alias("_carry"))
-    inner = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, 0 if inclusive else -1)
-    finished = base.withColumn("_inner", agg("_v").over(inner))
-    joined = finished.join(carry, on=[*keys, "_chunk"], how="left")
+    joined = step.join(carry, on=[*keys, "_chunk"], how="left")
     return joined.withColumn(out, combine(F.col("_carry"), F.col("_inner"))).drop(
-        "_chunk", "_v", "_carry", "_inner")
+        "_chunk", "_v", "_carry", "_inner", "_chunk_agg")
 
 
 def with_halo(df: DataFrame, pos: str, chunk_rows: int, halo: int) -> DataFrame:
     """Split rows into chunks of ``chunk_rows`` by the 1-based position ``pos``.
 
     Adds ``_chunk`` and ``_halo``.  The last ``halo`` rows of every chunk are
-    copied into the next chunk with ``_halo`` true, so a window partitioned by
-    (key, ``_chunk``) sees up to ``halo`` earlier rows of the key.  Drop the
-    halo rows after evaluating the frames.
+    also emitted into the next chunk with ``_halo`` true (one pass, no
+    union), so a window partitioned by (key, ``_chunk``) sees up to ``halo``
+    earlier rows of the key.  Drop the halo rows after evaluating the frames.
     """
     if halo >= chunk_rows:
         raise ValueError("halo must be shorter than a chunk")
     idx = F.col(pos) - 1
-    core = df.withColumn("_chunk", F.floor(idx / chunk_rows)).withColumn("_halo", F.lit(False))
-    copies = (df.where(F.pmod(idx, F.lit(chunk_rows)) >= chunk_rows - halo)
-              .withColumn("_chunk", F.floor(idx / chunk_rows) + 1)
-              .withColumn("_halo", F.lit(True)))
-    return core.unionByName(copies)
+    in_tail = F.pmod(idx, F.lit(chunk_rows)) >= chunk_rows - halo
+    shifts = F.filter(F.array(F.lit(0), F.when(in_tail, F.lit(1))), lambda x: x.isNotNull())
+    return (df.select("*", F.explode(shifts).alias("_shift"))
+            .withColumn("_chunk", F.floor(idx / chunk_rows) + F.col("_shift"))
+            .withColumn("_halo", F.col("_shift") == 1).drop("_shift"))
