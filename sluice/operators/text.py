@@ -130,9 +130,12 @@ def segment_texts(texts: DataFrame, dictionary: DataFrame, key: str = "req_id")
     candidates = candidates.withColumn("word", F.substring("run", F.col("start") + 1, F.col("len")))
     # The dictionary is broadcast only while its size is known to be small.
     words = F.broadcast(usable) if n_words <= BROADCAST_WORDS else usable
-    matched = candidates.join(words, "word").groupBy("run").agg(
-        F.array_sort(F.collect_list(F.struct("start", "len", "freq"))).alias("_m"))
-    solved = runs.join(matched, "run", "left").select(
+    # Every run has candidates, so grouping them gives one row per run;
+    # only the candidates found in the dictionary are kept.
+    found = F.when(F.col("freq").isNotNull(), F.struct("start", "len", "freq"))
+    matched = candidates.join(words, "word", "left").groupBy("run").agg(
+        F.array_sort(F.collect_list(found)).alias("_m"))
+    solved = matched.select(
         "run", _splitter(math.log(total))(
             F.col("run"), F.col("_m.start"), F.col("_m.len"), F.col("_m.freq")).alias("words"))
     split_pieces = pieces.join(solved, pieces["piece"] == solved["run"], "left").select(
@@ -141,8 +144,10 @@ def segment_texts(texts: DataFrame, dictionary: DataFrame, key: str = "req_id")
     regrouped = split_pieces.groupBy(key).agg(
         F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("piece_no", "words"))),
                               lambda x: x["words"])).alias("words"))
-    return texts.select(key).join(regrouped, key, "left").select(
-        key, F.coalesce(F.col("words"), F.array().cast("array<string>")).alias("words"))
+    # Only an empty text has no pieces.
+    empty = texts.where(F.col("raw") == "").select(
+        key, F.array().cast("array<string>").alias("words"))
+    return regrouped.unionByName(empty)
 
 
 def segmentation_results(requests: DataFrame, dictionary: DataFrame) -> DataFrame:
