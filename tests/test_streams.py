@@ -97,3 +97,27 @@ def test_archive_stream_restart_writes_each_record_once(spark, sf001):
     exp_month = sorted(expected.groupBy("topic", F.year("arrived_at").alias("year"),
                                         F.month("arrived_at").alias("month")).count().collect())
     assert per_month == exp_month
+
+
+def test_native_watermark_with_one_file_per_batch(spark):
+    from sluice.streaming.log_stats import native_window_stats
+    root = fresh_folder(spark, "native-test")
+    files_ = [[(1, 10), (34, 5)], [(29, 20)], [(35, 5)], [(2, 999)], [(70, 1)]]
+    query = None
+    seq = 0
+    for rows in files_:
+        data = []
+        for second, ms in rows:
+            data.append((seq, "web01-access", 0, dt.datetime(2024, 1, 1), _line(second, ms)))
+            seq += 1
+        spark.createDataFrame(data, channel.RECORD_SCHEMA).write.mode("append").parquet(
+            f"{root}/in")
+        if query is None:
+            stream = channel.folder_records(spark, f"{root}/in", max_files_per_trigger=1)
+            query = (native_window_stats(stream, "web01-access").writeStream
+                     .outputMode("append").format("memory").queryName("native_stats").start())
+        query.processAllAvailable()
+    query.stop()
+    out = spark.sql("SELECT * FROM native_stats ORDER BY start_timestamp").collect()
+    assert [(r["request_count"], r["min_request_time"], r["max_request_time"]) for r in out] == \
+        [(2, 10.0, 20.0), (2, 5.0, 5.0)]
