@@ -81,16 +81,17 @@ def ema_sql(diff: Callable[[int], str], close: str = "close") -> dict[str, str]:
 
     ``diff(j)`` is the SQL of (close j bars back - current close), with
     the frame padded by the stock's first close.  Each EMA's weights sum to
-    1 and those of MACD and the signal line to 0, so
-    EMA = close + sum w_j diff_j and a flat frame gives MACD exactly 0.
+    1 and the signal line's to 0, so EMA = close + sum w_j diff_j and
+    signal = sum v_j diff_j: on a flat frame both EMAs equal the close and
+    MACD, its signal line and their gap are exactly 0.
     """
     w = frame_weights()
     return {
         "ema9": f"{close} + ({weighted_sql(w['ema9'], diff)})",
         "ema26": f"{close} + ({weighted_sql(w['ema26'], diff)})",
-        "macd": weighted_sql(w["macd"], diff),
+        "macd": "ema9 - ema26",
         "macd_signal": weighted_sql(w["signal"], diff),
-        "macd_gap": weighted_sql(w["gap"], diff),
+        "macd_gap": "macd - macd_signal",
     }
 
 
@@ -153,9 +154,13 @@ def bar_indicators(series: DataFrame, chunk_rows: int = 1 << 20,
         *[F.expr(f"coalesce(try_element_at(_closes, {-(j + 1)}), _first) - close").alias(f"_d{j}")
           for j in range(1, FRAME)])
     sums = ema_sql(lambda j: f"_d{j}")
-    step1 = diffs.select(
+    averaged = diffs.select(
         *chunked.columns, "_lo", "_hi",
-        *[F.expr(sql).alias(name) for name, sql in sums.items()],
+        *[F.expr(sums[n]).alias(n) for n in ("ema9", "ema26", "macd_signal")])
+    averaged = averaged.withColumn("macd", F.expr(sums["macd"])).withColumn(
+        "macd_gap", F.expr(sums["macd_gap"]))
+    step1 = averaged.select(
+        "*",
         F.least(F.col("pos"), F.lit(FRAME)).cast("int").alias("frame_size"),
         F.when(F.col("_hi") != F.col("_lo"),
                F.lit(100.0) * (F.col("close") - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))

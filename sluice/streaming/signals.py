@@ -100,8 +100,12 @@ def indicators_from_frames(frames: DataFrame) -> DataFrame:
     hi_now = F.array_max(F.slice("highs", F.greatest(F.lit(1), size - (STOCH_BARS - 1)).cast("int"),
                                  F.least(size, F.lit(STOCH_BARS)).cast("int")))
     sums = ema_sql(lambda j: f"(coalesce(try_element_at(closes, {-(j + 1)}), closes[0]) - close)")
-    step = frames.select(
-        "*", *[F.expr(sql).alias(name) for name, sql in sums.items()],
+    averaged = frames.select(
+        "*", *[F.expr(sums[n]).alias(n) for n in ("ema9", "ema26", "macd_signal")])
+    averaged = averaged.withColumn("macd", F.expr(sums["macd"])).withColumn(
+        "macd_gap", F.expr(sums["macd_gap"]))
+    step = averaged.select(
+        "*",
         F.when(hi_now != lo_now,
                F.lit(100.0) * (F.col("close") - lo_now) / (hi_now - lo_now)).alias("stoch_k"),
         level_code(F.col("close"), lo_now, hi_now, LOW_LEVEL).alias("code20"),
