@@ -121,3 +121,27 @@ def test_native_watermark_with_one_file_per_batch(spark):
     out = spark.sql("SELECT * FROM native_stats ORDER BY start_timestamp").collect()
     assert [(r["request_count"], r["min_request_time"], r["max_request_time"]) for r in out] == \
         [(2, 10.0, 20.0), (2, 5.0, 5.0)]
+
+
+def test_followed_folder_keeps_lines_as_written(spark):
+    root = fresh_folder(spark, "follow-test")
+    # Made-up log file content with a CRLF line, an empty line and a lone CR.
+    content = ["first", "second\r", "", "third\r\r", "a\rb"]
+    spark.createDataFrame([("\n".join(content),)], "value string").coalesce(1).write.text(
+        f"{root}/logs/web01-access")
+    stream = files.follow_log_folder(spark, f"{root}/logs/*")
+    _run(stream.select("value").writeStream.format("parquet").trigger(availableNow=True)
+         .option("checkpointLocation", f"{root}/ckpt").option("path", f"{root}/out").start())
+    got = sorted(r["value"] for r in spark.read.parquet(f"{root}/out").collect())
+    assert got == sorted(["first", "second", "", "third\r", "a\rb"])
+
+
+def test_bar_reject_stream_equals_batch(spark, sf001):
+    root = fresh_folder(spark, "bar-rejects-test")
+    _write_bar_files(spark, sf001, f"{root}/files")
+    blocks = files.bar_file_blocks(spark, f"{root}/files/*",
+                                   file_id=F.regexp_extract("file_path", r"/f(\d+)/", 1).cast("long"))
+    _run(signal_stream.run_bar_rejects(blocks, f"{root}/out", f"{root}/ckpt"))
+    streamed = spark.read.parquet(f"{root}/out").select("file_id", "line_no", "line", "reason")
+    batch = bars.bar_rejects(read_table(spark, sf001, "bar_lines"))
+    assert sorted(streamed.collect()) == sorted(batch.collect())
