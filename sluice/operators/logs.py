@@ -30,6 +30,24 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(RECORD_KEY)
 
 
+def dedupe_stream(records: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
+    """Streaming deduplication of record copies.
+
+    Without a horizon every record key is kept in the state store, which is
+    exact for any redelivery delay.  With a horizon such as ``"1 hour"``,
+    keys are kept only until the arrival-time watermark passes them
+    (``dropDuplicatesWithinWatermark``), which bounds the state when copies
+    are known to arrive within that time of the first one.  The watermark
+    also drops any record whose arrival time is more than the horizon
+    behind the latest one seen, so use a horizon only for channels whose
+    arrival times are ordered to within it; the default is exact.
+    """
+    if redelivery_horizon is None:
+        return records.dropDuplicates(RECORD_KEY)
+    return records.withWatermark("arrived_at", redelivery_horizon).dropDuplicatesWithinWatermark(
+        RECORD_KEY)
+
+
 def with_parsed(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the parsed fields and ``reason`` (NULL for a valid line)."""
     return with_log_fields(df, value_col)

@@ -47,14 +47,15 @@ def run_log_stats_job(records: DataFrame, topic: str, table: VersionedTable, che
 
 def run_archive(records: DataFrame, path: str, checkpoint: str, zone: str = "UTC",
                 max_lines: int = 100_000, available_now: bool = True,
-                trigger_seconds: int = 60) -> StreamingQuery:
+                trigger_seconds: int = 60, redelivery_horizon: str | None = None
+                ) -> StreamingQuery:
     """Archive every record once, raw, under topic/year/month by arrival time.
 
     Copies of a record are dropped by streaming deduplication on the record
     key.  The file sink commits each batch once and readers of the archive
     root see committed files only.
     """
-    deduped = records.dropDuplicates(logs.RECORD_KEY)
+    deduped = logs.dedupe_stream(records, redelivery_horizon)
     writer = (archive_layout(deduped, zone=zone).writeStream.format("text")
               .partitionBy(*PARTITION_COLUMNS)
               .option("maxRecordsPerFile", max_lines).option("lineSep", "\n")
@@ -63,13 +64,14 @@ def run_archive(records: DataFrame, path: str, checkpoint: str, zone: str = "UTC
 
 
 def run_ingest(records: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
-               available_now: bool = True, trigger_seconds: int = 10) -> StreamingQuery:
+               available_now: bool = True, trigger_seconds: int = 10,
+               redelivery_horizon: str | None = None) -> StreamingQuery:
     """Append typed access-log rows to a table and invalid lines to a quarantine.
 
     Each record is handled once, at its first copy.  Both outputs of a batch
     are written by batch id, so a replay rewrites the same files.
     """
-    deduped = records.dropDuplicates(logs.RECORD_KEY)
+    deduped = logs.dedupe_stream(records, redelivery_horizon)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = logs.with_parsed(batch).persist()

@@ -145,3 +145,14 @@ def test_bar_reject_stream_equals_batch(spark, sf001):
     streamed = spark.read.parquet(f"{root}/out").select("file_id", "line_no", "line", "reason")
     batch = bars.bar_rejects(read_table(spark, sf001, "bar_lines"))
     assert sorted(streamed.collect()) == sorted(batch.collect())
+
+
+def test_bounded_dedupe_drops_copies_within_the_horizon(spark, sf001):
+    root = fresh_folder(spark, "dedupe-test")
+    df = read_table(spark, sf001, "log_lines")
+    df.select(*channel.RECORD_SCHEMA.fieldNames()).write.parquet(f"{root}/in")
+    stream = channel.folder_records(spark, f"{root}/in")
+    _run(jobs.run_ingest(stream, f"{root}/rows", f"{root}/rejects", f"{root}/ckpt",
+                         redelivery_horizon="1 hour"))
+    got = spark.read.parquet(f"{root}/rows").count() + spark.read.parquet(f"{root}/rejects").count()
+    assert got == logs.distinct_records(df).count()
