@@ -72,27 +72,30 @@ class VersionedTable:
     Layout under ``path``: ``data/v=<n>/`` holds the rows of version n and
     ``commits/v=<n>/`` its commit marker.  Readers take the highest committed
     version.  Old versions are kept, so a reader in progress is never cut off.
+    One writer at a time: a stream's single sink, or a batch job.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType = RESULT_SCHEMA):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self._version: int | None = None
+        self._known = False
 
-    def _commits(self) -> DataFrame | None:
+    def _latest_commit(self) -> int | None:
         try:
-            return self.spark.read.schema("version long, rows long").json(f"{self.path}/commits")
+            commits = self.spark.read.schema("version long").json(f"{self.path}/commits")
         except Exception as err:  # no commit written yet
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
                 return None
             raise
+        return commits.agg(F.max("version")).first()[0]
 
     def current_version(self) -> int | None:
-        commits = self._commits()
-        if commits is None:
-            return None
-        row = commits.agg(F.max("version")).first()
-        return row[0] if row else None
+        """The highest committed version (read once, then tracked by this writer)."""
+        if not self._known:
+            self._version, self._known = self._latest_commit(), True
+        return self._version
 
     def read(self) -> DataFrame:
         version = self.current_version()
@@ -111,9 +114,10 @@ class VersionedTable:
         return version
 
     def commit(self, version: int) -> None:
-        rows = self.spark.read.parquet(f"{self.path}/data/v={version}").count()
-        marker = self.spark.createDataFrame([(version, rows)], "version long, rows long")
+        """Make a staged version visible by writing its marker after its data."""
+        marker = self.spark.createDataFrame([(version,)], "version long")
         marker.coalesce(1).write.mode("overwrite").json(f"{self.path}/commits/v={version}")
+        self._version, self._known = version, True
 
     def replace(self, df: DataFrame, retries: int = 3) -> int:
         """Write ``df`` as the next version and commit it, retrying failed writes."""
