@@ -168,13 +168,23 @@ def bar_indicators(series: DataFrame, chunk_rows: int = 1 << 20,
         level_code(F.col("close"), F.col("_lo"), F.col("_hi"), LOW_LEVEL).alias("code20"),
         level_code(F.col("close"), F.col("_lo"), F.col("_hi"), HIGH_LEVEL).alias("code80"))
     before = w.rowsBetween(-CROSS_LOOKBACK, -1)
+    # The latest earlier code that is not a tie, and how many earlier bars
+    # the 29-bar look-back holds (fewer only near the stock's first bar).
     codes = step1.select(
-        "*", F.collect_list("code20").over(before).alias("_prev20"),
-        F.collect_list("code80").over(before).alias("_prev80"))
+        "*",
+        F.last(F.nullif(F.col("code20"), F.lit(0)), ignorenulls=True).over(before).alias("_met20"),
+        F.last(F.nullif(F.col("code80"), F.lit(0)), ignorenulls=True).over(before).alias("_met80"),
+        F.count(F.lit(1)).over(before).alias("_earlier"))
+
+    def crossing(code: str, met: str, now: int, before_side: int) -> Column:
+        start_reached = F.col(met).isNull() & (F.col("_earlier") < CROSS_LOOKBACK)
+        return (F.coalesce(F.col(code) == now, F.lit(False)) & (F.col("pos") > 1)
+                & F.coalesce(F.col(met) == before_side, start_reached))
+
     step2 = codes.select(
         *step1.columns,
-        F.expr(crossed_sql("_prev20", "code20", "pos", now=-1, before=1)).alias("crossed_down"),
-        F.expr(crossed_sql("_prev80", "code80", "pos", now=1, before=-1)).alias("crossed_up"))
+        crossing("code20", "_met20", -1, 1).alias("crossed_down"),
+        crossing("code80", "_met80", 1, -1).alias("crossed_up"))
     return step2.where(~F.col("_halo")).drop("_chunk", "_halo", "_lo", "_hi")
 
 
