@@ -166,10 +166,6 @@ def accepted_series(bars: DataFrame, chunk: str = "1 hour") -> DataFrame:
                              value=F.lit(1).cast("long"), how="sum", out="pos", inclusive=True)
 
 
-def bars_from_table(bar_lines: DataFrame) -> DataFrame:
-    return parse_bars(bar_lines.select("file_id", "line_no", "line"))
-
-
 def period_blocks(lines: DataFrame) -> DataFrame:
     """file_id, first_line_no, period_seconds of every block of two or more lines."""
     periods = with_periods(blocks_with_lines(lines))

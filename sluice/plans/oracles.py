@@ -10,7 +10,7 @@ _LINE = (r'^([^ \t\n\x0B\f\r]+) ([^ \t\n\x0B\f\r]+) ([^ \t\n\x0B\f\r]+) '
          r'([+-]\d{4})\] "([^"\r\n]+)" (\d{3}) (-?\d+) ([+-]?(?:\d+(?:\.\d*)?|\.\d+)) '
          r'"([^"\r\n]*)" "([^"\r\n]*)"$')
 
-_PARSED = f"""
+VALID_LOG_LINES = f"""
 WITH d AS (SELECT DISTINCT topic, channel_partition, msg_offset, value FROM log_lines),
 m AS (
   SELECT topic, channel_partition, msg_offset,
@@ -28,12 +28,12 @@ p AS (
 valid AS (SELECT * FROM p WHERE ts IS NOT NULL AND bytes_sent IS NOT NULL)
 """
 
-LOG_INGEST = _PARSED + "SELECT * FROM valid"
+LOG_INGEST = VALID_LOG_LINES + "SELECT * FROM valid"
 
 
 def _window_stats(size: int, where: str = "topic = 'web01-access'", by: str = "",
                   extra: str = "") -> str:
-    return _PARSED + f"""
+    return VALID_LOG_LINES + f"""
 SELECT {by}
        to_timestamp(floor(epoch(ts) / {size}) * {size}) AS start_timestamp,
        to_timestamp(floor(epoch(ts) / {size}) * {size} + {size}) AS end_timestamp,
@@ -52,7 +52,7 @@ LOG_WINDOW_CUSTOM = _window_stats(
     30, extra=", sum(CAST(bytes_sent AS BIGINT)) AS bytes_total, "
               "count(*) FILTER (WHERE status_code >= 500) AS error_count")
 
-LOG_WINDOW_STATUS_MIX = _PARSED + """
+LOG_WINDOW_STATUS_MIX = VALID_LOG_LINES + """
 SELECT to_timestamp(floor(epoch(ts) / 30) * 30) AS start_timestamp,
        count(*) FILTER (WHERE status_code BETWEEN 200 AND 299) AS n_2xx,
        count(*) FILTER (WHERE status_code BETWEEN 300 AND 399) AS n_3xx,

@@ -4,7 +4,7 @@ import datetime as dt
 
 import duckdb
 
-from sluice.plans.oracles import _PARSED
+from sluice.plans.oracles import VALID_LOG_LINES
 
 
 def valid_in_order(sf_dir: str, topic: str):
@@ -13,7 +13,7 @@ def valid_in_order(sf_dir: str, topic: str):
     con.execute("SET TimeZone='UTC'")
     con.execute(f"CREATE VIEW log_lines AS SELECT * FROM '{sf_dir}/log_lines.parquet'")
     valid = {(r[0], r[1], r[2]): (r[3], r[4]) for r in con.execute(
-        _PARSED + "SELECT topic, channel_partition, msg_offset, epoch_us(ts), request_time "
+        VALID_LOG_LINES + "SELECT topic, channel_partition, msg_offset, epoch_us(ts), request_time "
                   "FROM valid").fetchall()}
     order = con.execute(f"SELECT topic, channel_partition, msg_offset FROM "
                         f"read_parquet('{sf_dir}/log_lines.parquet', file_row_number=true) "
