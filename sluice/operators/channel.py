@@ -15,6 +15,7 @@ from sluice.operators.logs import RECORD_KEY, distinct_records
 from sluice.operators.scan import running_aggregate
 
 CHANNEL_COLUMNS = ["topic", "channel_partition", "msg_offset", "arrived_at", "value"]
+BROADCAST_POINTS = 100_000
 PARTITION_KEY = ["topic", "channel_partition"]
 
 
@@ -39,8 +40,10 @@ def restart_points(commits: DataFrame, group: str | None = None) -> DataFrame:
 def resume_topic(records: DataFrame, commits: DataFrame, group: str, topic: str) -> DataFrame:
     """Records of ``topic`` at or after the group's restart point per partition."""
     points = restart_points(commits.where(F.col("topic") == topic), group).drop("group_id")
-    # One row per partition of one topic: small by construction.
-    joined = read_topic(records, topic).join(F.broadcast(points), PARTITION_KEY, "left")
+    # One row per partition of the topic; broadcast while that count is small.
+    if points.count() <= BROADCAST_POINTS:
+        points = F.broadcast(points)
+    joined = read_topic(records, topic).join(points, PARTITION_KEY, "left")
     return joined.where(F.col("committed_offset").isNull()
                         | (F.col("msg_offset") >= F.col("committed_offset"))
                         ).select(*CHANNEL_COLUMNS)
