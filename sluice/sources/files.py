@@ -119,13 +119,14 @@ def bar_file_blocks(spark: SparkSession, path: str, max_files_per_trigger: int |
     pandas function: comment lines dropped, blocks ended by empty lines,
     blank blocks skipped, and each block given the period of the latest
     valid header before it in its file.  ``file_id`` derives the file's id
-    from ``file_path`` (default: the digits of the file name).
+    from ``file_path``; by default it is the file's modification time in
+    microseconds, which orders files by arrival, as the source does.
     """
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.text(path, wholetext=True).select(F.col("value").alias("text"),
-                                     F.col("_metadata.file_path").alias("file_path"))
-    ids = file_id if file_id is not None else F.regexp_extract(
-        F.col("file_path"), r"(\d+)[^/]*$", 1).cast("long")
+    files = reader.text(path, wholetext=True).select(
+        F.col("value").alias("text"), F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("file_time"))
+    ids = file_id if file_id is not None else F.unix_micros("file_time")
     return files.select(ids.alias("file_id"), "text").mapInPandas(cut_file_blocks, BLOCK_SCHEMA)

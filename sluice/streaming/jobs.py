@@ -27,7 +27,8 @@ def _trigger(writer, available_now: bool, seconds: int):
 
 def run_log_stats_job(records: DataFrame, topic: str, table: VersionedTable, checkpoint: str,
                       quarantine_path: str, order_col: str = "seq",
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True,
+                      redelivery_horizon: str | None = None) -> StreamingQuery:
     """Statistics stream that upserts each closed window into the result table.
 
     Invalid lines go to the quarantine folder with their reason.  The upsert
@@ -42,7 +43,8 @@ def run_log_stats_job(records: DataFrame, topic: str, table: VersionedTable, che
 
     return run_window_stats(records, topic, f"{checkpoint}/carry", f"{checkpoint}/stream",
                             emit=upsert, quarantine=emit_to_folder(quarantine_path),
-                            order_col=order_col, available_now=available_now)
+                            order_col=order_col, available_now=available_now,
+                            redelivery_horizon=redelivery_horizon)
 
 
 def run_archive(records: DataFrame, path: str, checkpoint: str, zone: str = "UTC",

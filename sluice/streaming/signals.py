@@ -177,12 +177,12 @@ def run_signal_job(blocks: DataFrame, out_path: str, checkpoint: str,
 
 
 def run_bar_rejects(blocks: DataFrame, path: str, checkpoint: str,
-                    available_now: bool = True) -> StreamingQuery:
+                    available_now: bool = True, trigger_seconds: int = 60) -> StreamingQuery:
     """Quarantine the rejected lines of a block stream, with reasons."""
     writer = (bars.rejects_of_blocks(blocks).writeStream.format("parquet")
               .option("checkpointLocation", checkpoint).option("path", path))
     return (writer.trigger(availableNow=True) if available_now
-            else writer.trigger(processingTime="60 seconds")).start()
+            else writer.trigger(processingTime=f"{trigger_seconds} seconds")).start()
 
 
 def run_block_feed(blocks: DataFrame, path: str, checkpoint: str,
