@@ -133,36 +133,38 @@ def _spans(text: str, window: int, before: int | None) -> Callable:
                 starts = found.starts
                 spans = w.span_hashes(found.hashes, starts[lo], starts[hi - 1] + window)
                 hashes, repeated, settled = _combined(spans)
+                state = repeated.astype(np.int32) + settled
                 keys, place = found.located(starts[lo])
                 each = w.gram_hashes(found.hashes, window)[starts].view(np.int64)
                 yield pa.record_batch(
-                    [hashes, keys, place, repeated, settled,
+                    [hashes, keys, place, state,
                      pa.ListArray.from_arrays(np.append(lo, len(chosen)).astype(np.int32), each)],
-                    ["hash", "_key", "place", "repeated", "settled", "windows"])
+                    ["hash", "_key", "place", "state", "windows"])
     return find
 
 
 def _places(texts: DataFrame, text: str, window: int) -> DataFrame:
     """Per text key, the word ranges [lo, hi) that repeated windows cover."""
     same = Window.partitionBy("hash")
-    again = F.col("repeated") | (F.count(F.lit(1)).over(same) > 1)
+    count = F.count(F.lit(1)).over(same)
     source, before = texts, None
     for length in levels(window)[:-1]:
         runs = source.mapInArrow(_short_runs(text, window, before, length),
                                  "hash long, _key long, place int, repeated boolean")
-        found = runs.select("_key", "place", again.alias("again")).where("again")
-        source = texts.join(found.groupBy("_key").agg(F.collect_set("place").alias("places")),
-                            "_key")
-        before = length
+        found = runs.select("_key", "place", (F.col("repeated") | (count > 1)).alias("again"))
+        places = found.where("again").groupBy("_key").agg(F.collect_set("place").alias("places"))
+        source, before = texts.join(places, "_key"), length
+    # state: 0 seen once in its slice, 1 repeated there, 2 repeated and settled.  The two uses
+    # below share one shuffle, so both need the same columns.
     spans = source.mapInArrow(_spans(text, window, before), "hash long, _key long, place int, "
-                              "repeated boolean, settled boolean, windows array<long>")
-    order = same.orderBy("_key", "place")
-    spans = spans.select("*", again.alias("again"), F.row_number().over(order).alias("nth"))
+                              "state int, windows array<long>")
+    spans = spans.select("*", ((F.col("state") > 0) | (count > 1)).alias("again"),
+                         (F.col("_key") == F.min("_key").over(same)).alias("first"))
     whole = spans.where("again").select(
         "_key", F.col("place").alias("lo"),
         (F.col("place") + F.size("windows") + (window - 1)).alias("hi"))
     # Every different span takes part with its windows, as other spans may hold some of them.
-    single = spans.where("nth = 1 and not settled").select(
+    single = spans.where("first and state < 2").select(
         "_key", "place", "again", F.posexplode("windows").alias("nth", "window"))
     seen = single.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     parts = single.where("not again").join(seen, "window").select(
