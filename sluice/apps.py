@@ -28,15 +28,15 @@ from sluice.streaming import signals as signal_jobs
 
 
 def start_log_stats(spark: SparkSession, brokers: str, topic: str, group: str, table_path: str,
-                    state: str, redelivery_horizon: str | None = None) -> StreamingQuery:
+                    state: str) -> StreamingQuery:
     """Statistics of one topic, read from the earliest offset, upserted per closed window."""
     records = channel.kafka_records(spark, brokers, topic, group=group)
-    # Delivery order: the record timestamp, equal for every copy of a record.
+    # Delivery order: the record timestamp, then partition and offset where it ties.
     records = records.withColumn("seq", F.unix_micros("arrived_at"))
     table = VersionedTable(spark, table_path)
     return jobs.run_log_stats_job(records, topic, table, f"{state}/stream",
                                   f"{state}/quarantine", order_col="seq",
-                                  available_now=False, redelivery_horizon=redelivery_horizon)
+                                  available_now=False)
 
 
 def start_log_archive(spark: SparkSession, brokers: str, topic: str, group: str, archive: str,
@@ -82,7 +82,6 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--group", required=True)
         p.add_argument("--state", required=True)
     stats.add_argument("--table", required=True)
-    stats.add_argument("--redelivery-horizon")
     archive.add_argument("--archive", required=True)
     collect = sub.add_parser("log-collect")
     collect.add_argument("--logs", required=True)
@@ -98,7 +97,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(f"sluice-{args.job}")
     if args.job == "log-stats":
         query = start_log_stats(spark, args.brokers, args.topic, args.group, args.table,
-                                args.state, args.redelivery_horizon)
+                                args.state)
     elif args.job == "log-archive":
         query = start_log_archive(spark, args.brokers, args.topic, args.group, args.archive,
                                   args.state)

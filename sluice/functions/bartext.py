@@ -15,6 +15,7 @@ PERIOD_SECONDS = {"1sec": 1, "1min": 60, "15min": 900}
 START_TIME_PATTERN = (r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)"
                       r"(Z|[+-]\d{2}:\d{2})(?:\[([^\[\]]+)\])?$")
 START_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]XXX"
+REGION_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]VV"
 NUMBER_PATTERN = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?$"
 
 
@@ -43,6 +44,7 @@ def header_period(line: Column) -> Column:
 def start_time(line: Column) -> Column:
     """Struct (ts, zone) of a trimmed start-time line; ts is NULL when invalid.
 
+    A region that does not exist makes the line invalid.
     The offset gives the instant.  The zone is the bracketed region when one
     is given, else the offset, with a zero offset written ``Z``.
     """
@@ -50,7 +52,9 @@ def start_time(line: Column) -> Column:
     offset = F.regexp_extract(line, START_TIME_PATTERN, 2)
     region = F.regexp_extract(line, START_TIME_PATTERN, 3)
     matched = line.rlike(START_TIME_PATTERN)
-    ts = F.when(matched, F.try_to_timestamp(F.concat(local, offset), F.lit(START_TIME_FORMAT)))
+    known = (region == "") | F.try_to_timestamp(F.concat(local, region),
+                                                F.lit(REGION_TIME_FORMAT)).isNotNull()
+    ts = F.when(matched & known, F.try_to_timestamp(F.concat(local, offset), F.lit(START_TIME_FORMAT)))
     zone = (F.when(region != "", region)
             .when(offset.isin("Z", "+00:00", "-00:00"), F.lit("Z"))
             .otherwise(offset))

@@ -81,15 +81,16 @@ def ema_sql(diff: Callable[[int], str], close: str = "close") -> dict[str, str]:
 
     ``diff(j)`` is the SQL of (close j bars back - current close), with
     the frame padded by the stock's first close.  Each EMA's weights sum to
-    1 and the signal line's to 0, so EMA = close + sum w_j diff_j and
-    signal = sum v_j diff_j: on a flat frame both EMAs equal the close and
-    MACD, its signal line and their gap are exactly 0.
+    1, those of MACD and its signal line to 0, so EMA = close + sum w_j diff_j
+    and MACD = sum v_j diff_j, which stays exact for large prices.  On a flat
+    frame both EMAs equal the close and MACD, its signal line and their gap are
+    exactly 0.
     """
     w = frame_weights()
     return {
-        "ema9": f"{close} + ({weighted_sql(w['ema9'], diff)})",
+        "ema9": "ema26 + macd",
         "ema26": f"{close} + ({weighted_sql(w['ema26'], diff)})",
-        "macd": "ema9 - ema26",
+        "macd": weighted_sql(w["macd"], diff),
         "macd_signal": weighted_sql(w["signal"], diff),
         "macd_gap": "macd - macd_signal",
     }
@@ -99,13 +100,14 @@ def level_code(close: Column, lo: Column, hi: Column, level: int) -> Column:
     """Exact side of %K against ``level``: -1 below, 0 equal, 1 above, 2 undefined.
 
     Prices are rounded to 6 decimals and compared without division:
-    sign(100 (close - lo) - level (hi - lo)).
+    sign(100 (close - lo) - level (hi - lo)).  Prices from 1e24 on are beyond
+    exact comparison and count as undefined.
     """
     def dec(c: Column) -> Column:
-        return F.round(c, 6).cast("decimal(20,6)")
+        return F.round(c, 6).try_cast("decimal(30,6)")
 
     side = F.signum(F.lit(100) * (dec(close) - dec(lo)) - F.lit(level) * (dec(hi) - dec(lo)))
-    return F.when(dec(hi) == dec(lo), F.lit(2)).otherwise(side.cast("int"))
+    return F.when(dec(hi) == dec(lo), F.lit(2)).otherwise(F.coalesce(side.cast("int"), F.lit(2)))
 
 
 def crossed_sql(earlier: str, now_code: str, pos: str, now: int, before: int) -> str:
@@ -156,8 +158,8 @@ def bar_indicators(series: DataFrame, chunk_rows: int = 1 << 20,
     sums = ema_sql(lambda j: f"_d{j}")
     averaged = diffs.select(
         *chunked.columns, "_lo", "_hi",
-        *[F.expr(sums[n]).alias(n) for n in ("ema9", "ema26", "macd_signal")])
-    averaged = averaged.withColumn("macd", F.expr(sums["macd"])).withColumn(
+        *[F.expr(sums[n]).alias(n) for n in ("ema26", "macd", "macd_signal")])
+    averaged = averaged.withColumn("ema9", F.expr(sums["ema9"])).withColumn(
         "macd_gap", F.expr(sums["macd_gap"]))
     step1 = averaged.select(
         "*",

@@ -27,25 +27,21 @@ STATS_COLUMNS = ["start_timestamp", "end_timestamp", "request_count", "min_reque
 
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per record key; copies of a record are identical."""
-    return df.dropDuplicates(RECORD_KEY)
+    return _keyed(df).dropDuplicates(RECORD_KEY)
 
 
-def dedupe_stream(records: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
-    """Streaming deduplication of record copies.
+def _keyed(df: DataFrame) -> DataFrame:
+    """Fail on records without a full key: they would all pass for copies of one record."""
+    missing = F.concat(F.lit("log record without "), F.lit(", ".join(RECORD_KEY)))
+    whole = F.col("topic").isNotNull() & F.col("channel_partition").isNotNull()
+    return df.withColumn("msg_offset", F.when(whole & F.col("msg_offset").isNotNull(),
+                                              F.col("msg_offset")).otherwise(
+        F.raise_error(missing).cast("long")))
 
-    Without a horizon every record key is kept in the state store, which is
-    exact for any redelivery delay.  With a horizon such as ``"1 hour"``,
-    keys are kept only until the arrival-time watermark passes them
-    (``dropDuplicatesWithinWatermark``), which bounds the state when copies
-    are known to arrive within that time of the first one.  The watermark
-    also drops any record whose arrival time is more than the horizon
-    behind the latest one seen, so use a horizon only for channels whose
-    arrival times are ordered to within it; the default is exact.
-    """
-    if redelivery_horizon is None:
-        return records.dropDuplicates(RECORD_KEY)
-    return records.withWatermark("arrived_at", redelivery_horizon).dropDuplicatesWithinWatermark(
-        RECORD_KEY)
+
+def dedupe_stream(records: DataFrame) -> DataFrame:
+    """First copy of each record of a stream; record keys are kept in the state store."""
+    return _keyed(records).dropDuplicates(RECORD_KEY)
 
 
 def with_parsed(df: DataFrame, value_col: str = "value") -> DataFrame:

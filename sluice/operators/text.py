@@ -52,7 +52,10 @@ def json_text(body: Column) -> Column:
     kind = F.schema_of_variant(parsed)
     raw_kind = F.schema_of_variant(F.try_variant_get(parsed, "$.raw", "variant"))
     # Wrapping in brackets exposes text after the first value as an error.
-    single = F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1,
+    # The array ends early at a bracket that follows the value, so a second one with a
+    # further element must have two.
+    single = F.coalesce((F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1)
+                        & (F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2),
                         F.lit(False))
     reason = (F.when(body.isNull(), F.lit("no body"))
               .when(parsed.isNull() | ~single, F.lit("not a single JSON value"))

@@ -57,8 +57,13 @@ BLOCK_SCHEMA = T.StructType([
 ])
 
 
+#: White space as the batch rules strip it, which leaves no-break spaces.
+_WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+                "\u2008\u2009\u200a\u2028\u2029\u205f\u3000")
+
+
 def _strip(text: str) -> str:
-    return text.strip()
+    return text.strip(_WHITE_SPACE)
 
 
 def _header_seconds(line: str) -> int | None:
@@ -119,8 +124,9 @@ def bar_file_blocks(spark: SparkSession, path: str, max_files_per_trigger: int |
     pandas function: comment lines dropped, blocks ended by empty lines,
     blank blocks skipped, and each block given the period of the latest
     valid header before it in its file.  ``file_id`` derives the file's id
-    from ``file_path``; by default it is the file's modification time in
-    microseconds, which orders files by arrival, as the source does.
+    from ``file_path``; by default it joins the file's modification time in
+    milliseconds and 22 bits of its path's hash.  That orders files by arrival, as
+    the source does, and tells files of equal time apart.
     """
     reader = spark.readStream
     if max_files_per_trigger:
@@ -128,5 +134,6 @@ def bar_file_blocks(spark: SparkSession, path: str, max_files_per_trigger: int |
     files = reader.text(path, wholetext=True).select(
         F.col("value").alias("text"), F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("file_time"))
-    ids = file_id if file_id is not None else F.unix_micros("file_time")
+    ids = file_id if file_id is not None else (
+        F.unix_millis("file_time") * (1 << 22) + F.pmod(F.xxhash64("file_path"), F.lit(1 << 22)))
     return files.select(ids.alias("file_id"), "text").mapInPandas(cut_file_blocks, BLOCK_SCHEMA)

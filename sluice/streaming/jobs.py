@@ -27,8 +27,7 @@ def _trigger(writer, available_now: bool, seconds: int):
 
 def run_log_stats_job(records: DataFrame, topic: str, table: VersionedTable, checkpoint: str,
                       quarantine_path: str, order_col: str = "seq",
-                      available_now: bool = True,
-                      redelivery_horizon: str | None = None) -> StreamingQuery:
+                      available_now: bool = True) -> StreamingQuery:
     """Statistics stream that upserts each closed window into the result table.
 
     Invalid lines go to the quarantine folder with their reason.  The upsert
@@ -43,21 +42,19 @@ def run_log_stats_job(records: DataFrame, topic: str, table: VersionedTable, che
 
     return run_window_stats(records, topic, f"{checkpoint}/carry", f"{checkpoint}/stream",
                             emit=upsert, quarantine=emit_to_folder(quarantine_path),
-                            order_col=order_col, available_now=available_now,
-                            redelivery_horizon=redelivery_horizon)
+                            order_col=order_col, available_now=available_now)
 
 
 def run_archive(records: DataFrame, path: str, checkpoint: str, zone: str = "UTC",
                 max_lines: int = 100_000, available_now: bool = True,
-                trigger_seconds: int = 60, redelivery_horizon: str | None = None
-                ) -> StreamingQuery:
+                trigger_seconds: int = 60) -> StreamingQuery:
     """Archive every record once, raw, under topic/year/month by arrival time.
 
     Copies of a record are dropped by streaming deduplication on the record
     key.  The file sink commits each batch once and readers of the archive
     root see committed files only.
     """
-    deduped = logs.dedupe_stream(records, redelivery_horizon)
+    deduped = logs.dedupe_stream(records)
     writer = (archive_layout(deduped, zone=zone).writeStream.format("text")
               .partitionBy(*PARTITION_COLUMNS)
               .option("maxRecordsPerFile", max_lines).option("lineSep", "\n")
@@ -66,14 +63,13 @@ def run_archive(records: DataFrame, path: str, checkpoint: str, zone: str = "UTC
 
 
 def run_ingest(records: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
-               available_now: bool = True, trigger_seconds: int = 10,
-               redelivery_horizon: str | None = None) -> StreamingQuery:
+               available_now: bool = True, trigger_seconds: int = 10) -> StreamingQuery:
     """Append typed access-log rows to a table and invalid lines to a quarantine.
 
     Each record is handled once, at its first copy.  Both outputs of a batch
     are written by batch id, so a replay rewrites the same files.
     """
-    deduped = logs.dedupe_stream(records, redelivery_horizon)
+    deduped = logs.dedupe_stream(records)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = logs.with_parsed(batch).persist()

@@ -101,8 +101,8 @@ def indicators_from_frames(frames: DataFrame) -> DataFrame:
                                  F.least(size, F.lit(STOCH_BARS)).cast("int")))
     sums = ema_sql(lambda j: f"(coalesce(try_element_at(closes, {-(j + 1)}), closes[0]) - close)")
     averaged = frames.select(
-        "*", *[F.expr(sums[n]).alias(n) for n in ("ema9", "ema26", "macd_signal")])
-    averaged = averaged.withColumn("macd", F.expr(sums["macd"])).withColumn(
+        "*", *[F.expr(sums[n]).alias(n) for n in ("ema26", "macd", "macd_signal")])
+    averaged = averaged.withColumn("ema9", F.expr(sums["ema9"])).withColumn(
         "macd_gap", F.expr(sums["macd_gap"]))
     step = averaged.select(
         "*",

@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from sluice.operators import bars, indicators, logs, signals
@@ -147,12 +148,32 @@ def test_bar_reject_stream_equals_batch(spark, sf001):
     assert sorted(streamed.collect()) == sorted(batch.collect())
 
 
-def test_bounded_dedupe_drops_copies_within_the_horizon(spark, sf001):
-    root = fresh_folder(spark, "dedupe-test")
-    df = read_table(spark, sf001, "log_lines")
-    df.select(*channel.RECORD_SCHEMA.fieldNames()).write.parquet(f"{root}/in")
-    stream = channel.folder_records(spark, f"{root}/in")
-    _run(jobs.run_ingest(stream, f"{root}/rows", f"{root}/rejects", f"{root}/ckpt",
-                         redelivery_horizon="1 hour"))
-    got = spark.read.parquet(f"{root}/rows").count() + spark.read.parquet(f"{root}/rejects").count()
-    assert got == logs.distinct_records(df).count()
+
+def test_collected_lines_reach_archive_and_statistics_once(spark):
+    """Made-up log lines, some equal, go from files through the channel to both jobs."""
+    root = fresh_folder(spark, "channel-test")
+    line = ('203.0.113.9 - - [31/Dec/2026:10:{:02d}:{:02d} +0000] "GET /{} HTTP/1.1" 200 5 0.010 '
+            '"-" "agent"')
+    for part in range(3):
+        lines = [line.format(i // 60, i % 60, i % 4) for i in range(part * 40, part * 40 + 50)]
+        spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(
+            f"{root}/logs/web01-access/p{part}")
+        _run(jobs.run_collector(files.follow_log_folder(spark, f"{root}/logs/*/*"), f"{root}/channel",
+                                f"{root}/collect", topic_from_path=r"/([^/]+)/p\d+/[^/]*$"))
+    records = channel.folder_records(spark, f"{root}/channel")
+    _run(jobs.run_archive(records, f"{root}/archive", f"{root}/archive-state"))
+    sent = sorted(r.value for r in spark.read.text(f"{root}/logs/*/*").collect())
+    assert len(sent) == 150
+    assert sorted(r.value for r in spark.read.text(f"{root}/archive").collect()) == sent
+    seen = []
+    _run(run_window_stats(records.withColumn("seq", F.col("msg_offset")), "web01-access",
+                          f"{root}/carry", f"{root}/stats", delay_seconds=3600,
+                          emit=lambda df, _: seen.extend(df.collect())))
+    left = spark.read.parquet(f"{root}/carry/open").count()
+    assert sum(r.request_count for r in seen) + left == 150
+
+
+def test_records_without_key_stop_the_job(spark):
+    rows = spark.createDataFrame([(None, "t", 0)], "msg_offset long, topic string, channel_partition int")
+    with pytest.raises(Exception, match="without"):
+        logs.distinct_records(rows).collect()
