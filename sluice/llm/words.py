@@ -26,7 +26,16 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BYTE = np.random.default_rng(20240229).integers(1, 2**64, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
-_powers: dict[int, np.ndarray] = {}
+
+
+class _Kept(dict):
+    """Tables that each process computes for itself; tasks are sent an empty one."""
+
+    def __reduce__(self):
+        return dict, ()
+
+
+_powers: dict[int, np.ndarray] = _Kept()
 
 
 def _power(base: int, n: int) -> np.ndarray:
