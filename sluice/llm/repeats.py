@@ -154,8 +154,8 @@ def _places(texts: DataFrame, text: str, window: int) -> DataFrame:
         found = runs.select("_key", "place", (F.col("repeated") | (count > 1)).alias("again"))
         places = found.where("again").groupBy("_key").agg(F.collect_set("place").alias("places"))
         source, before = texts.join(places, "_key"), length
-    # state: 0 seen once in its slice, 1 repeated there, 2 repeated and settled.  The two uses
-    # below share one shuffle, so both need the same columns.
+    # state: 0 seen once in its slice, 1 repeated there, 2 repeated and settled.  The three uses
+    # below share one shuffle, so all need the same columns.
     spans = source.mapInArrow(_spans(text, window, before), "hash long, _key long, place int, "
                               "state int, windows array<long>")
     spans = spans.select("*", ((F.col("state") > 0) | (count > 1)).alias("again"),
@@ -166,7 +166,7 @@ def _places(texts: DataFrame, text: str, window: int) -> DataFrame:
     # Every different span takes part with its windows, as other spans may hold some of them.
     single = spans.where("first and state < 2").select(
         "_key", "place", "again", F.posexplode("windows").alias("nth", "window"))
-    seen = single.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    seen = single.groupBy("window").agg(F.count("place").alias("n")).where("n > 1")
     parts = single.where("not again").join(seen, "window").select(
         "_key", (F.col("place") + F.col("nth")).alias("lo"),
         (F.col("place") + F.col("nth") + window).alias("hi"))
