@@ -75,42 +75,58 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         "req_id", "body", "_j.valid", "_j.raw", "_j.reason")
 
 
-def _best_split(runs: pd.Series, starts: pd.Series, lens: pd.Series, freqs: pd.Series,
-                log_total: float) -> pd.Series:
-    out = []
-    for run, st, ln, fq in zip(runs, starts, lens, freqs):
-        n = len(run)
-        options: list[list[tuple[int, float]]] = [[] for _ in range(n)]
-        single = [math.log(1.0) - log_total] * n
-        if st is not None:
-            for s, L, f in zip(st, ln, fq):
-                score = math.log(float(f)) - log_total
-                if L == 1:
-                    single[s] = score
-                else:
-                    options[s].append((L, score))
-        best = [0.0] * (n + 1)
-        step = [1] * (n + 1)
-        for i in range(n - 1, -1, -1):
-            top_len, top = 1, single[i] + best[i + 1]
-            for L, score in options[i]:
-                value = score + best[i + L]
-                if value > top or (value == top and L > top_len):
-                    top_len, top = L, value
-            best[i], step[i] = top, top_len
-        words, i = [], 0
-        while i < n:
-            words.append(run[i:i + step[i]])
-            i += step[i]
-        out.append(words)
-    return pd.Series(out)
-
-
-def _splitter(log_total: float):
+def _advantage(a: tuple[int, int], b: tuple[int, int], step: list[int], freq: list[int],
+               total: int) -> int:
+    """Positive if split ``a`` of a run is more probable than ``b``, 0 if they are equal.
+
+    Both are given as the end and the frequency of their first part.  Whole
+    numbers are compared, and only up to the place where the splits meet.
+    """
+    (at_a, value_a), (at_b, value_b) = a, b
+    while at_a != at_b:
+        if at_a < at_b:
+            value_a, value_b, at_a = value_a * freq[at_a], value_b * total, at_a + step[at_a]
+        else:
+            value_a, value_b, at_b = value_a * total, value_b * freq[at_b], at_b + step[at_b]
+    return value_a - value_b
+
+
+def split_run(run: str, matches: list[tuple[int, int, int]], total: int) -> list[str]:
+    """The most probable split of a Han run, given its (start, length, freq) dictionary matches.
+
+    Sums of logarithms decide, unless they are so close that rounding could.
+    """
+    n, log_total = len(run), math.log(total)
+    options: list[list[tuple[int, int]]] = [[] for _ in range(n)]
+    freq = [1] * n
+    for start, length, f in matches:
+        if length == 1:
+            freq[start] = f
+        else:
+            options[start].append((length, f))
+    best, step = [0.0] * (n + 1), [1] * n
+    for i in range(n - 1, -1, -1):
+        best[i] = math.log(freq[i]) - log_total + best[i + 1]
+        for length, f in sorted(options[i]):
+            value = math.log(f) - log_total + best[i + length]
+            ahead = value - best[i]
+            if abs(ahead) <= 1e-9 * (1 - value):
+                ahead = _advantage((i + length, f), (i + step[i], freq[i]), step, freq, total)
+            if ahead >= 0:
+                best[i], step[i], freq[i] = value, length, f
+    words, i = [], 0
+    while i < n:
+        words.append(run[i:i + step[i]])
+        i += step[i]
+    return words
+
+
+def _splitter(total: int):
     @F.pandas_udf(T.ArrayType(T.StringType()))
     def best_split(runs: pd.Series, starts: pd.Series, lens: pd.Series,
                    freqs: pd.Series) -> pd.Series:
-        return _best_split(runs, starts, lens, freqs, log_total)
+        return pd.Series([split_run(run, [tuple(map(int, m)) for m in zip(*found)], total)
+                          for run, *found in zip(runs, starts, lens, freqs)])
     return best_split
 
 
@@ -139,7 +155,7 @@ def segment_texts(texts: DataFrame, dictionary: DataFrame, key: str = "req_id")
     matched = candidates.join(words, "word", "left").groupBy("run").agg(
         F.array_sort(F.collect_list(found)).alias("_m"))
     solved = matched.select(
-        "run", _splitter(math.log(total))(
+        "run", _splitter(total)(
             F.col("run"), F.col("_m.start"), F.col("_m.len"), F.col("_m.freq")).alias("words"))
     split_pieces = pieces.join(solved, pieces["piece"] == solved["run"], "left").select(
         key, "piece_no", F.when(F.col("is_han"), F.col("words"))

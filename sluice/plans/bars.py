@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.report import signal_report
 from sluice.operators import bars, indicators, signals
-from sluice.tables import read_table
+from sluice.tables import read_table, written
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,12 +28,15 @@ def bar_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bars.parse_bars(_lines(spark, tables_dir))
 
 
-def bar_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bars.bar_rejects(_lines(spark, tables_dir))
+def bar_rejects(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write lines that fail validation to a quarantine table."""
+    return written(bars.bar_rejects(_lines(spark, tables_dir)), "bar-rejects", path)
 
 
-def bar_order_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    checked = bars.order_check(bars.parse_bars(_lines(spark, tables_dir)))
+def bar_order_check(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write all bars, those out of order to a folder of their own: ``in_order=false``."""
+    checked = written(bars.order_check(bars.parse_bars(_lines(spark, tables_dir))),
+                      "bar-order", path, parts=("in_order",))
     return checked.select("file_id", "line_no", "stock_code", "end_time", "in_order")
 
 

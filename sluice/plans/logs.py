@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators import archive, channel, lateness, logs, upsert
 from sluice.session import fresh_folder
-from sluice.tables import read_table
+from sluice.tables import read_table, written
 
 DEFAULT_TOPIC = "web01-access"
 
@@ -28,9 +28,10 @@ def log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.distinct_records(logs.access_log_rows(_records(spark, tables_dir)))
 
 
-def log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct records whose line fails validation, with the reason."""
-    return logs.distinct_records(logs.access_log_rejects(_records(spark, tables_dir)))
+def log_rejects(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write distinct records whose line fails validation, with the reason, to a quarantine table."""
+    rejects = logs.distinct_records(logs.access_log_rejects(_records(spark, tables_dir)))
+    return written(rejects, "log-rejects", path)
 
 
 def log_window_stats(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluice.operators import text
 from sluice.session import apply_job_settings
-from sluice.tables import read_table
+from sluice.tables import read_table, written
 
 
 def dictionary_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,8 +22,10 @@ def segment_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _validated(spark, tables_dir).select("req_id", "valid", "raw")
 
 
-def segment_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _validated(spark, tables_dir).where("NOT valid").select("req_id", "body", "reason")
+def segment_rejects(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write request bodies that hold no text to a quarantine table, with the reason."""
+    rejects = _validated(spark, tables_dir).where("NOT valid").select("req_id", "body", "reason")
+    return written(rejects, "segment-rejects", path)
 
 
 def segment_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,7 +33,9 @@ def segment_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.segment_texts(valid, dictionary_load(spark, tables_dir))
 
 
-def segmentation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def segmentation_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Answer every request, and write the answers as JSON lines."""
     apply_job_settings(spark)
-    return text.segmentation_results(read_table(spark, tables_dir, "seg_requests"),
-                                     dictionary_load(spark, tables_dir))
+    results = text.segmentation_results(read_table(spark, tables_dir, "seg_requests"),
+                                        dictionary_load(spark, tables_dir))
+    return written(results, "segmentation", path, "json")

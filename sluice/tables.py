@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.session import fresh_folder
+
 ORDER_COLS = ["_file", "_row"]
 
 
@@ -26,3 +28,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
         df = df.select("*", F.col("_metadata.file_path").alias("_file"),
                        F.col("_metadata.row_index").alias("_row"))
     return df
+
+
+def written(df: DataFrame, name: str, path: str | None = None, kind: str = "parquet",
+            parts: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` and return it as read back.
+
+    Without a path the folder is called after ``name`` and lies below the
+    shared checkpoint folder.  ``parts`` are columns with a sub-folder per value.
+    """
+    path = path or fresh_folder(df.sparkSession, name)
+    df.write.partitionBy(*parts).format(kind).save(path)
+    return df.sparkSession.read.schema(df.schema).format(kind).load(path).select(*df.columns)

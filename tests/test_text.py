@@ -1,3 +1,9 @@
+import itertools
+import math
+from fractions import Fraction
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sluice.operators import text
@@ -29,6 +35,31 @@ def test_ties_go_to_the_longer_first_word(spark):
     assert text.segment_texts(texts, dic).first()["words"] == ["甲乙丙", "丁"]
 
 
+def test_equal_products_of_different_frequencies_tie():
+    run, matches = "甲乙丙丁", [(0, 2, 3), (2, 2, 5), (0, 3, 1), (3, 1, 15)]
+    assert text.split_run(run, matches, 24) == ["甲乙丙", "丁"]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text("甲乙", min_size=1, max_size=7),
+       st.dictionaries(st.text("甲乙", min_size=1, max_size=4), st.sampled_from([1, 2, 3, 4, 6, 12])))
+def test_split_equals_trying_all_splits(run, dictionary):
+    total = sum(dictionary.values()) or 1
+    n = len(run)
+
+    def rank(cuts):
+        parts = [run[a:b] for a, b in zip((0, *cuts), (*cuts, n))]
+        if any(len(p) > 1 and p not in dictionary for p in parts):
+            return (-1,), parts
+        chance = math.prod(Fraction(dictionary.get(p, 1), total) for p in parts)
+        return (chance, [len(p) for p in parts]), parts
+
+    every = [rank(cuts) for k in range(n) for cuts in itertools.combinations(range(1, n), k)]
+    matches = [(a, b - a, dictionary[run[a:b]]) for a in range(n) for b in range(a + 1, n + 1)
+               if run[a:b] in dictionary]
+    assert text.split_run(run, matches, total) == max(every, key=lambda x: x[0])[1]
+
+
 def test_dictionary_later_entries_win(spark):
     rows = [(1, " 词 ", 5, "n"), (2, "词", 7, None), (3, "  ", 3, "x"), (4, "零", 0, "m")]
     dic = text.load_dictionary(spark.createDataFrame(
