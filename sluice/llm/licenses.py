@@ -3,14 +3,18 @@
 Two ways find a license:
 
 * a phrase: its words stand one after another anywhere in the text;
-* a notice: a line of the text (a block) holds at least ``threshold`` of the
-  different words of a license template, in any order.
-
-The join of blocks and templates compares few pairs and misses none.  Words are
-ordered from rare to frequent over all blocks.  A block that holds enough of a
-template must hold one of its rarest words, so only these are looked up.  Blocks
-with too few words, and places from which too few words remain, are left out
-before the sets are compared.
+* a notice: a run of consecutive words holds at least ``threshold`` of the
+  different words of a license template, in any order.  Line breaks do not
+  matter.  A run has at most ROOM times as many words as the template, which
+  leaves space for comment signs and markup inside a notice.
+
+Texts are cut into blocks that overlap by the longest run, so each run lies
+whole in a block.  The join of blocks and templates compares few pairs and
+misses none.  Words are ordered from rare to frequent over all blocks.  A block
+that holds enough of a template must hold one of its rarest words, so only these
+are looked up.  Blocks with too few words, and places from which too few words
+remain, are left out before the sets are compared.  The runs inside a block are
+looked at last.
 
 Everything here is Spark SQL expressions.  The templates are a parameter and
 travel with the query.
@@ -28,6 +32,7 @@ from pyspark.sql import functions as F
 from sluice.llm.decontaminate import LOWER, UPPER, WORD, once
 from sluice.llm.tables import content_key, stored
 
+ROOM = 2
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 #: Usual notices of common licenses, as (label, words).
 TEMPLATES = [
@@ -71,49 +76,63 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
     """
     sets = [(label, sorted(set(words.split(" ")))) for label, words in templates]
     known = sorted({word for _, words in sets for word in words})
+    longest = [ROOM * len(words.split(" ")) for _, words in templates]
+    step = max(longest)
     need = [math.ceil(threshold * len(words) - 1e-9) for _, words in sets]
     lowered = F.translate(F.coalesce(F.col(text), F.lit("")), UPPER, LOWER)
     rows = docs.select(content_key(row_id, text).alias("_key"), F.col(row_id).alias("_id"),
                        lowered.alias("text"))
-    lines = F.transform(F.split("text", "\n"),
-                        lambda line: F.regexp_extract_all(line, F.lit(WORD), F.lit(0)))
-    split = once(rows, lines=lines)
+    split = once(rows, all=F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
     # Texts that lack the last word of each phrase need no search.
     ends = sorted({phrase.split(" ")[-1] for phrase in phrases})
     maybe = reduce(lambda a, b: a | b, [F.contains(F.col("text"), F.lit(end)) for end in ends])
-    split = once(split, words=F.when(maybe, F.flatten("lines")))
+    split = once(split, words=F.when(maybe, F.col("all")))
     none = F.expr("cast(array() as array<struct<at:int,label:string>>)")
     some = F.size("words") > 0
     places = F.when(some, F.concat(*(_places(F.col("words"), p, label)
                                      for p, label in phrases.items())))
-    blocks = F.filter(F.transform("lines", lambda words: F.array_intersect(words, _strings(known))),
-                      lambda words: F.size(words) >= min(need))
-    scanned = stored(split.select(
-        "_key", "_id", F.aggregate("lines", F.lit(0), lambda n, x: n + F.size(x)).alias("n_words"),
-        F.coalesce(places, none).alias("places"), blocks.alias("blocks")), "license-blocks")
-
-    block = scanned.where("size(blocks) > 0").select("_key", F.explode("blocks").alias("block"))
+    last = F.greatest(F.lit(0), F.floor((F.size("all") - 1) / step).cast("int") - 1)
+    blocks = F.filter(
+        F.transform(F.sequence(F.lit(0), last), lambda i: F.slice("all", i * step + 1, 2 * step)),
+        lambda words: F.size(F.array_intersect(words, _strings(known))) >= min(need))
+    hits = F.transform(blocks, lambda words: F.filter(
+        F.transform(words, lambda word, at: F.struct(at.alias("at"), word.alias("word"))),
+        lambda hit: hit.word.isin(known)))
+    scanned = stored(split.select("_key", "_id", F.size("all").alias("n_words"),
+                                  F.coalesce(places, none).alias("places"), hits.alias("blocks")),
+                     "license-blocks")
+
+    block = scanned.where("size(blocks) > 0").select("_key", F.explode("blocks").alias("hits")).select(
+        "_key", "hits", F.array_distinct("hits.word").alias("block"))
     count = dict(block.select(F.explode("block").alias("word")).groupBy("word").count().collect())
     order = sorted(known, key=lambda word: (count.get(word, 0), word))
     place = {word: i for i, word in enumerate(order)}
     first = []
-    for (label, words), least in zip(sets, need):
+    for (label, words), least, run in zip(sets, need, longest):
         words = sorted(words, key=place.get)
-        first += [(word, i, label, words, least) for i, word in
+        first += [(word, i, label, words, least, run) for i, word in
                   enumerate(words[:len(words) - least + 1])]
     lookup = docs.sparkSession.createDataFrame(
-        first, "word string, nth int, label string, words array<string>, least int")
+        first, "word string, nth int, label string, words array<string>, least int, run int")
     ordered = F.filter(_strings(order), lambda word: F.array_contains("block", word))
     rare = _strings(sorted({x[0] for x in first}))
     block = block.where(F.arrays_overlap("block", rare))
-    found = once(block, own=ordered).select("_key", "own", F.posexplode("own").alias("pos", "word"))
+    found = once(block, own=ordered).select("_key", "hits", "own",
+                                            F.posexplode("own").alias("pos", "word"))
     left = F.least("nth", "pos") + F.least(F.size("words") - F.col("nth"),
                                            F.size("own") - F.col("pos"))
     share = F.size(F.array_intersect("own", "words"))
     pairs = found.join(F.broadcast(lookup), "word").where(
         (F.size("own") >= F.col("least")) & (left >= F.col("least"))).where(share >= F.col("least"))
+
+    def held(start: Column) -> Column:
+        """How many different words of the template the run from a hit on has."""
+        run = F.filter("hits", lambda hit: (hit.at >= start.at) & (hit.at < start.at + F.col("run")))
+        return F.size(F.array_intersect("words", F.transform(run, lambda hit: hit.word)))
+
+    pairs = once(pairs, held=F.array_max(F.transform("hits", held))).where("held >= least")
     notices = pairs.groupBy("_key").agg(F.array_sort(F.collect_set("label")).alias("notices"),
-                                        F.max(share / F.size("words")).alias("share"))
+                                        F.max(F.col("held") / F.size("words")).alias("share"))
     return scanned.groupBy("_key", "_id", "n_words", "places").agg(F.count(F.lit(1)).alias("n")).join(
         notices, "_key", "left").select(
         "_id", "n", "n_words", "places",

@@ -6,6 +6,14 @@ from sluice.llm import licenses
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
+def shares(text):
+    """Largest share of each template in a run of words, with its label."""
+    words = re.findall(WORD, (text or "").lower())
+    for label, template in licenses.TEMPLATES:
+        own, run = set(template.split()), licenses.ROOM * len(template.split())
+        yield max(len(own & set(words[k:k + run])) for k in range(len(words) + 1)) / len(own), label
+
+
 def test_labels_equal_brute_force(spark):
     texts = [None, "", "Released under the MIT License.", "mit\nLICENSE and the mit-license",
              "An apache  license", "Licensed under CC BY-NC 4.0.", "General public License",
@@ -14,6 +22,11 @@ def test_labels_equal_brute_force(spark):
              "Redistribution and use in source and binary forms, without modification, are permitted "
              "provided that the conditions are met", "under cc by nc 4", "mit license " * 3]
     texts += [" ".join(words.split()[k:]) for _, words in licenses.TEMPLATES for k in range(5)]
+    # Made-up texts: notices at many places of long lines, whole or with words between.
+    texts += [" ".join(["x"] * k + words.split() + ["y"] * 150) for _, words in licenses.TEMPLATES
+              for k in (40, 57, 58, 115, 116, 170)]
+    texts += [("z " * k).join(f"{word} " for word in words.split())
+              for _, words in licenses.TEMPLATES for k in (1, 2, 30)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r._id: r for r in licenses.scan_licenses(docs).collect()}
     assert len(found) == len(texts)
@@ -21,15 +34,26 @@ def test_labels_equal_brute_force(spark):
         words = re.findall(WORD, (text or "").lower())
         places = sorted((k, label) for phrase, label in licenses.PHRASES.items()
                         for k in range(len(words)) if words[k:k + len(phrase.split())] == phrase.split())
-        shares = [(len(own & set(re.findall(WORD, line))) / len(own), label)
-                  for label, template in licenses.TEMPLATES for own in [set(template.split())]
-                  for line in (text or "").lower().split("\n")]
-        near = [(s, label) for s, label in shares if s >= 0.8 - 1e-9]
+        near = [(s, label) for s, label in shares(text) if s >= 0.8 - 1e-9]
         assert found[i].n_words == len(words)
         assert sorted(map(tuple, found[i].places)) == places
         assert found[i].notices == sorted({label for _, label in near})
         assert math.isclose(found[i].score, 1.0 if places else max(near, default=(0,))[0])
 
 
+def test_wrapped_notices_and_words_scattered_over_a_long_line(spark):
+    # Made-up files: notices wrapped as in source code, and template words far apart.
+    texts = ["# Redistribution and use in source and binary forms, with or without\n"
+             "# modification, are permitted provided that the following conditions are met:",
+             " * Permission is hereby granted, free of charge, to any person obtaining\n"
+             " * a copy of this software and associated documentation files",
+             "This Source Code Form is subject to the terms\nof the Mozilla Public\nLicense, v. 2.0.",
+             " ".join(word + " filler" * 40 for _, words in licenses.TEMPLATES
+                      for word in words.split())]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r._id: r.notices for r in licenses.scan_licenses(docs).collect()}
+    assert found == {0: ["bsd"], 1: ["mit"], 2: ["mpl"], 3: []}
+
+
 def test_empty_table(spark):
     assert licenses.scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
