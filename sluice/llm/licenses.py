@@ -4,9 +4,10 @@ Two ways find a license:
 
 * a phrase: its words stand one after another anywhere in the text;
 * a notice: a run of consecutive words holds at least ``threshold`` of the
-  different words of a license template, in any order.  Line breaks do not
-  matter.  A run has at most ROOM times as many words as the template, which
-  leaves space for comment signs and markup inside a notice.
+  different words of a license template, in any order, and all of those that
+  tell the license from others (NAMES).  Line breaks do not matter.  A run
+  has at most ROOM times as many words as the template, which leaves space for
+  comment signs and markup inside a notice.
 
 Texts are cut into blocks that overlap by the longest run, so each run lies
 whole in a block.  The join of blocks and templates compares few pairs and
@@ -49,6 +50,9 @@ TEMPLATES = [
     ("mit", "released under the mit license"),
     ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0"),
 ]
+#: Words that tell a license from others with similar notices.
+NAMES = ["apache", "associated", "attribution", "cc", "commons", "creative", "gnu", "mit", "mozilla",
+         "nc"]
 
 
 def _strings(values: list[str]) -> Column:
@@ -65,7 +69,8 @@ def _places(words: Column, phrase: str, label: str) -> Column:
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
                   templates: list[tuple[str, str]] = TEMPLATES, threshold: float = 0.8,
-                  row_id: str = "doc_id", text: str = "text") -> DataFrame:
+                  row_id: str = "doc_id", text: str = "text",
+                  names: list[str] = NAMES) -> DataFrame:
     """License labels of every text.
 
     Returns one row per distinct pair of id and text: ``_id``, ``n`` (how many
@@ -126,10 +131,13 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
         (F.size("own") >= F.col("least")) & (left >= F.col("least"))).where(share >= F.col("least"))
 
     def held(start: Column) -> Column:
-        """How many different words of the template the run from a hit on has."""
+        """How many different words of the template the run from a hit on has; 0 without its names."""
         run = F.filter("hits", lambda hit: (hit.at >= start.at) & (hit.at < start.at + F.col("run")))
-        return F.size(F.array_intersect("words", F.transform(run, lambda hit: hit.word)))
+        own = F.array_intersect("words", F.transform(run, lambda hit: hit.word))
+        named = F.size(F.array_intersect(own, _strings(names))) == F.size("names")
+        return F.when(named, F.size(own)).otherwise(0)
 
+    pairs = pairs.withColumn("names", F.array_intersect("words", _strings(names)))
     pairs = once(pairs, held=F.array_max(F.transform("hits", held))).where("held >= least")
     notices = pairs.groupBy("_key").agg(F.array_sort(F.collect_set("label")).alias("notices"),
                                         F.max(F.col("held") / F.size("words")).alias("share"))

@@ -7,11 +7,13 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def shares(text):
-    """Largest share of each template in a run of words, with its label."""
+    """Largest share of each template in a run of words that has its names, with its label."""
     words = re.findall(WORD, (text or "").lower())
     for label, template in licenses.TEMPLATES:
         own, run = set(template.split()), licenses.ROOM * len(template.split())
-        yield max(len(own & set(words[k:k + run])) for k in range(len(words) + 1)) / len(own), label
+        held = [own & set(words[k:k + run]) for k in range(len(words) + 1)]
+        names = own & set(licenses.NAMES)
+        yield max(len(x) if names <= x else 0 for x in held) / len(own), label
 
 
 def test_labels_equal_brute_force(spark):
@@ -55,5 +57,16 @@ def test_wrapped_notices_and_words_scattered_over_a_long_line(spark):
     assert found == {0: ["bsd"], 1: ["mit"], 2: ["mpl"], 3: []}
 
 
+def test_notices_of_other_licenses_get_no_label(spark):
+    texts = ["Released under the BSD License.",
+             "Licensed under the GNU General Public License, version 2.0", "Licensed under CC BY 4.0",
+             "Permission is hereby granted, free of charge, to any person or organization obtaining "
+             "a copy of the software and accompanying documentation covered by this license",
+             "Released under the MIT/X11 License."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r._id: r.notices for r in licenses.scan_licenses(docs).collect()}
+    assert found == {0: [], 1: ["gpl"], 2: [], 3: [], 4: ["mit"]}
+
+
 def test_empty_table(spark):
     assert licenses.scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
