@@ -1,19 +1,22 @@
 """A log-bilinear language model, and the log-probabilities it gives to texts.
 
 Tokens are the words of a text with A-Z in lower case, then one end token.  Each
-token belongs to a class: the most frequent words have one each, all others
-share classes by their last letters.  The chance of a token is
+token belongs to a class: every word above a least count has one of its own, and
+rarer words share classes by their last letters.  The least count grows with the
+square root of the corpus, so the number of own classes grows with it too.  The
+chance of a token is
 
-    P(class | class of the token before) * P(token | class).
+    P(class | classes of the CONTEXT tokens before) * P(token | class).
 
-The first factor is a log-bilinear model: the product of a vector for the class
-before and one for the class to come, plus a bias.  It is trained in numpy by
-noise-contrastive estimation, which tells the corpus' class pairs from pairs
-whose second class is drawn from overall frequency.  The pairs of the whole
-corpus are counted first; their number is bounded by the number of classes, so
-each training step covers all of them by one matrix product and takes the
-expectation over noise exactly.  For scoring, one matrix product gives the
-scores of all classes after each class, which are then normalised.
+The first factor is a log-bilinear model.  The vectors of the classes before,
+each weighted by its distance, add up to one vector.  The classes to come are the
+leaves of a Huffman tree whose nodes have vectors as well; the product of both
+gives the chance of turning right at a node.  Chances of all classes so sum to
+one, at a cost that grows with the logarithm of their number.
+
+All training texts take part, in rounds of growing size.  In a round each task
+learns from its share of the texts in small batches, and the vectors of all tasks
+are averaged, weighted by how much each task had to say about them.
 
 The second factor comes from exact word counts over the whole corpus.  In each
 class all words that the corpus lacks count as one token, so chances sum to one.
@@ -24,6 +27,7 @@ of other words are joined by their hash.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -36,20 +40,149 @@ from pyspark.sql import functions as F
 from sluice.llm import words as w
 from sluice.llm.tables import stored
 
-WORD_CLASSES = 768
 ENDING_CLASSES = 256
 COMMON_WORDS = 1 << 18
+LEAST_COUNT = 5
 WIDTH = 32
-NOISE = 8
-DECAY = 10.0
-STEPS = 300
+CONTEXT = 3
+#: Sixteenths of the training texts in each round.
+ROUNDS = ((0, 1), (1, 4), (4, 16))
+RATE = 0.3
+#: Smaller corpora are gone through several times.
+FEW_TOKENS = 2_000_000
 END = 1
 _HELD = 4 << 20
+_BATCH = 4096
+_BLOCK = 1024
+_TOP = 64
+
+
+class Network:
+    """Vectors of classes, distances and tree nodes, one below the other in ``weights``.
+
+    There is one more class before than to come: the start of a text.  The nodes
+    near the root, which most paths share, are the last rows.  They are computed for
+    all tokens at once; ``top`` holds the turn of each class there: 1 right, -1 left,
+    0 if its path does not pass.
+    """
+
+    def __init__(self, count: np.ndarray) -> None:
+        self.size = n = len(count)
+        self.nodes = n + 1 + CONTEXT
+        parent, right = np.zeros(2 * n - 1, np.int64), np.zeros(2 * n - 1, bool)
+        self.bias = np.zeros(n - 1, np.float32)
+        heap = [(x, i) for i, x in enumerate(count.tolist())]
+        heapq.heapify(heap)
+        for node in range(n, 2 * n - 1):
+            (a, left), (b, other) = heapq.heappop(heap), heapq.heappop(heap)
+            parent[[left, other]], right[other] = node, True
+            self.bias[node - n] = np.log(b / a)
+            heapq.heappush(heap, (a + b, node))
+        at, steps, turns = np.arange(n), [], []
+        while (at < 2 * n - 2).any():
+            steps.append(np.where(at < 2 * n - 2, parent[at] - n, -1).astype(np.int32))
+            turns.append(right[at])
+            at = np.where(at < 2 * n - 2, parent[at], at)
+        path = np.stack(steps, axis=1)
+        turn, high = np.stack(turns, axis=1), n - 1 - min(_TOP, n - 1)
+        self.top = np.zeros((n, n - 1 - high), np.int8)
+        leaf, step = np.nonzero(path >= high)
+        self.top[leaf, path[leaf, step] - high] = np.where(turn[leaf, step], 1, -1)
+        path[path >= high] = -1
+        self.length = (path >= 0).sum(axis=1)
+        self.first = np.cumsum(self.length) - self.length
+        self.path, self.right = path[path >= 0], turn[path >= 0]
+        rng = np.random.default_rng(0)
+        self.weights = np.zeros((self.nodes + n - 1, WIDTH), np.float32)
+        self.weights[:n + 1] = rng.normal(0, 0.1, (n + 1, WIDTH))
+        self.weights[n + 1:self.nodes] = 1
+        self.square = np.ones(len(self.weights), np.float32)
+
+    def _context(self, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        vectors = self.weights[before]
+        total = np.einsum("kbw,kw->bw", vectors, self.weights[self.size + 1:self.nodes])
+        total[:, -1] = 1
+        return vectors, total
+
+    def _turns(self, context: np.ndarray, after: np.ndarray) -> Iterator[tuple]:
+        """Tokens with equally long paths: their numbers, nodes, vectors, turns and scores."""
+        length = self.length[after]
+        for n in np.flatnonzero(np.bincount(length)[1:]) + 1:
+            which = np.flatnonzero(length == n)
+            at = self.first[after[which]][:, None] + np.arange(n)
+            node = self.path[at]
+            vectors = self.weights[self.nodes + node]
+            score = (vectors @ context[which][:, :, None])[:, :, 0] + self.bias[node]
+            yield which, node, vectors, self.right[at], score
+
+    def _top(self, context: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Turns at the top nodes, and scores of these turns (0 where a path does not pass)."""
+        turn = self.top[after].astype(np.float32)
+        last = turn.shape[1]
+        return turn, turn * (context @ self.weights[-last:].T + self.bias[-last:])
+
+    def score(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """log10 P(class | classes before); ``before`` has a row per distance."""
+        out = np.empty(len(after))
+        for lo in range(0, len(after), _BATCH):
+            _, context = self._context(before[:, lo:lo + _BATCH])
+            turn, score = self._top(context, after[lo:lo + _BATCH])
+            out[lo:lo + _BATCH] = _log_chance(score, np.abs(turn))
+            for which, _, _, right, score in self._turns(context, after[lo:lo + _BATCH]):
+                out[lo + which] += _log_chance(np.where(right, score, -score))
+        return out / np.log(10)
+
+    def _move(self, rows: np.ndarray, slope: np.ndarray) -> None:
+        self.square[rows] += np.einsum("ij,ij->i", slope, slope)
+        self.weights[rows] += RATE * slope / np.sqrt(self.square[rows])[:, None]
+
+    def learn(self, before: np.ndarray, after: np.ndarray) -> None:
+        """One step of the Adagrad method, with one rate per vector."""
+        vectors, context = self._context(before)
+        turn, score = self._top(context, after)
+        slope = turn / (1 + np.exp(np.clip(score, -30, 30)))
+        top = np.arange(len(self.weights) - turn.shape[1], len(self.weights))
+        back, top_moves = slope @ self.weights[top], slope.T @ context
+        parts = []
+        for which, node, own, right, score in self._turns(context, after):
+            slope = right - 1 / (1 + np.exp(-np.clip(score, -30, 30)))
+            back[which] += (slope[:, None, :] @ own)[:, 0]
+            parts.append((node.ravel(), slope.ravel(), np.repeat(which, node.shape[1])))
+        back[:, -1] = 0
+        self._move(top, top_moves)
+        if parts:
+            node, slope, token = (np.concatenate(x) for x in zip(*parts))
+            order, first = _groups(node)
+            moves = context[token[order]] * slope[order].astype(np.float32)[:, None]
+            self._move(self.nodes + node[order[first]], _sums(moves, first))
+        distance = self.weights[self.size + 1:self.nodes].copy()
+        self._move(np.arange(self.size + 1, self.nodes), np.einsum("kbw,bw->kw", vectors, back))
+        seen = before.ravel()
+        order, first = _groups(seen)
+        moves = (back * distance[:, None, :]).reshape(-1, WIDTH)[order]
+        self._move(seen[order[first]], _sums(moves, first))
+
+
+def _log_chance(score: np.ndarray, passes: np.ndarray | int = 1) -> np.ndarray:
+    """Log of the chance of all turns of a row, given their scores, where the path passes."""
+    return -np.log(np.prod(1 + passes * np.exp(-np.clip(score, -30, 30)), axis=1, dtype=np.float64))
+
+
+def _sums(rows: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of groups of rows; pairs of numbers are added as one complex number, which is faster."""
+    return np.add.reduceat(rows.view(np.complex64), first, axis=0).view(np.float32)
+
+
+def _groups(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts equal values together, and where each group starts in it."""
+    order = np.argsort(values)
+    ordered = values[order]
+    return order, np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
 
 
 @dataclass
 class Model:
-    """Word counts, classes and weights; ``common`` words are sorted by hash."""
+    """Word counts, classes and vectors; ``common`` words are sorted by hash."""
 
     counts: DataFrame
     tokens: int
@@ -59,15 +192,14 @@ class Model:
     common_class: np.ndarray
     class_size: np.ndarray
     unseen: float
-    before: np.ndarray
-    after: np.ndarray
-    bias: np.ndarray
+    network: Network
 
     def table(self) -> np.ndarray:
-        """log10 P(class | class before), one row per class before; the last row starts a text."""
-        score = self.before @ self.after.T + self.bias
-        score -= score.max(axis=1, keepdims=True)
-        return (score - np.log(np.exp(score).sum(axis=1, keepdims=True))) / np.log(10)
+        """log10 P(class | first class of a text), one row per first class; the last has none."""
+        n = self.network.size
+        before = np.full((CONTEXT, (n + 1) * n), n)
+        before[0] = np.repeat(np.arange(n + 1), n)
+        return self.network.score(before, np.tile(np.arange(n), n + 1)).reshape(n + 1, n)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -105,67 +237,79 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield summed()
 
 
-def _lookup(common: np.ndarray, classes: np.ndarray, word: np.ndarray,
-            ending: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _lookup(common: np.ndarray, classes: np.ndarray, word: np.ndarray, ending: np.ndarray,
+            size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Place of each word among the common ones, whether it is one, and its class."""
     at = np.minimum(np.searchsorted(common, word), len(common) - 1)
     found = common[at] == word
     own = np.where(found, classes[at], -1)
-    return at, found, np.where(own >= 0, own, WORD_CLASSES + ending)
+    return at, found, np.where(own >= 0, own, size - ENDING_CLASSES + ending)
 
 
-def _previous(classes: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    before = np.empty_like(classes)
-    before[1:] = classes[:-1]
-    before[np.append(0, ends[:-1] + 1)] = WORD_CLASSES + ENDING_CLASSES
-    return before
+def _previous(classes: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Classes of the tokens before each, one row per distance; ``size`` stands before a text."""
+    starts = np.append(0, ends[:-1] + 1)
+    place = np.arange(len(classes)) - np.repeat(starts, np.diff(ends, prepend=-1))
+    return np.stack([np.where(place >= k, np.roll(classes, k), size) for k in range(1, CONTEXT + 1)])
 
 
-def _count_pairs(common: np.ndarray, classes: np.ndarray) -> Callable:
-    size = WORD_CLASSES + ENDING_CLASSES
+def _learn(common: np.ndarray, classes: np.ndarray, network: Network, passes: int) -> Callable:
+    """Learn from texts; rows (block, sums) hold vectors times their weight, weight and its square."""
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rng, old, held = np.random.default_rng(0), network.square.copy(), []
+
+        def use() -> None:
+            before, after = (np.concatenate(x, axis=-1) for x in zip(*held))
+            held.clear()
+            for _ in range(passes):
+                order = rng.permutation(len(after))
+                for lo in range(0, len(order), _BATCH):
+                    part = order[lo:lo + _BATCH]
+                    network.learn(before[:, part], after[part])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size + 1) * size, np.int64)
         for batch in batches:
             for _, texts in w.slices(batch):
                 word, ending, ends = _tokens(texts)
-                own = _lookup(common, classes, word, ending)[2]
-                total += np.bincount(_previous(own, ends) * size + own, minlength=len(total))
-        pair = np.flatnonzero(total)
-        yield pa.record_batch([pair, total[pair]], ["pair", "n"])
-    return count
-
-
-def train_pairs(pairs: np.ndarray, steps: int = STEPS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Vectors and biases that fit counts of (class before, class) pairs.
-
-    Noise-contrastive estimation with NOISE noise classes per token, by full
-    steps of the Adam method.  DECAY draws the vectors to zero, where the model
-    follows overall frequency; it matters less the more tokens there are.
-    """
-    rng = np.random.default_rng(0)
-    often = pairs.sum(axis=0) + 0.5
-    noise = often / often.sum()
-    real = (pairs / max(pairs.sum(), 1)).astype(np.float32)
-    fake = (NOISE * real.sum(axis=1, keepdims=True) * noise).astype(np.float32)
-    weights = [rng.normal(0, 0.1, (len(pairs), WIDTH)).astype(np.float32),
-               rng.normal(0, 0.1, (pairs.shape[1], WIDTH)).astype(np.float32),
-               np.log(noise).astype(np.float32)]
-    offset = np.log(NOISE * noise).astype(np.float32)
-    decay = np.float32(DECAY / max(pairs.sum(), 1))
-    mean = [np.zeros_like(x) for x in weights]
-    square = [np.zeros_like(x) for x in weights]
-    for step in range(1, steps + 1):
-        before, after, bias = weights
-        is_real = 1 / (1 + np.exp(np.clip(offset - before @ after.T - bias, -30, 30)))
-        slope = real - (real + fake) * is_real
-        for i, g in enumerate((slope @ after - decay * before, slope.T @ before - decay * after,
-                               slope.sum(axis=0))):
-            mean[i] += 0.1 * (g - mean[i])
-            square[i] += 0.01 * (g * g - square[i])
-            move = mean[i] / (1 - 0.9**step) / (np.sqrt(square[i] / (1 - 0.99**step)) + 1e-9)
-            weights[i] = weights[i] + 0.03 * (1 - step / (steps + 1)) * move
-    return weights[0], weights[1], weights[2]
+                own = _lookup(common, classes, word, ending, network.size)[2].astype(np.int32)
+                held.append((_previous(own, ends, network.size).astype(np.int32), own))
+                if sum(len(x[1]) for x in held) > _HELD:
+                    use()
+        if held:
+            use()
+        gain = (network.square - old)[:, None]
+        for lo in range(0, len(gain), _BLOCK):
+            part = gain[lo:lo + _BLOCK]
+            if part.any():
+                sums = np.hstack([network.weights[lo:lo + _BLOCK] * part, part, part * part])
+                yield pa.record_batch([[lo], [sums.astype(np.float32).tobytes()]], ["block", "sums"])
+    return learn
+
+
+def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, sums in zip(batch.column("block").to_pylist(), batch.column("sums")):
+            total[block] = total.get(block, 0) + np.frombuffer(sums.as_buffer(), np.float32)
+    for block, sums in total.items():
+        yield pa.record_batch([[block], [sums.tobytes()]], ["block", "sums"])
+
+
+def _train(docs: DataFrame, common: np.ndarray, classes: np.ndarray, network: Network,
+           tokens: int) -> None:
+    passes = int(np.ceil(np.sqrt(FEW_TOKENS / max(tokens, 1))))
+    part = F.pmod(F.xxhash64("text"), F.lit(16))
+    for lo, hi in ROUNDS:
+        texts = docs.where(F.col("train") & (part >= lo) & (part < hi)).select("text")
+        # One copy of the vectors per core, however many files there are.
+        learned = texts.coalesce(docs.sparkSession.sparkContext.defaultParallelism).mapInArrow(
+            _learn(common, classes, network, passes), "block long, sums binary")
+        found = learned.repartition("block").mapInArrow(_add_blocks, "block long, sums binary")
+        for block, sums in zip(*found.toArrow().to_pydict().values()):
+            sums = np.frombuffer(sums, np.float32).reshape(-1, WIDTH + 2)
+            known = np.flatnonzero(sums[:, WIDTH] > 0)
+            mean = sums[known] / sums[known, WIDTH, None]
+            network.weights[block + known] = mean[:, :WIDTH]
+            network.square[block + known] += mean[:, WIDTH + 1]
 
 
 def fit(docs: DataFrame) -> Model:
@@ -175,13 +319,16 @@ def fit(docs: DataFrame) -> Model:
     counts = stored(counts.groupBy("word").agg(F.first("ending").alias("ending"),
                                                F.sum("n").alias("n"), F.sum("total").alias("total")),
                     "word-counts")
-    top = counts.orderBy(F.desc("total"), "word").limit(COMMON_WORDS).toArrow().to_pydict()
+    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    least = max(LEAST_COUNT, int(np.sqrt(tokens) / 50))
+    frequent = F.col("n") >= least
+    top = counts.orderBy(F.desc(frequent), F.desc("total"), "word").limit(
+        max(COMMON_WORDS, counts.where(frequent).count())).toArrow().to_pydict()
     word, n = np.array([END, *top["word"]]), np.array([0, *top["n"]])
     word, first = np.unique(word[::-1], return_index=True)
     n = n[::-1][first]
     classes = np.full(len(word), -1)
-    best = np.lexsort((word, -n))[:WORD_CLASSES]
-    classes[best[n[best] > 0]] = np.arange((n[best] > 0).sum())
+    classes[n >= least] = np.arange((n >= least).sum())
 
     # Words that have no class of their own share one with others of their ending.
     own = spark.createDataFrame([(int(x),) for x in word[classes >= 0]] or [(END,)], "word long")
@@ -191,32 +338,26 @@ def fit(docs: DataFrame) -> Model:
     class_size, once = np.zeros(ENDING_CLASSES), 0
     for row in by_ending.collect():
         class_size[row.ending], once = row.n, once + row.once
-    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-
-    size = WORD_CLASSES + ENDING_CLASSES
-    pairs = np.zeros((size + 1) * size)
-    found = docs.where("train").select("text").mapInArrow(
-        _count_pairs(word, classes), "pair long, n long").groupBy("pair").agg(
-        F.sum("n").alias("n")).toArrow()
-    pairs[found.column("pair").to_numpy()] = found.column("n").to_numpy()
+    network = Network(np.append(n[n >= least], class_size) + 0.5)
+    _train(docs, word, classes, network, tokens)
     return Model(counts, tokens, distinct, word, n, classes, class_size,
-                 max(0.5, once / ENDING_CLASSES), *train_pairs(pairs.reshape(size + 1, size)))
+                 max(0.5, once / ENDING_CLASSES), network)
 
 
 def _score(model: dict) -> Callable:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = Model(counts=None, **model)
-        table, row = m.table(), TaskContext.get().partitionId() << 40
+        size, row = m.network.size, TaskContext.get().partitionId() << 40
         base_of = np.log10(m.common_count + 0.5)
         inside = np.log10(np.where(m.common_count > 0, m.common_count, m.unseen))
         inside = np.where(m.common_class >= 0, 0, inside)
-        shared = np.append(np.zeros(WORD_CLASSES), -np.log10(m.class_size + m.unseen))
+        shared = np.append(np.zeros(size - ENDING_CLASSES), -np.log10(m.class_size + m.unseen))
         every = np.log10(m.tokens + 0.5 * (m.distinct + 1))
         for batch in batches:
             for part, texts in w.slices(batch):
                 word, ending, ends = _tokens(texts)
-                at, found, own = _lookup(m.common, m.common_class, word, ending)
-                chance = (table[_previous(own, ends), own] + shared[own]
+                at, found, own = _lookup(m.common, m.common_class, word, ending, size)
+                chance = (m.network.score(_previous(own, ends, size), own) + shared[own]
                           + np.where(found, inside[at], 0))
                 starts = np.append(0, ends[:-1] + 1)
                 total = lambda x: np.add.reduceat(x, starts)

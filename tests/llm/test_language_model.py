@@ -61,6 +61,18 @@ def test_chances_sum_to_one(scored):
         assert (words.n.sum() + model.unseen) / (size + model.unseen) == pytest.approx(1)
 
 
+def test_own_words_grow_with_the_corpus_and_older_tokens_count(spark):
+    # Made-up texts: the third word repeats the first, whatever stands between.
+    rng = random.Random(3)
+    texts = [f"{x} and {x}" for x in (f"w{rng.randrange(1200)}q" for _ in range(24000))]
+    docs = spark.createDataFrame([(t, i % 5 != 1) for i, t in enumerate(texts)],
+                                 "text string, train boolean")
+    model = lm.fit(docs)
+    assert (model.common_class >= 0).sum() > 1150
+    held = lm.score(docs.where("not train"), model).agg({"score": "avg", "base_score": "avg"}).first()
+    assert held[0] > held[1] + 1
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, train boolean")
     assert lm.score(docs, lm.fit(docs)).count() == 0
