@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import (archive, decontaminate, language_model, licenses, mixing, nearest, quality,
-                        repeats, simhash)
+from sluice.llm import (alignment, archive, audit, decontaminate, forest, language_model, licenses,
+                        mixing, nearest, quality, repeats, simhash)
 from sluice.tables import read_table
 
 
@@ -95,3 +97,27 @@ def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_join(F.array_sort(F.array_distinct(label)), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_union(label, "notices")), ",").alias("labels"),
         "score", _each("n")).drop("_nth")
+
+
+def token_alignment(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer group and link in each document.
+
+    ``tokenizers`` is the folder of both vocabulary files; by default TOKENIZER_DIR names it.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    aligned = alignment.align(_texts(spark, tables_dir), f"{folder}/byte_bpe_50k.json",
+                              f"{folder}/piece_bpe_32k.model")
+    digest = F.when(F.col("n_groups") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    return alignment.count_links(aligned.withColumn("groups", digest)).withColumnRenamed(
+        "groups", "groups_sha256")
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five text filters removes from each source, in every order."""
+    return audit.audit_filters(read_table(spark, tables_dir, "documents"),
+                               read_table(spark, tables_dir, "labels"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vectors of the same label with a cosine of 0.93 or more, and the groups they form."""
+    return forest.near_vectors(read_table(spark, tables_dir, "embeddings"), 0.93)

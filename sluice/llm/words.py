@@ -118,9 +118,9 @@ def split(texts: pa.Array, lower: bool = False) -> Words:
     return Words(data, np.searchsorted(start, at), start, np.flatnonzero(ends) + 1)
 
 
-def slices(batch: pa.RecordBatch, text: str = "text"
+def slices(batch: pa.RecordBatch, text: str = "text", limit: int = SLICE_BYTES
            ) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """Cut a batch into runs of rows with at most SLICE_BYTES of text each, with their texts.
+    """Cut a batch into runs of rows with at most ``limit`` bytes of text each, with their texts.
 
     ``text`` names a column, or as ``row.text`` a field of a struct column.
     """
@@ -131,7 +131,7 @@ def slices(batch: pa.RecordBatch, text: str = "text"
                      .to_numpy(zero_copy_only=False).astype(np.int64))
     lo = 0
     while lo < batch.num_rows:
-        hi = int(np.searchsorted(size, (size[lo - 1] if lo else 0) + SLICE_BYTES, "right"))
+        hi = int(np.searchsorted(size, (size[lo - 1] if lo else 0) + limit, "right"))
         hi = min(max(hi, lo + 1), batch.num_rows)
         yield batch.slice(lo, hi - lo), texts.slice(lo, hi - lo)
         lo = hi
