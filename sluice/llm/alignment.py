@@ -14,11 +14,12 @@ that stands in every document costs one row per block.
 
 from __future__ import annotations
 
+import os
 import re
-from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -32,7 +33,8 @@ from tokenizers import Tokenizer
 from sluice.llm import words as w
 from sluice.llm.tables import stored
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
+_LARGE = 1 << 16
 _BETWEEN_WORDS = re.compile(r" (?<=\S )(?=\S)")
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
@@ -52,90 +54,145 @@ class Pair:
         # Strings of special tokens inside texts are plain text.
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=pieces)
-        value = _byte_values()
-        self.a_bytes = {i: bytes(value[c] for c in token) if set(token) <= value.keys() else token.encode()
-                        for token, i in self.a.get_vocab().items()}
+        value, tokens = _byte_values(), self.a.get_vocab()
+        self.a_bytes = [b""] * (max(tokens.values()) + 1)
+        for token, i in tokens.items():
+            self.a_bytes[i] = bytes(value[c] for c in token) if set(token) <= value.keys() else token.encode()
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         if any("▁" in name.lstrip("▁") for name in names):
             raise ValueError("a piece holds a space after another character, so words depend on each other")
         self.b_bytes = [bytes([int(name[3:5], 16)]) if self.b.is_byte(i) else name.replace("▁", " ").encode()
                         for i, name in enumerate(names)]
 
-    def align(self, texts: list[str]) -> Iterator[list[tuple[list[int], list[int]]] | None]:
-        """Groups of token ids of each text with a space before it; None if tokens change its bytes."""
-        spaced = [" " + text for text in texts]
-        a_ids = [e.ids for e in self.a.encode_batch_fast(spaced, add_special_tokens=False)]
-        for text, a, b in zip(spaced, a_ids, self.b.encode(texts, num_threads=1)):
-            a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-            if not b"".join(a_parts) == b"".join(b_parts) == text.encode():
-                yield None
-            elif len(a) == 1 or len(b) == 1:
-                yield [(a, b)]
-            else:
-                a_end = {end: i for i, end in enumerate(accumulate(map(len, a_parts)), 1)}
-                b_end = {end: i for i, end in enumerate(accumulate(map(len, b_parts)), 1)}
-                groups, i, j = [], 0, 0
-                for end in sorted(a_end.keys() & b_end.keys()):
-                    groups.append((a[i:a_end[end]], b[j:b_end[end]]))
-                    i, j = a_end[end], b_end[end]
-                yield groups
+    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+        """Token ids of each text with a space before it."""
+        a, b = [], []
+        for at in range(0, len(texts), 8192):
+            part = texts[at:at + 8192]
+            a += [e.ids for e in self.a.encode_batch_fast([" " + text for text in part], add_special_tokens=False)]
+            b += self.b.encode(part, num_threads=1)
+        return a, b
 
 
 @lru_cache(2)
 def _pair(byte_level: bytes, pieces: bytes) -> Pair:
+    # Tasks already use all cores.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Pair(byte_level, pieces)
 
 
-def _links(groups: list[tuple[list[int], list[int]]]) -> Counter:
-    """Number of links of each id pair, written as a * 2**32 + b."""
-    links = Counter()
-    for a, b in groups:
-        if len(a) == len(b) == 1:
-            links[(a[0] << 32) + b[0]] += 1
-        else:
-            b_count = Counter(b).items()
-            for i, n in Counter(a).items():
-                for j, m in b_count:
-                    links[(i << 32) + j] += n * m
-    return links
-
-
-def _written(groups: list[tuple[list[int], list[int]]]) -> str:
-    return ";".join([",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups])
+class _Tokens:
+    """The tokens of many texts in one row, with the bytes that each covers."""
+
+    def __init__(self, ids: list[list[int]], token_bytes: list[bytes]):
+        self.first = np.cumsum([0, *map(len, ids)])
+        self.ids = np.fromiter(chain.from_iterable(ids), np.int64, self.first[-1])
+        self.data = b"".join(map(token_bytes.__getitem__, self.ids.tolist()))
+        self.ends = np.cumsum(np.array([len(t) for t in token_bytes])[self.ids])
+
+    def texts(self) -> list[bytes]:
+        """What the tokens of each text say."""
+        at = np.concatenate([[0], self.ends])[self.first].tolist()
+        return [self.data[lo:hi] for lo, hi in zip(at, at[1:])]
+
+
+def _runs(lo: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """lo, lo + 1, ... for each lo, count of them."""
+    return np.repeat(lo - (np.cumsum(count) - count), count) + np.arange(count.sum())
+
+
+@dataclass
+class Groups:
+    """Slices of both token lists between common ends; group i ends before a_end[i] and b_end[i]."""
+
+    a: np.ndarray
+    b: np.ndarray
+    a_end: np.ndarray
+    b_end: np.ndarray
+
+    def __post_init__(self) -> None:
+        self.n_a, self.n_b = np.diff(self.a_end, prepend=0), np.diff(self.b_end, prepend=0)
+
+    @classmethod
+    def between(cls, a: _Tokens, b: _Tokens) -> Groups:
+        a_at = dict(zip(a.ends.tolist(), range(1, len(a.ids) + 1)))
+        b_at = dict(zip(b.ends.tolist(), range(1, len(b.ids) + 1)))
+        common = sorted(a_at.keys() & b_at.keys())
+        return cls(a.ids, b.ids, *(np.fromiter(map(at.__getitem__, common), np.int64, len(common))
+                                   for at in (a_at, b_at)))
+
+    def links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(group, a * 2**32 + b, times) of the linked id pairs; pairs may come several times."""
+        large = np.flatnonzero(self.n_a * self.n_b > _LARGE)
+        n_a, n_b = self.n_a.copy(), self.n_b.copy()
+        n_a[large] = 0
+        group = np.repeat(np.arange(len(n_a)), n_a)
+        left = np.repeat(self.a[_runs(self.a_end - self.n_a, n_a)], n_b[group])
+        right = self.b[_runs((self.b_end - n_b)[group], n_b[group])]
+        found = [(np.repeat(group, n_b[group]), (left << 32) + right, np.ones(len(left), np.int64))]
+        for i in large.tolist():
+            # Long groups repeat few ids, so each pair of different ids is written once.
+            (x, n), (y, m) = (np.unique(ids[end[i] - size[i]:end[i]], return_counts=True) for ids, end, size in
+                              ((self.a, self.a_end, self.n_a), (self.b, self.b_end, self.n_b)))
+            pairs = ((x[:, None] << 32) + y).ravel()
+            found.append((np.full(len(pairs), i), pairs, np.outer(n, m).ravel()))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def written(self, first: np.ndarray) -> list[str]:
+        """Groups first[i] to first[i + 1] as text, for each i."""
+        group_a, group_b = (np.repeat(np.arange(len(n)), n) for n in (self.n_a, self.n_b))
+        order = np.concatenate([np.arange(len(self.a)) + (self.b_end - self.n_b)[group_a],
+                                np.arange(len(self.b)) + self.a_end[group_b]])
+        mark = np.zeros(len(order), np.int64)
+        mark[self.a_end - 1], mark[len(self.a) + self.b_end - 1] = 1, 2
+        token = np.empty(len(order), np.int64)
+        token[order] = 3 * np.concatenate([self.a, self.b]) + mark
+        names, token = np.unique(token, return_inverse=True)
+        names = [f"{name // 3}{',|;'[name % 3]}" for name in names.tolist()]
+        text = "".join(map(names.__getitem__, token.tolist()))
+        size = np.cumsum(np.array([0, *map(len, names)])[np.concatenate([[0], token + 1])])
+        at = size[np.concatenate([[0], self.a_end + self.b_end])[first]].tolist()
+        return [text[lo:max(lo, hi - 1)] for lo, hi in zip(at, at[1:])]
 
 
 def _align_block(pair: Pair, texts: list[str | None]) -> list[pa.Array]:
     """Counts, groups and links of each text; the first row also has the id pairs of the block."""
-    number, found, places = {}, [], []
-    for text in texts:
-        parts = _BETWEEN_WORDS.split(text) if text else []
-        places.append([number.setdefault(part, len(number)) for part in parts])
-    pieces = list(pair.align(list(number)))
-    links = [_links(groups or []) for groups in pieces]
-    groups = [_written(g or []) for g in pieces]
-    lost = np.array([g is None for g in pieces], bool)
-    count = np.array([[sum(len(a) for a, _ in g or []), sum(len(b) for _, b in g or []), len(g or []),
-                       sum(len(a) * len(b) for a, b in g or [])] for g in pieces], np.int64).reshape(-1, 4)
-    places = [[] if lost[own].any() else own for own in (np.array(p, np.int64) for p in places)]
-    found = [";".join([groups[p] for p in own]) for own in places]
+    number: dict[str, int] = {}
+    places = [[number.setdefault(part, len(number)) for part in _BETWEEN_WORDS.split(text)] if text else []
+              for text in texts]
+    pieces = list(number)
+    a_ids, b_ids = pair.encode(pieces)
+    lost = [not x == y == (" " + piece).encode() for piece, x, y in
+            zip(pieces, _Tokens(a_ids, pair.a_bytes).texts(), _Tokens(b_ids, pair.b_bytes).texts())]
+    places = [[] if any(map(lost.__getitem__, own)) else own for own in places]
+    a, b = (_Tokens([[] if gone else own for own, gone in zip(ids, lost)], known)
+            for ids, known in ((a_ids, pair.a_bytes), (b_ids, pair.b_bytes)))
+    groups = Groups.between(a, b)
+    first = np.searchsorted(groups.a_end, a.first, "right")
+    names = groups.written(first)
+    links_before = np.concatenate([[0], np.cumsum(groups.n_a * groups.n_b)])
+    count = np.stack([np.diff(a.first), np.diff(b.first), np.diff(first), np.diff(links_before[first])], axis=1)
 
     size = np.array([len(own) for own in places])
-    place = np.concatenate(places).astype(np.int64)
-    row = np.repeat(np.arange(len(texts)), size)
-    total = np.zeros((len(texts), 4), np.int64)
-    np.add.at(total, row, count[place])
-
-    # Links by piece, then by text: first pieces that repeat in a text, then the pairs they share.
-    ids, pair_of = np.unique(np.array([p for own in links for p in own], np.int64), return_inverse=True)
-    times = np.array([n for own in links for n in own.values()], np.int64)
-    first = np.concatenate([[0], np.cumsum([len(own) for own in links], dtype=np.int64)])
-    key, again = np.unique(row * max(len(pieces), 1) + place, return_counts=True)
+    place = np.fromiter(chain.from_iterable(places), np.int64, size.sum())
+    ends = np.concatenate([[0], np.cumsum(size)])
+    total = np.diff(np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(count[place], axis=0)])[ends], axis=0)
+    found = [";".join(map(names.__getitem__, own)) for own in places]
+
+    # Links by piece, then by text: each text has a piece once, with its number there.
+    group, pairs, times = groups.links()
+    ids, pair_of = np.unique(pairs, return_inverse=True)
+    owner = np.searchsorted(first, group, "right") - 1
+    order = np.argsort(owner, kind="stable")
+    pair_of, times = pair_of[order], times[order]
+    many = np.bincount(owner, minlength=len(pieces))
+    start = np.cumsum(many) - many
+    key, again = np.unique(np.repeat(np.arange(len(texts)), size) * max(len(pieces), 1) + place, return_counts=True)
     row, place = np.divmod(key, max(len(pieces), 1))
-    many = first[place + 1] - first[place]
-    entry = np.repeat(first[place] - (np.cumsum(many) - many), many) + np.arange(many.sum())
-    key, slot = np.unique(np.repeat(row, many) * max(len(ids), 1) + pair_of[entry], return_inverse=True)
+    entry = _runs(start[place], many[place])
+    key, slot = np.unique(np.repeat(row, many[place]) * max(len(ids), 1) + pair_of[entry], return_inverse=True)
     linked = np.zeros(len(key), np.int64)
-    np.add.at(linked, slot, times[entry] * np.repeat(again, many))
+    np.add.at(linked, slot, times[entry] * np.repeat(again, many[place]))
     row, own = np.divmod(key, max(len(ids), 1))
     ends = np.searchsorted(row, np.arange(len(texts) + 1)).astype(np.int32)
     once = np.repeat([0, len(ids)], [1, len(texts)]).astype(np.int32)

@@ -1,10 +1,12 @@
 import os
 from collections import Counter
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from sluice.llm import alignment
 from sluice.llm.alignment import _byte_values, align, count_links
 
 SCHEMA = "doc_id long, text string"
@@ -75,3 +77,17 @@ def test_other_columns_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b", 5, "x")] * 2, SCHEMA + ", block int, groups string")
     assert [r.count_sum for r in count_links(align(docs, *FILES)).collect()] == [4, 4]
     assert count_links(align(docs.limit(0), *FILES)).collect() == []
+
+
+def test_long_groups_give_the_same_links(monkeypatch):
+    groups = alignment.Groups(np.array([5, 6, 5, 7]), np.array([1, 1, 2, 3]), np.array([3, 4]), np.array([3, 4]))
+
+    def links():
+        found = Counter()
+        for group, pair, times in zip(*groups.links()):
+            found[int(group), int(pair)] += int(times)
+        return found
+
+    one_by_one = links()
+    monkeypatch.setattr(alignment, "_LARGE", 1)
+    assert links() == one_by_one and one_by_one[0, (5 << 32) + 1] == 4
