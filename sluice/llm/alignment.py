@@ -35,6 +35,7 @@ from sluice.llm.tables import stored
 
 BLOCK_BYTES = 4 << 20
 _LARGE = 1 << 16
+_REMEMBERED = 200_000
 _BETWEEN_WORDS = re.compile(r" (?<=\S )(?=\S)")
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
@@ -50,6 +51,7 @@ class Pair:
     """A byte-level tokenizer A and a piece tokenizer B, which puts a space before texts itself."""
 
     def __init__(self, byte_level: bytes, pieces: bytes):
+        self.known: dict[str, tuple[list[int], list[int]]] = {}
         self.a = Tokenizer.from_str(byte_level.decode())
         # Strings of special tokens inside texts are plain text.
         self.a.encode_special_tokens = True
@@ -64,14 +66,19 @@ class Pair:
         self.b_bytes = [bytes([int(name[3:5], 16)]) if self.b.is_byte(i) else name.replace("▁", " ").encode()
                         for i, name in enumerate(names)]
 
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Token ids of each text with a space before it."""
-        a, b = [], []
-        for at in range(0, len(texts), 8192):
-            part = texts[at:at + 8192]
-            a += [e.ids for e in self.a.encode_batch_fast([" " + text for text in part], add_special_tokens=False)]
-            b += self.b.encode(part, num_threads=1)
-        return a, b
+    def encode(self, texts: list[str], times: list[int]) -> tuple[list[list[int]], list[list[int]]]:
+        """Token ids of each text with a space before it; texts that come several times are remembered."""
+        new = [text for text in texts if text not in self.known]
+        found = {}
+        for at in range(0, len(new), 8192):
+            part = new[at:at + 8192]
+            a = self.a.encode_batch_fast([" " + text for text in part], add_special_tokens=False)
+            found.update(zip(part, zip([e.ids for e in a], self.b.encode(part, num_threads=1))))
+        both = [self.known.get(text) or found[text] for text in texts]
+        if len(self.known) > _REMEMBERED:
+            self.known.clear()
+        self.known.update((text, ids) for text, ids, n in zip(texts, both, times) if n > 1)
+        return [a for a, _ in both], [b for _, b in both]
 
 
 @lru_cache(2)
@@ -161,20 +168,23 @@ def _align_block(pair: Pair, texts: list[str | None]) -> list[pa.Array]:
     places = [[number.setdefault(part, len(number)) for part in _BETWEEN_WORDS.split(text)] if text else []
               for text in texts]
     pieces = list(number)
-    a_ids, b_ids = pair.encode(pieces)
-    lost = [not x == y == (" " + piece).encode() for piece, x, y in
-            zip(pieces, _Tokens(a_ids, pair.a_bytes).texts(), _Tokens(b_ids, pair.b_bytes).texts())]
-    places = [[] if any(map(lost.__getitem__, own)) else own for own in places]
-    a, b = (_Tokens([[] if gone else own for own, gone in zip(ids, lost)], known)
-            for ids, known in ((a_ids, pair.a_bytes), (b_ids, pair.b_bytes)))
+    size = np.array([len(own) for own in places])
+    place = np.fromiter(chain.from_iterable(places), np.int64, size.sum())
+    a_ids, b_ids = pair.encode(pieces, np.bincount(place, minlength=len(pieces)).tolist())
+    a, b = _Tokens(a_ids, pair.a_bytes), _Tokens(b_ids, pair.b_bytes)
+    if not a.data == b.data == "".join([" " + piece for piece in pieces]).encode():
+        lost = [not x == y == (" " + piece).encode() for piece, x, y in zip(pieces, a.texts(), b.texts())]
+        places = [[] if any(map(lost.__getitem__, own)) else own for own in places]
+        size = np.array([len(own) for own in places])
+        place = np.fromiter(chain.from_iterable(places), np.int64, size.sum())
+        a, b = (_Tokens([[] if gone else own for own, gone in zip(ids, lost)], known)
+                for ids, known in ((a_ids, pair.a_bytes), (b_ids, pair.b_bytes)))
     groups = Groups.between(a, b)
     first = np.searchsorted(groups.a_end, a.first, "right")
     names = groups.written(first)
     links_before = np.concatenate([[0], np.cumsum(groups.n_a * groups.n_b)])
     count = np.stack([np.diff(a.first), np.diff(b.first), np.diff(first), np.diff(links_before[first])], axis=1)
 
-    size = np.array([len(own) for own in places])
-    place = np.fromiter(chain.from_iterable(places), np.int64, size.sum())
     ends = np.concatenate([[0], np.cumsum(size)])
     total = np.diff(np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(count[place], axis=0)])[ends], axis=0)
     found = [";".join(map(names.__getitem__, own)) for own in places]
