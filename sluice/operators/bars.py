@@ -171,3 +171,17 @@ def period_blocks(lines: DataFrame) -> DataFrame:
     periods = with_periods(blocks_with_lines(lines))
     return periods.where(F.col("n_lines") >= 2).select(
         "file_id", "first_line_no", F.col("period_seconds").cast("int"))
+
+
+def resample(bars: DataFrame, seconds: int = 900) -> DataFrame:
+    """Coarser bars per stock: one for each interval of ``seconds`` that holds a bar's end.
+
+    Intervals are multiples of ``seconds`` since the Unix epoch; a bar that ends where one
+    interval does belongs to it.  ``bars`` are accepted bars, of any periods.
+    """
+    micros = F.unix_micros("end_time")
+    end = F.timestamp_micros(micros + F.pmod(-micros, F.lit(seconds * 1_000_000)))
+    return bars.groupBy("stock_code", end.alias("_end")).agg(
+        F.min_by("open", "end_time").alias("open"), F.max("high").alias("high"),
+        F.min("low").alias("low"), F.max_by("close", "end_time").alias("close"),
+        F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("bars")).withColumnRenamed("_end", "end_time")

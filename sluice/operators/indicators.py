@@ -50,7 +50,7 @@ def _ema_run(xs: list[Fraction], n: int) -> list[Fraction]:
 
 
 @lru_cache(maxsize=None)
-def frame_weights() -> dict[str, list[float]]:
+def exact_weights() -> dict[str, list[Fraction]]:
     """Weights by lag (0 = current bar) of each indicator over a full frame.
 
     Found by running the recurrences on unit impulses in exact arithmetic.
@@ -68,7 +68,13 @@ def frame_weights() -> dict[str, list[float]]:
         weights["macd"][lag] = macd[-1]
         weights["signal"][lag] = signal[-1]
     weights["gap"] = [m - s for m, s in zip(weights["macd"], weights["signal"])]
-    return {k: [float(w) for w in v] for k, v in weights.items()}
+    return weights
+
+
+@lru_cache(maxsize=None)
+def frame_weights() -> dict[str, list[float]]:
+    """The same weights as doubles."""
+    return {k: [float(w) for w in v] for k, v in exact_weights().items()}
 
 
 def weighted_sql(weights: list[float], diff: Callable[[int], str]) -> str:
@@ -96,6 +102,37 @@ def ema_sql(diff: Callable[[int], str], close: str = "close") -> dict[str, str]:
     }
 
 
+def _digits(weight: Fraction) -> tuple[int, int]:
+    """The first 15 decimals of a weight as an integer, and the next 15."""
+    high, rest = divmod(weight * 10**15, 1)
+    return int(high), int(rest * 10**15)
+
+
+def exact_side(value: str, weights: str) -> Column:
+    """Sign of ``value`` (the sum of the frame's closes times ``weights``): -1, 0 or 1.
+
+    A double has a sign also where the exact value is zero.  So values within rounding
+    error are summed again in integers: differences of closes in millionths, times
+    weights of 30 decimals.  What is left below that precision is zero.
+    The frame is the array ``_closes``, oldest first.  Differences from 1e9 on keep the sign of the double.
+    """
+    high, low = zip(*map(_digits, exact_weights()[weights][::-1]))
+    top, bottom = F.array_max("_closes"), F.array_min("_closes")
+    near = F.abs(F.col(value)) <= 1e-12 * F.greatest(F.abs(top), F.abs(bottom))
+    sums = F.expr(f"""aggregate(
+        zip_with(concat(array_repeat(_closes[0], {FRAME} - size(_closes)), _closes),
+                 arrays_zip(array({", ".join(f"{w}L" for w in high)}), array({", ".join(f"{w}L" for w in low)})),
+                 (x, w) -> struct(cast(round((x - close) * 1e6) as decimal(16,0)) as d, w['0'] as high, w['1'] as low)),
+        struct(cast(0 as decimal(38,0)) as high, cast(0 as decimal(38,0)) as low, cast(0 as decimal(38,0)) as error),
+        (s, x) -> struct(cast(s.high + x.d * cast(x.high as decimal(16,0)) as decimal(38,0)) as high,
+                         cast(s.low + x.d * cast(x.low as decimal(16,0)) as decimal(38,0)) as low,
+                         cast(s.error + abs(x.d) as decimal(38,0)) as error),
+        s -> CASE WHEN abs(s.high * 1000000000000000BD + s.low) <= s.error THEN 0
+                  ELSE sign(s.high * 1000000000000000BD + s.low) END)""")
+    return F.when(top == bottom, F.lit(0)).when(near & (top - bottom < 1e9), sums.cast("int")).otherwise(
+        F.signum(value).cast("int"))
+
+
 def level_code(close: Column, lo: Column, hi: Column, level: int) -> Column:
     """Exact side of %K against ``level``: -1 below, 0 equal, 1 above, 2 undefined.
 
@@ -131,7 +168,7 @@ def bar_indicators(series: DataFrame, chunk_rows: int = 1 << 20,
 
     ``series`` has stock_code, end_time, high, low, close and ``pos`` (the
     bar's 1-based position in its stock's series).  Adds ema9, ema26, macd,
-    macd_signal, macd_gap, stoch_k, code20, code80, crossed_down (through 20)
+    macd_signal, macd_gap, macd_side and gap_side (the exact signs of macd and macd_gap), stoch_k, code20, code80, crossed_down (through 20)
     and crossed_up (through 80), plus frame_size.
 
     The plan is one shuffle by (stock, chunk), then two window steps with
@@ -152,15 +189,17 @@ def bar_indicators(series: DataFrame, chunk_rows: int = 1 << 20,
     # Differences to the current close, computed once and shared by all sums;
     # a short frame is padded with the stock's first close.
     diffs = framed.select(
-        *chunked.columns, "_lo", "_hi",
+        *chunked.columns, "_lo", "_hi", "_closes",
         *[F.expr(f"coalesce(try_element_at(_closes, {-(j + 1)}), _first) - close").alias(f"_d{j}")
           for j in range(1, FRAME)])
     sums = ema_sql(lambda j: f"_d{j}")
     averaged = diffs.select(
-        *chunked.columns, "_lo", "_hi",
+        *chunked.columns, "_lo", "_hi", "_closes",
         *[F.expr(sums[n]).alias(n) for n in ("ema26", "macd", "macd_signal")])
     averaged = averaged.withColumn("ema9", F.expr(sums["ema9"])).withColumn(
         "macd_gap", F.expr(sums["macd_gap"]))
+    averaged = averaged.withColumns({"macd_side": exact_side("macd", "macd"),
+                                     "gap_side": exact_side("macd_gap", "gap")}).drop("_closes")
     step1 = averaged.select(
         "*",
         F.least(F.col("pos"), F.lit(FRAME)).cast("int").alias("frame_size"),

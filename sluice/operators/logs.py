@@ -148,3 +148,21 @@ def distinct_clients(rows: DataFrame, size: str = "30 seconds", rsd: float = 0.0
         F.approx_count_distinct("ip_address", rsd).alias("distinct_clients"))
     return out.select(F.col("_w.start").alias("start_timestamp"), "request_count",
                       "distinct_clients")
+
+
+def path_stats(records: DataFrame) -> DataFrame:
+    """Requests, server errors, bytes and latency per topic and request path.
+
+    The path is what follows the first space of the request line, up to the next space or
+    question mark; a request line without a space is a path itself.  Paths are
+    compared as written.
+    """
+    path = F.when(F.col("request_line").contains(" "),
+                  F.regexp_extract("request_line", "^[^ ]* ([^ ?]*)", 1)).otherwise(F.col("request_line"))
+    rows = access_log_rows(records).select(*RECORD_KEY, path.alias("path"), "status_code", "bytes_sent",
+                                           "request_time")
+    return distinct_records(rows).groupBy("topic", "path").agg(
+        F.count(F.lit(1)).alias("request_count"),
+        F.count_if(F.col("status_code") >= 500).cast("bigint").alias("error_count"),
+        F.sum(F.col("bytes_sent").cast("bigint")).alias("bytes_total"),
+        F.avg("request_time").alias("mean_request_time"), F.max("request_time").alias("max_request_time"))

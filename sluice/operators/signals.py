@@ -10,7 +10,7 @@ repeated signals and a leading ``short`` are kept.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,14 +23,14 @@ Rule = Callable[[], Column]
 def rule_columns() -> dict[str, Column]:
     """The strict comparisons used by the strategy.
 
-    EMA9 - EMA26 is the MACD, so both EMA rules read its sign, which is
-    exactly 0 on a flat frame.
+    EMA9 - EMA26 is the MACD, so both EMA rules read its sign.  Signs are exact, so
+    equal values are neither over nor under.
     """
     return {
-        "ema_over": F.col("macd") > 0,
-        "ema_under": F.col("macd") < 0,
-        "macd_over": F.col("macd_gap") > 0,
-        "macd_under": F.col("macd_gap") < 0,
+        "ema_over": F.col("macd_side") > 0,
+        "ema_under": F.col("macd_side") < 0,
+        "macd_over": F.col("gap_side") > 0,
+        "macd_under": F.col("gap_side") < 0,
     }
 
 
@@ -45,15 +45,15 @@ def default_exit() -> Column:
 
 
 def signals(indicators: DataFrame, entry: Rule = default_entry,
-            exit: Rule = default_exit) -> DataFrame:
+            exit: Rule = default_exit, keep: Sequence[str] = ()) -> DataFrame:
     """One row per bar where a rule holds: long for entry, short for exit.
 
-    A bar where both rules hold gives both rows.
+    A bar where both rules hold gives both rows.  ``keep`` names further columns to return.
     """
     positions = F.filter(
         F.array(F.when(entry(), F.lit("long")), F.when(exit(), F.lit("short"))),
         lambda p: p.isNotNull())
-    out = indicators.select("end_time", "zone", "stock_code",
+    out = indicators.select("end_time", "zone", "stock_code", *keep,
                             F.explode(positions).alias("position"))
     return out.select(F.col("end_time").alias("time"), "zone",
-                      F.col("stock_code").alias("subject_matter"), "position")
+                      F.col("stock_code").alias("subject_matter"), "position", *keep)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.report import signal_report
 from sluice.operators import bars, indicators, signals
+from sluice.operators.trades import pair_trades
 from sluice.tables import read_table, written
 
 
@@ -119,3 +120,15 @@ def strategy_custom(spark: SparkSession, tables_dir: str,
     entry = entry or (lambda: F.col("crossed_down"))
     exit = exit or (lambda: F.col("crossed_up"))
     return signals.signals(indicator_table(spark, tables_dir), entry=entry, exit=exit)
+
+
+def bar_resample(spark: SparkSession, tables_dir: str, seconds: int = 900) -> DataFrame:
+    """Bars of ``seconds`` per stock, built from all accepted bars."""
+    checked = bars.order_check(bars.parse_bars(_lines(spark, tables_dir)))
+    return bars.resample(checked.where("in_order"), seconds)
+
+
+def signal_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trade that the built-in strategy opens, with its gain."""
+    found = signals.signals(indicator_table(spark, tables_dir), keep=("stock_code", "close", "pos"))
+    return pair_trades(found)

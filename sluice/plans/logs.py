@@ -51,6 +51,11 @@ def log_window_stats_by_server(spark: SparkSession, tables_dir: str) -> DataFram
     return logs.window_stats(rows, by=["topic"])
 
 
+def log_path_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slow and failing pages of every server."""
+    return logs.path_stats(_records(spark, tables_dir))
+
+
 def example_measures() -> dict[str, Column]:
     """Extra window measures: total bytes sent and server errors."""
     return {

@@ -23,7 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from sluice.functions.report import signal_report
 from sluice.operators import bars, signals
 from sluice.operators.indicators import (CROSS_LOOKBACK, FRAME, HIGH_LEVEL, LOW_LEVEL,
-                                         STOCH_BARS, crossed_sql, ema_sql, level_code)
+                                         STOCH_BARS, crossed_sql, ema_sql, exact_side, level_code)
 
 KEPT = FRAME - 1
 
@@ -103,7 +103,9 @@ def indicators_from_frames(frames: DataFrame) -> DataFrame:
     averaged = frames.select(
         "*", *[F.expr(sums[n]).alias(n) for n in ("ema26", "macd", "macd_signal")])
     averaged = averaged.withColumn("ema9", F.expr(sums["ema9"])).withColumn(
-        "macd_gap", F.expr(sums["macd_gap"]))
+        "macd_gap", F.expr(sums["macd_gap"])).withColumn("_closes", F.col("closes"))
+    averaged = averaged.withColumns({"macd_side": exact_side("macd", "macd"),
+                                     "gap_side": exact_side("macd_gap", "gap")}).drop("_closes")
     step = averaged.select(
         "*",
         F.when(hi_now != lo_now,

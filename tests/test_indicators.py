@@ -1,10 +1,12 @@
 import datetime as dt
 from decimal import Decimal, getcontext
+from fractions import Fraction
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from sluice.operators import indicators, signals
+from sluice.streaming.signals import indicators_from_frames
 
 getcontext().prec = 32
 
@@ -124,3 +126,44 @@ def test_chunked_frames_equal_single_chunk(spark):
     whole = sorted(indicators.bar_indicators(series).select(*cols).collect())
     split = sorted(indicators.bar_indicators(series, chunk_rows=50).select(*cols).collect())
     assert whole == split
+
+
+def _exact_sides(closes):
+    """Signs of MACD and of MACD less its signal line in exact fractions."""
+    frame = [Fraction(str(c)) for c in closes[-43:]]
+
+    def ema(xs, n):
+        out = [xs[0]]
+        for x in xs[1:]:
+            out.append(out[-1] + Fraction(2, n + 1) * (x - out[-1]))
+        return out
+
+    macd = [a - b for a, b in zip(ema(frame, 9), ema(frame, 26))]
+    gap = macd[-1] - ema(macd, 18)[-1]
+    return (macd[-1] > 0) - (macd[-1] < 0), (gap > 0) - (gap < 0)
+
+
+def test_equal_averages_are_neither_over_nor_under(spark):
+    # Both averages of x, x + 1.35, x - 0.98 are x + 0.02, which doubles miss for most x.
+    # The series after it come close to a tie without being one.
+    closes = {f"T{i}": [i / 7 // 0.01 / 100 + d for d in (0, 1.35, -0.98)] for i in range(1, 200)}
+    closes = {k: [round(c, 2) for c in v] for k, v in closes.items()}
+    closes |= {f"N{i}": [v[0], v[1], round(v[2] + (-1) ** i * 1e-6, 6)] for i, v in enumerate(closes.values())}
+    closes["LONG"] = [5.0] * 30 + [6.35, 4.02] + [5.0] * 5
+    closes["HUGE"] = [1e12, 2.0, 1e12]
+    found = indicators.bar_indicators(_series(spark, {k: [(c, c, c) for c in v] for k, v in closes.items()}))
+    last = {r.stock_code: (r.macd_side, r.gap_side) for r in found.orderBy("pos").collect()}
+    expected = {k: _exact_sides(v) for k, v in closes.items()}
+    assert all(expected[f"T{i}"][0] == 0 for i in range(1, 200))
+    assert last == expected
+    rules = found.where("pos = 3 AND stock_code LIKE 'T%'").select(
+        *[c.alias(n) for n, c in signals.rule_columns().items()])
+    assert rules.where("ema_over OR ema_under").count() == 0
+
+
+def test_streamed_frames_have_the_same_signs(spark):
+    rows = [("S", [1.0, 2.35, 0.02], 0.02, 3), ("F", [1.0, 1.0], 1.0, 2), ("U", [1.0, 2.0], 2.0, 2)]
+    frames = spark.createDataFrame(rows, "stock_code string, closes array<double>, close double, pos long").selectExpr(
+        "*", "closes AS highs", "closes AS lows")
+    got = {r.stock_code: r.macd_side for r in indicators_from_frames(frames).collect()}
+    assert got == {"S": 0, "F": 0, "U": 1}
