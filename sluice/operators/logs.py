@@ -27,10 +27,10 @@ STATS_COLUMNS = ["start_timestamp", "end_timestamp", "request_count", "min_reque
 
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per record key; copies of a record are identical."""
-    return _keyed(df).dropDuplicates(RECORD_KEY)
+    return with_record_key(df).dropDuplicates(RECORD_KEY)
 
 
-def _keyed(df: DataFrame) -> DataFrame:
+def with_record_key(df: DataFrame) -> DataFrame:
     """Fail on records without a full key: they would all pass for copies of one record."""
     missing = F.concat(F.lit("log record without "), F.lit(", ".join(RECORD_KEY)))
     whole = F.col("topic").isNotNull() & F.col("channel_partition").isNotNull()
@@ -39,11 +39,6 @@ def _keyed(df: DataFrame) -> DataFrame:
         F.raise_error(missing).cast("long")))
 
 
-def dedupe_stream(records: DataFrame) -> DataFrame:
-    """First copy of each record of a stream; record keys are kept in the state store."""
-    return _keyed(records).dropDuplicates(RECORD_KEY)
-
-
 def with_parsed(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the parsed fields and ``reason`` (NULL for a valid line)."""
     return with_log_fields(df, value_col)

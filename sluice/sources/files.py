@@ -12,32 +12,31 @@ from pyspark.sql import types as T
 from sluice.functions.bartext import HEADER_PREFIX, PERIOD_SECONDS
 
 
-def _line_value(value: Column) -> Column:
-    # Lines are split at line feeds only; one carriage return before it goes too.
-    return F.regexp_replace(value, r"\r\z", "")
+def _log_lines(lines: DataFrame, carriage_returns: bool) -> DataFrame:
+    # Lines are split at line feeds only.
+    value = F.col("value") if carriage_returns else F.regexp_replace("value", r"\r\z", "")
+    place = [F.col(f"_metadata.{c}").alias(c) for c in ("file_path", "file_modification_time", "file_block_start")]
+    return lines.select(value.alias("value"), *place)
 
 
-def follow_log_folder(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
-                      ) -> DataFrame:
+def follow_log_folder(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                      carriage_returns: bool = False) -> DataFrame:
     """New lines of the access-log files appearing in ``path``, as a stream.
 
-    One row per line as written (``value``); the source checkpoint records
-    the files already read, so a restart reads no file twice.  Adds
-    ``file_path`` for routing.
+    One row per line (``value``); the source checkpoint records the files already read, so a
+    restart reads no file twice.  One carriage return at a line's end is left out unless
+    ``carriage_returns`` asks for lines exactly as written.  Adds the file's path, its
+    modification time and the start of the part that the line was read from.
     """
     reader = spark.readStream.option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.text(path)
-    return df.select(_line_value(F.col("value")).alias("value"),
-                     F.col("_metadata.file_path").alias("file_path"))
+    return _log_lines(reader.text(path), carriage_returns)
 
 
-def read_log_folder(spark: SparkSession, path: str) -> DataFrame:
+def read_log_folder(spark: SparkSession, path: str, carriage_returns: bool = False) -> DataFrame:
     """The same lines read once, for a backfill."""
-    df = spark.read.option("lineSep", "\n").text(path)
-    return df.select(_line_value(F.col("value")).alias("value"),
-                     F.col("_metadata.file_path").alias("file_path"))
+    return _log_lines(spark.read.option("lineSep", "\n").text(path), carriage_returns)
 
 
 LINE_STRUCT = T.StructType([

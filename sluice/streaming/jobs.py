@@ -17,6 +17,7 @@ from sluice.operators import logs, text
 from sluice.operators.archive import PARTITION_COLUMNS, archive_layout
 from sluice.operators.upsert import VersionedTable
 from sluice.sources.channel import publish_to_folder
+from sluice.streaming.copies import first_copies
 from sluice.streaming.log_stats import emit_to_folder, run_window_stats
 
 
@@ -50,11 +51,10 @@ def run_archive(records: DataFrame, path: str, checkpoint: str, zone: str = "UTC
                 trigger_seconds: int = 60) -> StreamingQuery:
     """Archive every record once, raw, under topic/year/month by arrival time.
 
-    Copies of a record are dropped by streaming deduplication on the record
-    key.  The file sink commits each batch once and readers of the archive
+    Copies of a record are dropped by ``first_copies``.  The file sink commits each batch once and readers of the archive
     root see committed files only.
     """
-    deduped = logs.dedupe_stream(records)
+    deduped = first_copies(records)
     writer = (archive_layout(deduped, zone=zone).writeStream.format("text")
               .partitionBy(*PARTITION_COLUMNS)
               .option("maxRecordsPerFile", max_lines).option("lineSep", "\n")
@@ -69,7 +69,7 @@ def run_ingest(records: DataFrame, table_path: str, quarantine_path: str, checkp
     Each record is handled once, at its first copy.  Both outputs of a batch
     are written by batch id, so a replay rewrites the same files.
     """
-    deduped = logs.dedupe_stream(records)
+    deduped = first_copies(records)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = logs.with_parsed(batch).persist()
@@ -93,8 +93,7 @@ def run_collector(lines: DataFrame, channel_path: str, checkpoint: str,
     ``lines`` comes from ``follow_log_folder``; the topic is taken from the
     file's folder name.  Lines are published unchanged as UTF-8 values.
     """
-    routed = lines.select(F.regexp_extract("file_path", topic_from_path, 1).alias("topic"),
-                          "value")
+    routed = lines.withColumn("topic", F.regexp_extract("file_path", topic_from_path, 1))
     writer = publish_to_folder(routed, channel_path, checkpoint)
     return _trigger(writer, available_now, trigger_seconds).start()
 

@@ -3,10 +3,11 @@
 Bar files arrive in a folder; each is cut into blocks, and bars are parsed
 and validated with the same column expressions as in batch.  Per stock, a
 stateful function (``applyInPandasWithState``) keeps the end time of the
-last accepted bar and the last 42 accepted bars, with no expiry, and emits
-each newly accepted bar with the arrays of its frame.  The indicators and
+last accepted bar and the last 42 accepted bars, with no expiry.  It emits
+each newly accepted bar with the arrays of its frame, and each bar that does not end after
+all earlier ones with the latest end before it.  The indicators and
 rules are then evaluated on those arrays by JVM expressions, giving the same
-values as the batch job.
+values as the batch job; bars out of order go to a quarantine.
 """
 
 from __future__ import annotations
@@ -46,12 +47,17 @@ FRAME_SCHEMA = T.StructType([
     T.StructField("closes", T.ArrayType(T.DoubleType())),
     T.StructField("highs", T.ArrayType(T.DoubleType())),
     T.StructField("lows", T.ArrayType(T.DoubleType())),
+    T.StructField("in_order", T.BooleanType()),
+    T.StructField("latest_us", T.LongType()),
 ])
 
 
 def advance_series(key: tuple, batches: Iterator[pd.DataFrame],
                    state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a stock's new bars, in arrival order, to its kept frame."""
+    """Add a stock's new bars, in arrival order, to its kept frame.
+
+    ``latest_us`` is the latest end of a bar before, or the bar's own if it is the first.
+    """
     if state.exists:
         last_end, pos, closes, highs, lows = state.get
         closes, highs, lows = list(closes), list(highs), list(lows)
@@ -60,14 +66,17 @@ def advance_series(key: tuple, batches: Iterator[pd.DataFrame],
     new = pd.concat(list(batches), ignore_index=True).sort_values(["file_id", "line_no"])
     out = []
     for bar in new.itertuples(index=False):
+        latest = bar.end_us if last_end is None else last_end
         if last_end is not None and bar.end_us <= last_end:
+            out.append((key[0], bar.file_id, bar.line_no, bar.end_us, bar.zone, pos, bar.close, [], [], [],
+                        False, latest))
             continue
         last_end, pos = bar.end_us, pos + 1
         closes = (closes + [bar.close])[-FRAME:]
         highs = (highs + [bar.high])[-FRAME:]
         lows = (lows + [bar.low])[-FRAME:]
         out.append((key[0], bar.file_id, bar.line_no, bar.end_us, bar.zone, pos, bar.close,
-                    closes, highs, lows))
+                    closes, highs, lows, True, latest))
     state.update((last_end, pos, closes[-KEPT:], highs[-KEPT:], lows[-KEPT:]))
     yield pd.DataFrame(out, columns=[f.name for f in FRAME_SCHEMA])
 
@@ -126,7 +135,7 @@ def stream_bars(blocks: DataFrame) -> DataFrame:
 
 
 def signal_frames(blocks: DataFrame) -> DataFrame:
-    """Each newly accepted bar with its frame, through the per-stock state."""
+    """Each new bar with its frame or, out of order, the latest end before it, through the per-stock state."""
     typed = stream_bars(blocks).select(
         "stock_code", "file_id", "line_no", F.unix_micros("end_time").alias("end_us"), "zone",
         "high", "low", "close")
@@ -134,11 +143,11 @@ def signal_frames(blocks: DataFrame) -> DataFrame:
         advance_series, FRAME_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
-def stream_signals(blocks: DataFrame, entry: Callable[[], Column] = signals.default_entry,
-                   exit: Callable[[], Column] = signals.default_exit) -> DataFrame:
-    """Signals with their report text, one row per signal."""
-    frames = signal_frames(blocks).withColumn("end_time", F.timestamp_micros("end_us"))
-    sig = signals.signals(indicators_from_frames(frames), entry=entry, exit=exit)
+def frame_signals(frames: DataFrame, entry: Callable[[], Column] = signals.default_entry,
+                  exit: Callable[[], Column] = signals.default_exit) -> DataFrame:
+    """Signals of the accepted bars with their report text, one row per signal."""
+    accepted = frames.where("in_order").withColumn("end_time", F.timestamp_micros("end_us"))
+    sig = signals.signals(indicators_from_frames(accepted), entry=entry, exit=exit)
     return sig.withColumn("text", signal_report(F.col("time"), F.col("zone"),
                                                 F.col("subject_matter"), F.col("position")))
 
@@ -158,21 +167,25 @@ def run_signal_job(blocks: DataFrame, out_path: str, checkpoint: str,
 
     Each micro-batch's signals are computed once and persisted, then written
     to ``out_path/batch=<id>`` (reports separated by an empty line; a replay
-    rewrites the same batch) and passed to ``console``.  A trigger of
-    ``roll_seconds`` closes files at least that often.
+    rewrites the same batch) and passed to ``console``.  Bars out of order, which no signal is
+    based on, go to ``out_path/disorder``.  A trigger of ``roll_seconds`` closes files at least that often.
     """
-    sig = stream_signals(blocks, entry, exit)
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    def each_batch(frames: DataFrame, batch_id: int) -> None:
+        frames = frames.persist()
+        frames.where("NOT in_order").select(
+            "file_id", "line_no", "stock_code", F.timestamp_micros("end_us").alias("end_time"),
+            F.timestamp_micros("latest_us").alias("latest_end_time")).write.mode("overwrite").parquet(
+            f"{out_path}/disorder/batch={batch_id}")
+        batch = frame_signals(frames, entry, exit).persist()
         batch.write.mode("overwrite").parquet(f"{out_path}/rows/batch={batch_id}")
         batch.select("text").write.mode("overwrite").option("lineSep", "\n\n").text(
             f"{out_path}/reports/batch={batch_id}")
         if console is not None:
             console(batch)
         batch.unpersist()
+        frames.unpersist()
 
-    writer = sig.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    writer = signal_frames(blocks).writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=f"{roll_seconds} seconds")
     return writer.start()
