@@ -127,5 +127,5 @@ def remove_benchmark(docs: DataFrame, items: DataFrame, window: int = 10) -> Dat
                     lambda p: p.isNotNull())
     text = F.when(F.col("hit").isNull(), F.col("_row.text")).otherwise(
         F.concat(start, F.array_join(kept, "")))
-    return joined.select("_row.*", text.alias("_clean")).select(
-        *(F.col("_clean").alias("text") if c == "text" else F.col(c) for c in docs.columns))
+    return joined.select("_row", text.alias("text")).select(
+        *(F.col("text") if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns))

@@ -23,9 +23,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.llm import words as w
-from sluice.llm.tables import content_key, stored
+from sluice.llm.tables import carrying, content_key, stored
 
 BLOCK_ROWS = 1000
 BLOCK_WORDS = 2_000_000
@@ -129,13 +130,12 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total: float =
     """
     rows = docs.select(content_key(row_id, text).alias("_key"), F.col(source).alias("source"),
                        F.struct("*").alias("_row"))
-    kind = docs.schema.simpleString()
     rows = rows.mapInArrow(_sizes(f"_row.{text}"),
-                           f"_key long, source string, _row {kind}, size long")
-    return _taken(rows, kind, weights, total, most)
+                           carrying(docs.schema, "_key long, source string, _row, size long"))
+    return _taken(rows, docs.schema, weights, total, most)
 
 
-def _taken(rows: DataFrame, kind: str, weights: tuple[float, ...], total: float,
+def _taken(rows: DataFrame, kind: T.StructType, weights: tuple[float, ...], total: float,
            most: float) -> DataFrame:
     sources = stored(targets(rows.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n")), weights, total, most),
@@ -149,8 +149,8 @@ def _taken(rows: DataFrame, kind: str, weights: tuple[float, ...], total: float,
         "_key", "_row", "size", "source_size", "target", F.col("rank").cast("long").alias("rank"),
         F.floor(rate).alias("copies"), (rate - F.floor(rate)).alias("chance"),
         blocks.cast("long").alias("blocks"))
-    schema = (f"_key long, _row {kind}, size long, source_size long, target double, rank long, "
-              "copies long, chance double, blocks long, block long")
+    schema = carrying(kind, "_key long, _row, size long, source_size long, target double, rank long, "
+                            "copies long, chance double, blocks long, block long")
     done = []
     while True:
         now = now.withColumn("block", F.pmod(F.xxhash64("_key", "blocks"), "blocks"))

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm import words as w
+from sluice.llm.tables import carrying
 
 FIT_ROWS = 20_000
 THRESHOLD = 0.7
@@ -141,4 +142,4 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
                                       ["_row", "score", "predicted"])
 
     return docs.select(F.struct("*").alias("_row")).mapInArrow(
-        scored, f"_row {docs.schema.simpleString()}, score double, predicted int")
+        scored, carrying(docs.schema, "_row, score double, predicted int"))

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.llm import words as w
-from sluice.llm.tables import content_key
+from sluice.llm.tables import carrying, content_key
 
 SHORTEST = 16
 
@@ -219,6 +219,5 @@ def remove_repeats(docs: DataFrame, window: int = 35, row_id: str = "doc_id",
     covered = _places(rows, f"_row.{text}", window)
     joined = rows.join(covered, "_key", "left").withColumn(
         "covered", F.coalesce("covered", F.expr("cast(array() as array<struct<lo:int,hi:int>>)")))
-    kind = docs.schema.simpleString()
-    return joined.mapInArrow(_cut(f"_row.{text}"), f"_row {kind}, text string, n_words long, n_removed long, "
-                                   "kept_sha256 string")
+    return joined.mapInArrow(_cut(f"_row.{text}"), carrying(
+        docs.schema, "_row, text string, n_words long, n_removed long, kept_sha256 string"))

@@ -33,7 +33,6 @@ from sluice.llm.tables import content_key, stored
 SEED = 42
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
 GOLAY_POLYNOMIAL = 0b101011100011
-NO_ID = 1 << 62
 _BLOCK = 1 << 16
 
 
@@ -139,13 +138,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2,
     """Group texts whose fingerprints are linked, directly or through others.
 
     Returns one row per row of ``docs``: ``_key`` (its content key), ``_id``
-    (its id), ``print`` (the fingerprint as a signed 64-bit number) and
-    ``component``, the smallest id in its group.  ``max_bits`` may be 0 to 2.
+    (its id), ``print`` (the fingerprint as a signed 64-bit number), ``group`` (the smallest
+    fingerprint of its group) and ``component`` (the smallest id there).  ``max_bits`` may be 0 to 2.
 
     Words are runs of non-white-space with A-Z in lower case.  Texts shorter
     than a shingle are hashed whole.  Null and empty texts have fingerprint
-    zero and link like any other.  Ids are below 2**62; rows without one take
-    part, and ``component`` is null in a group that has no id at all.
+    zero and link like any other.  Rows without an id take part, and ``component``
+    is null in a group that has no id at all.  Unlike texts of one id stay apart.
     """
     if not 0 <= max_bits <= 2:
         raise ValueError("max_bits must be 0, 1 or 2")
@@ -153,33 +152,31 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2,
                        F.col(row_id).cast("long").alias("_id"), F.col(text).alias("text"))
     prints = stored(rows.mapInArrow(_fingerprints(shingle), "_key long, _id long, print long"),
                     "fingerprints")
-    nodes = prints.groupBy("print").agg(F.coalesce(
-        F.min("_id"), NO_ID + F.shiftrightunsigned(F.xxhash64("print"), 3)).alias("node"))
-    nodes = stored(nodes, "fingerprint-nodes")
-    kind = "key long, print long, node long"
-    one = nodes.mapInArrow(_keys(False), kind).alias("one")
-    many = nodes.mapInArrow(_keys(True), kind).alias("many")
+    nodes = stored(prints.groupBy("print").agg(F.min("_id").alias("least")), "fingerprint-nodes")
+    kind = "key long, print long"
+    one = nodes.select("print").mapInArrow(_keys(False), kind).alias("one")
+    many = nodes.select("print").mapInArrow(_keys(True), kind).alias("many")
     near = F.bit_count(F.col("one.print").bitwiseXOR(F.col("many.print")))
     links = one.join(many, (F.col("one.key") == F.col("many.key")) & near.between(1, max_bits))
-    groups = components(links.select(F.col("one.node").alias("a"), F.col("many.node").alias("b")))
+    groups = components(links.select(F.col("one.print").alias("a"), F.col("many.print").alias("b")))
     # Only linked fingerprints have a row in groups; any other is its own group.
-    group = nodes.join(groups, "node", "left").select(
-        "print", F.coalesce("component", "node").alias("component"))
-    return prints.join(group, "print").select(
-        "_key", "_id", "print", F.when(F.col("component") < NO_ID, F.col("component"))
-        .alias("component"))
+    group = nodes.join(groups.withColumnRenamed("node", "print"), "print", "left").select(
+        "print", "least", F.coalesce("component", "print").alias("group"))
+    least = group.groupBy("group").agg(F.min("least").alias("component"))
+    return prints.join(group.join(least, "group").select("print", "group", "component"), "print").select(
+        "_key", "_id", "print", "group", "component")
 
 
 def one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """Keep one document of each near-duplicate group: the one with the smallest doc_id.
 
-    Among equal ids the text with the smallest content key stays, and of rows
-    that repeat in id and text only one.  Columns stay as they are.
+    Rows with an id come before those without, and among equal ids the text with the smallest content
+    key stays.  Of rows that repeat in id and text only one stays.  Columns stay as they are.
     """
-    found = near_duplicates(docs, shingle, max_bits)
-    best = found.groupBy(F.coalesce("component", "print").alias("group"),
-                         F.col("component").isNull()).agg(
+    best = near_duplicates(docs, shingle, max_bits).groupBy("group").agg(
         F.min(F.struct(F.col("_id").isNull(), "_id", "_key")).alias("best"))
-    rows = docs.select(content_key().alias("_key"), F.struct("*").alias("_row"))
-    rows = rows.groupBy("_key").agg(F.min("_row").alias("_row"))
+    # Rows may hold columns that have no order, so repeated ones are told apart by their JSON text.
+    rest = F.to_json(F.struct(F.lit(0).alias("_"), *(F.col(f"`{c}`") for c in docs.columns if c != "text")))
+    rows = docs.select(content_key().alias("_key"), rest.alias("_rest"), F.struct("*").alias("_row"))
+    rows = rows.groupBy("_key").agg(F.min_by("_row", "_rest").alias("_row"))
     return rows.join(best.select(F.col("best._key").alias("_key")), "_key").select("_row.*")
