@@ -21,25 +21,37 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects.
+
+    Null texts are scored as empty ones.  Rows that repeat are judged alike.
+    """
     labels = read_table(spark, tables_dir, "labels").where(~held_out(4, 2))
     return quality.score(docs, quality.fit(docs, labels)).where("predicted = 1").select("_row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group."""
+    """Keep one document of each near-duplicate group, the one with the smallest id.
+
+    Null and empty texts form one group.  Unlike texts that share an id all stay.
+    """
     return simhash.one_of_each(docs, shingle=3, max_bits=2)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Remove passages of 35 words and more that stand in several places."""
+    """Remove passages of 35 words and more that stand in several places.
+
+    Documents stay, also if nothing of their text is left; null texts stay null.
+    """
     cut = repeats.remove_repeats(docs, 35)
-    columns = [F.col("text") if c == "text" else F.col(f"_row.{c}") for c in docs.columns]
+    columns = [F.col("text") if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns]
     return _measured(cut.select(*columns))
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Remove passages of benchmark items."""
+    """Remove passages of benchmark items.
+
+    Documents stay, also if nothing of their text is left; null texts stay null.
+    """
     return _measured(decontaminate.remove_benchmark(docs, read_table(spark, tables_dir, "benchmark")))
 
 
@@ -47,9 +59,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     """Take documents so that sources come near their target weights.
 
     Adds ``copies``, the number of times a document is to be read, and its
-    source's ``target`` in words.  Documents that are not taken are left out.
+    source's ``target`` in words.  Documents that are not taken are left out, and
+    columns of the documents with the names of the new ones are replaced.
     """
-    return mixing.mix(docs).where("copies > 0").select("_row.*", "size", "target", "copies")
+    new = ["size", "target", "copies"]
+    kept = [F.col("_row")[c].alias(c) for c in docs.columns if c not in new]
+    return mixing.mix(docs).where("copies > 0").select(*kept, *new)
 
 
 STAGES = [
