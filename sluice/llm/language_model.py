@@ -2,22 +2,29 @@
 
 Tokens are the words of a text with A-Z in lower case, then one end token.  Each
 token belongs to a class: every word above a least count has one of its own, and
-rarer words share classes by their last letters.  The least count grows with the
-square root of the corpus, so the number of own classes grows with it too.  The
-chance of a token is
+rarer words share classes by their last letters.  The chance of a token is
 
     P(class | classes of the CONTEXT tokens before) * P(token | class).
 
-The first factor is a log-bilinear model.  The vectors of the classes before,
-each weighted by its distance, add up to one vector.  The classes to come are the
-leaves of a Huffman tree whose nodes have vectors as well; the product of both
-gives the chance of turning right at a node.  Chances of all classes so sum to
-one, at a cost that grows with the logarithm of their number.
+The first factor is a log-bilinear model.  The vectors of the classes before, each
+weighted by its distance, add up to one vector, and its product with the vector of a
+class to come is that class's score.  Training is noise-contrastive estimation: the
+model learns to tell the class that follows from classes drawn by overall frequency,
+which are shared by a batch, so that scores are one matrix product.
+
+For normalised chances, classes of similar frequency form groups, which have vectors
+trained in the same way.  The chance of a class is that of its group among all groups
+times its own within the group.  Both come from matrix products, one per group, whose cost
+grows with the square root of the number of classes.
 
 All training texts take part, in rounds of growing size.  In a round each task
-learns from its share of the texts in small batches, and the vectors of all tasks
+learns from about TASK_TOKENS tokens in small batches, and the vectors of all tasks
 are averaged, weighted by how much each task had to say about them.
 
+The least count grows with the tokens to the power of two thirds.  So the number of own
+classes grows with the corpus, but stays below OWN times the cube root of its tokens.  That
+also bounds the vectors and words that pass through the driver.
+
 The second factor comes from exact word counts over the whole corpus.  In each
 class all words that the corpus lacks count as one token, so chances sum to one.
 
@@ -27,7 +34,6 @@ of other words are joined by their hash.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -43,129 +49,110 @@ from sluice.llm.tables import stored
 ENDING_CLASSES = 256
 COMMON_WORDS = 1 << 18
 LEAST_COUNT = 5
+OWN = 500
 WIDTH = 32
 CONTEXT = 3
 #: Sixteenths of the training texts in each round.
 ROUNDS = ((0, 1), (1, 4), (4, 16))
 RATE = 0.3
+NOISE = 256
+TASK_TOKENS = 8_000_000
 #: Smaller corpora are gone through several times.
 FEW_TOKENS = 2_000_000
 END = 1
 _HELD = 4 << 20
 _BATCH = 4096
+_SCORED = 1 << 16
 _BLOCK = 1024
-_TOP = 64
 
 
 class Network:
-    """Vectors of classes, distances and tree nodes, one below the other in ``weights``.
+    """Vectors of classes before, distances, classes to come and their groups, one below the other.
 
-    There is one more class before than to come: the start of a text.  The nodes
-    near the root, which most paths share, are the last rows.  They are computed for
-    all tokens at once; ``top`` holds the turn of each class there: 1 right, -1 left,
-    0 if its path does not pass.
+    There is one more class before than to come: the start of a text.  Classes to come stand in
+    order of frequency, ``width`` to a group.  The last number of their vectors is a bias.
     """
 
     def __init__(self, count: np.ndarray) -> None:
         self.size = n = len(count)
-        self.nodes = n + 1 + CONTEXT
-        parent, right = np.zeros(2 * n - 1, np.int64), np.zeros(2 * n - 1, bool)
-        self.bias = np.zeros(n - 1, np.float32)
-        heap = [(x, i) for i, x in enumerate(count.tolist())]
-        heapq.heapify(heap)
-        for node in range(n, 2 * n - 1):
-            (a, left), (b, other) = heapq.heappop(heap), heapq.heappop(heap)
-            parent[[left, other]], right[other] = node, True
-            self.bias[node - n] = np.log(b / a)
-            heapq.heappush(heap, (a + b, node))
-        at, steps, turns = np.arange(n), [], []
-        while (at < 2 * n - 2).any():
-            steps.append(np.where(at < 2 * n - 2, parent[at] - n, -1).astype(np.int32))
-            turns.append(right[at])
-            at = np.where(at < 2 * n - 2, parent[at], at)
-        path = np.stack(steps, axis=1)
-        turn, high = np.stack(turns, axis=1), n - 1 - min(_TOP, n - 1)
-        self.top = np.zeros((n, n - 1 - high), np.int8)
-        leaf, step = np.nonzero(path >= high)
-        self.top[leaf, path[leaf, step] - high] = np.where(turn[leaf, step], 1, -1)
-        path[path >= high] = -1
-        self.length = (path >= 0).sum(axis=1)
-        self.first = np.cumsum(self.length) - self.length
-        self.path, self.right = path[path >= 0], turn[path >= 0]
+        order = np.argsort(-count, kind="stable")
+        self.place = np.empty(n, np.int32)
+        self.place[order] = np.arange(n)
+        self.width = int(np.ceil(np.sqrt(n)))
+        chance = count[order] / count.sum()
+        groups = np.add.reduceat(chance, np.arange(0, n, self.width))
+        self.after = n + 1 + CONTEXT
+        #: First row and log frequency of classes and of groups.
+        self.levels = [(self.after, np.log(chance).astype(np.float32)),
+                       (self.after + n, np.log(groups).astype(np.float32))]
         rng = np.random.default_rng(0)
-        self.weights = np.zeros((self.nodes + n - 1, WIDTH), np.float32)
+        self.weights = np.zeros((self.after + n + len(groups), WIDTH), np.float32)
         self.weights[:n + 1] = rng.normal(0, 0.1, (n + 1, WIDTH))
-        self.weights[n + 1:self.nodes] = 1
+        self.weights[n + 1:self.after] = 1
+        for first, often in self.levels:
+            self.weights[first:first + len(often), -1] = often
         self.square = np.ones(len(self.weights), np.float32)
 
     def _context(self, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         vectors = self.weights[before]
-        total = np.einsum("kbw,kw->bw", vectors, self.weights[self.size + 1:self.nodes])
+        total = np.einsum("kbw,kw->bw", vectors, self.weights[self.size + 1:self.after])
         total[:, -1] = 1
         return vectors, total
 
-    def _turns(self, context: np.ndarray, after: np.ndarray) -> Iterator[tuple]:
-        """Tokens with equally long paths: their numbers, nodes, vectors, turns and scores."""
-        length = self.length[after]
-        for n in np.flatnonzero(np.bincount(length)[1:]) + 1:
-            which = np.flatnonzero(length == n)
-            at = self.first[after[which]][:, None] + np.arange(n)
-            node = self.path[at]
-            vectors = self.weights[self.nodes + node]
-            score = (vectors @ context[which][:, :, None])[:, :, 0] + self.bias[node]
-            yield which, node, vectors, self.right[at], score
-
-    def _top(self, context: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Turns at the top nodes, and scores of these turns (0 where a path does not pass)."""
-        turn = self.top[after].astype(np.float32)
-        last = turn.shape[1]
-        return turn, turn * (context @ self.weights[-last:].T + self.bias[-last:])
-
     def score(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """log10 P(class | classes before); ``before`` has a row per distance."""
         out = np.empty(len(after))
-        for lo in range(0, len(after), _BATCH):
-            _, context = self._context(before[:, lo:lo + _BATCH])
-            turn, score = self._top(context, after[lo:lo + _BATCH])
-            out[lo:lo + _BATCH] = _log_chance(score, np.abs(turn))
-            for which, _, _, right, score in self._turns(context, after[lo:lo + _BATCH]):
-                out[lo + which] += _log_chance(np.where(right, score, -score))
+        (first, often), (top, groups) = self.levels
+        for lo in range(0, len(after), _SCORED):
+            _, context = self._context(before[:, lo:lo + _SCORED])
+            group, member = np.divmod(self.place[after[lo:lo + _SCORED]], self.width)
+            found = _log_chance(context @ self.weights[top:top + len(groups)].T, group)
+            order, starts = _groups(group)
+            for own in np.split(order, starts[1:]):
+                row = first + group[own[0]] * self.width
+                vectors = self.weights[row:min(row + self.width, first + len(often))]
+                found[own] += _log_chance(context[own] @ vectors.T, member[own])
+            out[lo:lo + _SCORED] = found
         return out / np.log(10)
 
     def _move(self, rows: np.ndarray, slope: np.ndarray) -> None:
+        """One step of the Adagrad method, with one rate per vector; rows may repeat."""
+        order, first = _groups(rows)
+        rows, slope = rows[order[first]], _sums(slope[order], first)
         self.square[rows] += np.einsum("ij,ij->i", slope, slope)
         self.weights[rows] += RATE * slope / np.sqrt(self.square[rows])[:, None]
 
-    def learn(self, before: np.ndarray, after: np.ndarray) -> None:
-        """One step of the Adagrad method, with one rate per vector."""
+    def learn(self, before: np.ndarray, after: np.ndarray, rng: np.random.Generator) -> None:
+        """Tell the classes ``after``, and their groups, from NOISE drawn ones."""
         vectors, context = self._context(before)
-        turn, score = self._top(context, after)
-        slope = turn / (1 + np.exp(np.clip(score, -30, 30)))
-        top = np.arange(len(self.weights) - turn.shape[1], len(self.weights))
-        back, top_moves = slope @ self.weights[top], slope.T @ context
-        parts = []
-        for which, node, own, right, score in self._turns(context, after):
-            slope = right - 1 / (1 + np.exp(-np.clip(score, -30, 30)))
-            back[which] += (slope[:, None, :] @ own)[:, 0]
-            parts.append((node.ravel(), slope.ravel(), np.repeat(which, node.shape[1])))
+        back, moves = np.zeros_like(context), []
+        place = self.place[after]
+        for (first, often), real in zip(self.levels, (place, place // self.width)):
+            ends = np.cumsum(np.exp(often, dtype=np.float64))
+            noise = np.minimum(np.searchsorted(ends, rng.random(NOISE) * ends[-1]), len(often) - 1)
+            real_vectors, noise_vectors = self.weights[first + real], self.weights[first + noise]
+            expected = often + np.float32(np.log(NOISE))
+            up = _chance(expected[real] - np.einsum("bw,bw->b", context, real_vectors))[:, None]
+            down = _chance(context @ noise_vectors.T - expected[noise])
+            back += up * real_vectors - down @ noise_vectors
+            moves.append((np.concatenate([first + real, first + noise]),
+                          np.concatenate([up * context, -down.T @ context])))
         back[:, -1] = 0
-        self._move(top, top_moves)
-        if parts:
-            node, slope, token = (np.concatenate(x) for x in zip(*parts))
-            order, first = _groups(node)
-            moves = context[token[order]] * slope[order].astype(np.float32)[:, None]
-            self._move(self.nodes + node[order[first]], _sums(moves, first))
-        distance = self.weights[self.size + 1:self.nodes].copy()
-        self._move(np.arange(self.size + 1, self.nodes), np.einsum("kbw,bw->kw", vectors, back))
-        seen = before.ravel()
-        order, first = _groups(seen)
-        moves = (back * distance[:, None, :]).reshape(-1, WIDTH)[order]
-        self._move(seen[order[first]], _sums(moves, first))
+        distance = self.weights[self.size + 1:self.after].copy()
+        moves.append((np.arange(self.size + 1, self.after), np.einsum("kbw,bw->kw", vectors, back)))
+        moves.append((before.ravel(), (back * distance[:, None, :]).reshape(-1, WIDTH)))
+        for rows, slope in moves:
+            self._move(rows, slope)
+
+
+def _chance(score: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
 
 
-def _log_chance(score: np.ndarray, passes: np.ndarray | int = 1) -> np.ndarray:
-    """Log of the chance of all turns of a row, given their scores, where the path passes."""
-    return -np.log(np.prod(1 + passes * np.exp(-np.clip(score, -30, 30)), axis=1, dtype=np.float64))
+def _log_chance(score: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Log of each row's chance of its ``own`` column, all columns together having 1."""
+    score -= score.max(axis=1, keepdims=True)
+    return score[np.arange(len(own)), own] - np.log(np.exp(score).sum(axis=1))
 
 
 def _sums(rows: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -265,7 +252,7 @@ def _learn(common: np.ndarray, classes: np.ndarray, network: Network, passes: in
                 order = rng.permutation(len(after))
                 for lo in range(0, len(order), _BATCH):
                     part = order[lo:lo + _BATCH]
-                    network.learn(before[:, part], after[part])
+                    network.learn(before[:, part], after[part], rng)
 
         for batch in batches:
             for _, texts in w.slices(batch):
@@ -300,8 +287,8 @@ def _train(docs: DataFrame, common: np.ndarray, classes: np.ndarray, network: Ne
     part = F.pmod(F.xxhash64("text"), F.lit(16))
     for lo, hi in ROUNDS:
         texts = docs.where(F.col("train") & (part >= lo) & (part < hi)).select("text")
-        # One copy of the vectors per core, however many files there are.
-        learned = texts.coalesce(docs.sparkSession.sparkContext.defaultParallelism).mapInArrow(
+        # Each task has its own copy of the vectors, so tasks are made of many tokens.
+        learned = texts.coalesce(int(tokens * (hi - lo) / 16 / TASK_TOKENS) + 1).mapInArrow(
             _learn(common, classes, network, passes), "block long, sums binary")
         found = learned.repartition("block").mapInArrow(_add_blocks, "block long, sums binary")
         for block, sums in zip(*found.toArrow().to_pydict().values()):
@@ -320,7 +307,7 @@ def fit(docs: DataFrame) -> Model:
                                                F.sum("n").alias("n"), F.sum("total").alias("total")),
                     "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    least = max(LEAST_COUNT, int(np.sqrt(tokens) / 50))
+    least = max(LEAST_COUNT, int(tokens ** (2 / 3) / OWN))
     frequent = F.col("n") >= least
     top = counts.orderBy(F.desc(frequent), F.desc("total"), "word").limit(
         max(COMMON_WORDS, counts.where(frequent).count())).toArrow().to_pydict()
