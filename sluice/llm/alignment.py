@@ -33,9 +33,9 @@ from tokenizers import Tokenizer
 from sluice.llm import words as w
 from sluice.llm.tables import stored
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 _LARGE = 1 << 16
-_REMEMBERED = 200_000
+_REMEMBERED = 400_000
 _BETWEEN_WORDS = re.compile(r" (?<=\S )(?=\S)")
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
@@ -68,16 +68,17 @@ class Pair:
 
     def encode(self, texts: list[str], times: list[int]) -> tuple[list[list[int]], list[list[int]]]:
         """Token ids of each text with a space before it; texts that come several times are remembered."""
-        new = [text for text in texts if text not in self.known]
-        found = {}
-        for at in range(0, len(new), 8192):
-            part = new[at:at + 8192]
-            a = self.a.encode_batch_fast([" " + text for text in part], add_special_tokens=False)
-            found.update(zip(part, zip([e.ids for e in a], self.b.encode(part, num_threads=1))))
-        both = [self.known.get(text) or found[text] for text in texts]
         if len(self.known) > _REMEMBERED:
             self.known.clear()
-        self.known.update((text, ids) for text, ids, n in zip(texts, both, times) if n > 1)
+        both = list(map(self.known.get, texts))
+        new = [i for i, ids in enumerate(both) if ids is None]
+        for at in range(0, len(new), 8192):
+            part = new[at:at + 8192]
+            a = self.a.encode_batch_fast([" " + texts[i] for i in part], add_special_tokens=False)
+            for i, encoding, b in zip(part, a, self.b.encode([texts[i] for i in part], num_threads=1)):
+                both[i] = ids = encoding.ids, b
+                if times[i] > 1:
+                    self.known[texts[i]] = ids
         return [a for a, _ in both], [b for _, b in both]
 
 
@@ -179,6 +180,7 @@ def _align_block(pair: Pair, texts: list[str | None]) -> list[pa.Array]:
         place = np.fromiter(chain.from_iterable(places), np.int64, size.sum())
         a, b = (_Tokens([[] if gone else own for own, gone in zip(ids, lost)], known)
                 for ids, known in ((a_ids, pair.a_bytes), (b_ids, pair.b_bytes)))
+    del a_ids, b_ids, number
     groups = Groups.between(a, b)
     first = np.searchsorted(groups.a_end, a.first, "right")
     names = groups.written(first)
@@ -201,8 +203,8 @@ def _align_block(pair: Pair, texts: list[str | None]) -> list[pa.Array]:
     row, place = np.divmod(key, max(len(pieces), 1))
     entry = _runs(start[place], many[place])
     key, slot = np.unique(np.repeat(row, many[place]) * max(len(ids), 1) + pair_of[entry], return_inverse=True)
-    linked = np.zeros(len(key), np.int64)
-    np.add.at(linked, slot, times[entry] * np.repeat(again, many[place]))
+    # Sums in doubles are exact up to 2**53.
+    linked = np.bincount(slot, times[entry] * np.repeat(again, many[place]), len(key)).astype(np.int64)
     row, own = np.divmod(key, max(len(ids), 1))
     ends = np.searchsorted(row, np.arange(len(texts) + 1)).astype(np.int32)
     once = np.repeat([0, len(ids)], [1, len(texts)]).astype(np.int32)
