@@ -50,12 +50,12 @@ ENDING_CLASSES = 256
 COMMON_WORDS = 1 << 18
 LEAST_COUNT = 5
 OWN = 500
-WIDTH = 32
+WIDTH = 16
 CONTEXT = 3
 #: Sixteenths of the training texts in each round.
 ROUNDS = ((0, 1), (1, 4), (4, 16))
 RATE = 0.3
-NOISE = 256
+NOISE = 64
 TASK_TOKENS = 8_000_000
 #: Smaller corpora are gone through several times.
 FEW_TOKENS = 2_000_000
