@@ -7,7 +7,10 @@ Two ways find a license:
   different words of a license template, in any order, and all of those that
   tell the license from others (NAMES).  Line breaks do not matter.  A run
   has at most ROOM times as many words as the template, which leaves space for
-  comment signs and markup inside a notice.
+  comment signs and markup inside a notice.  It ends before a word that makes
+  the notice one of another license (QUALIFIERS), unless the template has it:
+  "Attribution-NonCommercial" is no plain attribution license.  As order does not
+  count, such a word close behind a whole notice gives both labels.
 
 Texts are cut into blocks that overlap by the longest run, so each run lies
 whole in a block.  The join of blocks and templates compares few pairs and
@@ -35,24 +38,43 @@ from sluice.llm.tables import content_key, stored
 
 ROOM = 2
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
+#: Conditions that Creative Commons licenses add to attribution, short and in full.
+CONDITIONS = {"nc": "noncommercial", "nd": "noderivatives", "sa": "sharealike"}
 #: Usual notices of common licenses, as (label, words).
 TEMPLATES = [
+    ("agpl", "licensed under the gnu affero general public license version 3"),
+    ("agpl", "this program is free software you can redistribute it and or modify it under the terms "
+             "of the gnu affero general public license as published by the free software foundation"),
     ("apache", "licensed under the apache license version 2 0"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are "
             "permitted provided that the following conditions are met"),
-    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
-    ("cc-by-nc", "licensed under cc by nc 4 0"),
+    ("cc0", "to the extent possible under law the author has waived all copyright and related or "
+            "neighboring rights to this work"),
     ("gpl", "licensed under the gnu general public license version 3"),
     ("gpl", "this program is free software you can redistribute it and or modify it under the terms "
             "of the gnu general public license as published by the free software foundation"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or "
+            "without fee is hereby granted provided that the above copyright notice and this "
+            "permission notice appear in all copies"),
+    ("lgpl", "licensed under the gnu lesser general public license version 3"),
+    ("lgpl", "this library is free software you can redistribute it and or modify it under the terms "
+             "of the gnu lesser general public license as published by the free software foundation"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this "
             "software and associated documentation files"),
     ("mit", "released under the mit license"),
     ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0"),
 ]
+for _short in ([], ["nc"], ["nd"], ["sa"], ["nc", "nd"], ["nc", "sa"]):
+    _label, _full = "-".join(["cc-by", *_short]), [CONDITIONS[x] for x in _short]
+    TEMPLATES += [
+        (_label, " ".join(["licensed under cc by", *_short, "4 0"])),
+        (_label, " ".join(["this work is licensed under a creative commons attribution", *_full,
+                           "4 0 international license"]))]
+#: Words that turn the notice of one license into that of another.
+QUALIFIERS = ["affero", "lesser", "noderivs", *CONDITIONS, *CONDITIONS.values()]
 #: Words that tell a license from others with similar notices.
 NAMES = ["apache", "associated", "attribution", "cc", "commons", "creative", "gnu", "mit", "mozilla",
-         "nc"]
+         "waived", "with", *QUALIFIERS]
 
 
 def _strings(values: list[str]) -> Column:
@@ -70,7 +92,7 @@ def _places(words: Column, phrase: str, label: str) -> Column:
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
                   templates: list[tuple[str, str]] = TEMPLATES, threshold: float = 0.8,
                   row_id: str = "doc_id", text: str = "text",
-                  names: list[str] = NAMES) -> DataFrame:
+                  names: list[str] = NAMES, qualifiers: list[str] = QUALIFIERS) -> DataFrame:
     """License labels of every text.
 
     Returns one row per distinct pair of id and text: ``_id``, ``n`` (how many
@@ -80,7 +102,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
     texts have no words.
     """
     sets = [(label, sorted(set(words.split(" ")))) for label, words in templates]
-    known = sorted({word for _, words in sets for word in words})
+    known = sorted({word for _, words in sets for word in words} | set(qualifiers))
     longest = [ROOM * len(words.split(" ")) for _, words in templates]
     step = max(longest)
     need = [math.ceil(threshold * len(words) - 1e-9) for _, words in sets]
@@ -132,12 +154,17 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
 
     def held(start: Column) -> Column:
         """How many different words of the template the run from a hit on has; 0 without its names."""
-        run = F.filter("hits", lambda hit: (hit.at >= start.at) & (hit.at < start.at + F.col("run")))
+        stop = F.array_min(F.filter("stops", lambda at: at >= start.at))
+        run = F.filter("hits", lambda hit: (hit.at >= start.at) & (hit.at < F.least(
+            start.at + F.col("run"), stop)))
         own = F.array_intersect("words", F.transform(run, lambda hit: hit.word))
         named = F.size(F.array_intersect(own, _strings(names))) == F.size("names")
         return F.when(named, F.size(own)).otherwise(0)
 
+    other = F.filter("hits", lambda hit: hit.word.isin(qualifiers)
+                     & ~F.array_contains("words", hit.word))
     pairs = pairs.withColumn("names", F.array_intersect("words", _strings(names)))
+    pairs = once(pairs, stops=F.transform(other, lambda hit: hit.at))
     pairs = once(pairs, held=F.array_max(F.transform("hits", held))).where("held >= least")
     notices = pairs.groupBy("_key").agg(F.array_sort(F.collect_set("label")).alias("notices"),
                                         F.max(F.col("held") / F.size("words")).alias("share"))

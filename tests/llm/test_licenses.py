@@ -11,7 +11,10 @@ def shares(text):
     words = re.findall(WORD, (text or "").lower())
     for label, template in licenses.TEMPLATES:
         own, run = set(template.split()), licenses.ROOM * len(template.split())
-        held = [own & set(words[k:k + run]) for k in range(len(words) + 1)]
+        others = set(licenses.QUALIFIERS) - own
+        ends = [next((i for i in range(k, len(words)) if words[i] in others), k + run)
+                for k in range(len(words) + 1)]
+        held = [own & set(words[k:min(k + run, end)]) for k, end in enumerate(ends)]
         names = own & set(licenses.NAMES)
         yield max(len(x) if names <= x else 0 for x in held) / len(own), label
 
@@ -25,8 +28,9 @@ def test_labels_equal_brute_force(spark):
              "provided that the conditions are met", "under cc by nc 4", "mit license " * 3]
     texts += [" ".join(words.split()[k:]) for _, words in licenses.TEMPLATES for k in range(5)]
     # Made-up texts: notices at many places of long lines, whole or with words between.
+    longest = licenses.ROOM * max(len(words.split()) for _, words in licenses.TEMPLATES)
     texts += [" ".join(["x"] * k + words.split() + ["y"] * 150) for _, words in licenses.TEMPLATES
-              for k in (40, 57, 58, 115, 116, 170)]
+              for k in (40, longest - 1, longest, 2 * longest - 1, 2 * longest, 170)]
     texts += [("z " * k).join(f"{word} " for word in words.split())
               for _, words in licenses.TEMPLATES for k in (1, 2, 30)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -65,7 +69,30 @@ def test_notices_of_other_licenses_get_no_label(spark):
              "Released under the MIT/X11 License."]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r._id: r.notices for r in licenses.scan_licenses(docs).collect()}
-    assert found == {0: [], 1: ["gpl"], 2: [], 3: [], 4: ["mit"]}
+    assert found == {0: [], 1: ["gpl"], 2: ["cc-by"], 3: [], 4: ["mit"]}
+
+
+def test_one_word_makes_another_license(spark):
+    cc = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    gnu = ("you can redistribute it and/or modify it under the terms of the GNU {}General Public License "
+           "as published by the Free Software Foundation")
+    expected = {
+        cc.format(""): ["cc-by"], cc.format("-NonCommercial"): ["cc-by-nc"],
+        cc.format("-NoDerivatives"): ["cc-by-nd"], cc.format("-ShareAlike"): ["cc-by-sa"],
+        cc.format("-NonCommercial-NoDerivatives"): ["cc-by-nc-nd"],
+        cc.format("-NonCommercial-ShareAlike"): ["cc-by-nc-sa"], cc.format("-NonCommercial-NoDerivs"): [],
+        # Order does not count, so a qualifier close behind a notice gives both labels.
+        cc.format("") + " NonCommercial use is free of charge.": ["cc-by", "cc-by-nc"],
+        "Licensed under CC BY-NC-SA 4.0": ["cc-by-nc-sa"], "Licensed under CC BY-ND 4.0": ["cc-by-nd"],
+        "This program is free software: " + gnu.format(""): ["gpl"],
+        "This program is free software: " + gnu.format("Affero "): ["agpl"],
+        "This library is free software; " + gnu.format("Lesser "): ["lgpl"],
+        "Permission to use, copy, modify, distribute, and sell this software and its documentation for any "
+        "purpose is hereby granted without fee, provided that the above copyright notice appear in all "
+        "copies": []}
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    found = {r._id: r.notices for r in licenses.scan_licenses(docs).collect()}
+    assert [found[i] for i in range(len(expected))] == list(expected.values())
 
 
 def test_empty_table(spark):
