@@ -22,11 +22,11 @@ with a very long series is still spread over many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sluice.operators.scan import with_halo
@@ -50,16 +50,18 @@ def _ema_run(xs: list[Fraction], n: int) -> list[Fraction]:
 
 
 @lru_cache(maxsize=None)
-def exact_weights() -> dict[str, list[Fraction]]:
+def exact_weights(fast_bars: int = FAST) -> dict[str, list[Fraction]]:
     """Weights by lag (0 = current bar) of each indicator over a full frame.
 
+    ``fast_bars`` takes the place of 9 in the faster average and in MACD.
+
     Found by running the recurrences on unit impulses in exact arithmetic.
     """
     names = ["ema9", "ema26", "macd", "signal"]
     weights: dict[str, list[Fraction]] = {n: [Fraction(0)] * FRAME for n in names}
     for i in range(FRAME):
         xs = [Fraction(int(j == i)) for j in range(FRAME)]
-        fast, slow = _ema_run(xs, FAST), _ema_run(xs, SLOW)
+        fast, slow = _ema_run(xs, fast_bars), _ema_run(xs, SLOW)
         macd = [a - b for a, b in zip(fast, slow)]
         signal = _ema_run(macd, SIGNAL)
         lag = FRAME - 1 - i
@@ -72,9 +74,9 @@ def exact_weights() -> dict[str, list[Fraction]]:
 
 
 @lru_cache(maxsize=None)
-def frame_weights() -> dict[str, list[float]]:
+def frame_weights(fast_bars: int = FAST) -> dict[str, list[float]]:
     """The same weights as doubles."""
-    return {k: [float(w) for w in v] for k, v in exact_weights().items()}
+    return {k: [float(w) for w in v] for k, v in exact_weights(fast_bars).items()}
 
 
 def weighted_sql(weights: list[float], diff: Callable[[int], str]) -> str:
@@ -108,7 +110,7 @@ def _digits(weight: Fraction) -> tuple[int, int]:
     return int(high), int(rest * 10**15)
 
 
-def exact_side(value: str, weights: str) -> Column:
+def exact_side(value: str, weights: str, fast_bars: int = FAST) -> Column:
     """Sign of ``value`` (the sum of the frame's closes times ``weights``): -1, 0 or 1.
 
     A double has a sign also where the exact value is zero.  So values within rounding
@@ -116,7 +118,7 @@ def exact_side(value: str, weights: str) -> Column:
     weights of 30 decimals.  What is left below that precision is zero.
     The frame is the array ``_closes``, oldest first.  Differences from 1e9 on keep the sign of the double.
     """
-    high, low = zip(*map(_digits, exact_weights()[weights][::-1]))
+    high, low = zip(*map(_digits, exact_weights(fast_bars)[weights][::-1]))
     top, bottom = F.array_max("_closes"), F.array_min("_closes")
     near = F.abs(F.col(value)) <= 1e-12 * F.greatest(F.abs(top), F.abs(bottom))
     sums = F.expr(f"""aggregate(
@@ -162,22 +164,16 @@ def crossed_sql(earlier: str, now_code: str, pos: str, now: int, before: int) ->
             f"coalesce({met} = {before}, {met} IS NULL AND size({earlier}) < {CROSS_LOOKBACK})")
 
 
-def bar_indicators(series: DataFrame, chunk_rows: int = 1 << 20,
-                   keep: tuple[str, ...] = ("zone",)) -> DataFrame:
-    """Indicators and rule inputs for every accepted bar.
-
-    ``series`` has stock_code, end_time, high, low, close and ``pos`` (the
-    bar's 1-based position in its stock's series).  Adds ema9, ema26, macd,
-    macd_signal, macd_gap, macd_side and gap_side (the exact signs of macd and macd_gap), stoch_k, code20, code80, crossed_down (through 20)
-    and crossed_up (through 80), plus frame_size.
+def frame_differences(series: DataFrame, chunk_rows: int, keep: Sequence[str]) -> DataFrame:
+    """Each bar with what its indicators are made of, in one shuffle by (stock, chunk).
 
-    The plan is one shuffle by (stock, chunk), then two window steps with
-    sliding frames (the frame's closes as an array, the 14-bar range, then
-    the level codes of earlier bars), each followed by plain projections.
+    Adds ``_closes`` (the frame), ``_lo`` and ``_hi`` (the range of 14 bars) and ``_d1`` to ``_d42``,
+    the differences of earlier closes to the current one; a short frame is padded with the stock's
+    first close.  ``_chunk`` and ``_halo`` are those of ``with_halo``.
     """
     base_cols = ["stock_code", "end_time", "pos", "high", "low", "close", *keep]
     chunked = with_halo(series.select(*base_cols), "pos", chunk_rows, FRAME - 1)
-    w = Window.partitionBy("stock_code", "_chunk").orderBy("pos")
+    w = _by_chunk()
     span = w.rowsBetween(-(STOCH_BARS - 1), 0)
     framed = chunked.select(
         "*",
@@ -186,15 +182,56 @@ def bar_indicators(series: DataFrame, chunk_rows: int = 1 << 20,
         F.collect_list("close").over(w.rowsBetween(-(FRAME - 1), 0)).alias("_closes"),
         F.min("low").over(span).alias("_lo"),
         F.max("high").over(span).alias("_hi"))
-    # Differences to the current close, computed once and shared by all sums;
-    # a short frame is padded with the stock's first close.
-    diffs = framed.select(
+    return framed.select(
         *chunked.columns, "_lo", "_hi", "_closes",
         *[F.expr(f"coalesce(try_element_at(_closes, {-(j + 1)}), _first) - close").alias(f"_d{j}")
           for j in range(1, FRAME)])
+
+
+def _by_chunk() -> WindowSpec:
+    return Window.partitionBy("stock_code", "_chunk").orderBy("pos")
+
+
+def with_crossings(bars: DataFrame, crossings: dict[str, tuple[str, int, int]]) -> DataFrame:
+    """Add a boolean column per crossing: name -> (column of level codes, side now, side before).
+
+    Ties before the bar are skipped, up to 29 bars back.  If all are ties and the
+    stock's first bar is reached, the bar counts as crossing.
+    """
+    before = _by_chunk().rowsBetween(-CROSS_LOOKBACK, -1)
+    met = {name: F.last(F.nullif(F.col(code), F.lit(0)), ignorenulls=True).over(before).alias(f"_met_{name}")
+           for name, (code, _, _) in crossings.items()}
+    # How many earlier bars the look-back holds: fewer only near the stock's first bar.
+    walked = bars.select("*", *met.values(), F.count(F.lit(1)).over(before).alias("_earlier"))
+
+    def crossing(name: str, code: str, now: int, side_before: int) -> Column:
+        last = F.col(f"_met_{name}")
+        start_reached = last.isNull() & (F.col("_earlier") < CROSS_LOOKBACK)
+        return (F.coalesce(F.col(code) == now, F.lit(False)) & (F.col("pos") > 1)
+                & F.coalesce(last == side_before, start_reached)).alias(name)
+
+    return walked.select(*bars.columns, *[crossing(name, *rule) for name, rule in crossings.items()])
+
+
+def bar_indicators(series: DataFrame, chunk_rows: int = 1 << 20,
+                   keep: tuple[str, ...] = ("zone",)) -> DataFrame:
+    """Indicators and rule inputs for every accepted bar.
+
+    ``series`` has stock_code, end_time, high, low, close and ``pos`` (the
+    bar's 1-based position in its stock's series).  Adds ema9, ema26, macd,
+    macd_signal, macd_gap, macd_side and gap_side (the exact signs of macd and macd_gap), stoch_k, code20, code80, crossed_down (through 20)
+    and crossed_up (through 80), plus frame_size.
+
+    The plan is one shuffle by (stock, chunk), then two window steps with
+    sliding frames (the frame's closes as an array, the 14-bar range, then
+    the level codes of earlier bars), each followed by plain projections.
+    """
+    # Differences to the current close are computed once and shared by all sums.
+    diffs = frame_differences(series, chunk_rows, keep)
+    bar_cols = [c for c in diffs.columns if not c.startswith("_d")]
     sums = ema_sql(lambda j: f"_d{j}")
     averaged = diffs.select(
-        *chunked.columns, "_lo", "_hi", "_closes",
+        *bar_cols,
         *[F.expr(sums[n]).alias(n) for n in ("ema26", "macd", "macd_signal")])
     averaged = averaged.withColumn("ema9", F.expr(sums["ema9"])).withColumn(
         "macd_gap", F.expr(sums["macd_gap"]))
@@ -208,24 +245,7 @@ def bar_indicators(series: DataFrame, chunk_rows: int = 1 << 20,
                ).alias("stoch_k"),
         level_code(F.col("close"), F.col("_lo"), F.col("_hi"), LOW_LEVEL).alias("code20"),
         level_code(F.col("close"), F.col("_lo"), F.col("_hi"), HIGH_LEVEL).alias("code80"))
-    before = w.rowsBetween(-CROSS_LOOKBACK, -1)
-    # The latest earlier code that is not a tie, and how many earlier bars
-    # the 29-bar look-back holds (fewer only near the stock's first bar).
-    codes = step1.select(
-        "*",
-        F.last(F.nullif(F.col("code20"), F.lit(0)), ignorenulls=True).over(before).alias("_met20"),
-        F.last(F.nullif(F.col("code80"), F.lit(0)), ignorenulls=True).over(before).alias("_met80"),
-        F.count(F.lit(1)).over(before).alias("_earlier"))
-
-    def crossing(code: str, met: str, now: int, before_side: int) -> Column:
-        start_reached = F.col(met).isNull() & (F.col("_earlier") < CROSS_LOOKBACK)
-        return (F.coalesce(F.col(code) == now, F.lit(False)) & (F.col("pos") > 1)
-                & F.coalesce(F.col(met) == before_side, start_reached))
-
-    step2 = codes.select(
-        *step1.columns,
-        crossing("code20", "_met20", -1, 1).alias("crossed_down"),
-        crossing("code80", "_met80", 1, -1).alias("crossed_up"))
+    step2 = with_crossings(step1, {"crossed_down": ("code20", -1, 1), "crossed_up": ("code80", 1, -1)})
     return step2.where(~F.col("_halo")).drop("_chunk", "_halo", "_lo", "_hi")
 
 

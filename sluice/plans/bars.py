@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.report import signal_report
 from sluice.operators import bars, indicators, signals
+from sluice.operators.sweep import sweep
 from sluice.operators.trades import pair_trades
 from sluice.tables import read_table, written
 
@@ -132,3 +133,8 @@ def signal_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every trade that the built-in strategy opens, with its gain."""
     found = signals.signals(indicator_table(spark, tables_dir), keep=("stock_code", "close", "pos"))
     return pair_trades(found)
+
+
+def strategy_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades and gains of the strategy for nine combinations of average period and %K levels."""
+    return sweep(accepted_bars(spark, tables_dir))
