@@ -8,8 +8,11 @@
         --state hdfs:///jobs/collect
     python -m sluice.apps trading-signals --bars hdfs:///incoming/bars \\
         --out hdfs:///signals --state hdfs:///jobs/signals
+    python -m sluice.apps corpus-words --requests hdfs:///requests.parquet \\
+        --dictionary hdfs:///words.parquet --out hdfs:///segmented/2024-05-01
 
-Each job keeps its checkpoint under ``--state`` and resumes from it.
+Each streaming job keeps its checkpoint under ``--state`` and resumes from it.
+``corpus-words`` runs once and needs a new ``--out`` folder.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice.operators.upsert import VersionedTable
+from sluice.plans.text import segment_to_folder
 from sluice.session import build_session
 from sluice.sources import channel, files
 from sluice.streaming import jobs
@@ -92,9 +96,16 @@ def main(argv: list[str] | None = None) -> None:
     bars.add_argument("--bars", required=True)
     bars.add_argument("--out", required=True)
     bars.add_argument("--state", required=True)
+    words = sub.add_parser("corpus-words")
+    words.add_argument("--requests", required=True)
+    words.add_argument("--dictionary", required=True)
+    words.add_argument("--out", required=True)
     args = parser.parse_args(argv)
 
     spark = build_session(f"sluice-{args.job}")
+    if args.job == "corpus-words":
+        segment_to_folder(spark.read.parquet(args.requests), spark.read.parquet(args.dictionary), args.out)
+        return
     if args.job == "log-stats":
         query = start_log_stats(spark, args.brokers, args.topic, args.group, args.table,
                                 args.state)

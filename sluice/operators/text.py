@@ -178,3 +178,12 @@ def segmentation_results(requests: DataFrame, dictionary: DataFrame) -> DataFram
     result = F.when(F.col("valid"), F.to_json(F.struct("raw", "words")))
     return out.select("req_id", "valid", F.when(F.col("valid"), F.col("words")).alias("words"),
                       result.alias("result"))
+
+
+def word_uses(texts: DataFrame) -> DataFrame:
+    """How often each word stands in the column ``words``, and in how many rows: word, uses, texts."""
+    uses = F.transform("words", lambda w: F.struct(w.alias("word"), F.lit(1).alias("uses"), F.lit(0).alias("texts")))
+    once = F.transform(F.array_distinct("words"),
+                       lambda w: F.struct(w.alias("word"), F.lit(0).alias("uses"), F.lit(1).alias("texts")))
+    return texts.select(F.explode(F.concat(uses, once)).alias("_w")).groupBy("_w.word").agg(
+        F.sum("_w.uses").alias("uses"), F.sum("_w.texts").alias("texts"))

@@ -96,6 +96,13 @@ def log_late_drop(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOP
     return lateness.late_rows(_records(spark, tables_dir, with_order=True), topic)
 
 
+def watermark_divergence(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC,
+                         batch_rows: int = 100) -> DataFrame:
+    """Late rows that a stream with batches of ``batch_rows`` records would still count."""
+    return lateness.watermark_divergence(_records(spark, tables_dir), read_table(spark, tables_dir, "log_deliveries"),
+                                         topic, batch_rows)
+
+
 def log_channel_read(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     return channel.read_topic(_records(spark, tables_dir), topic)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sluice.operators import text
-from sluice.session import apply_job_settings
+from sluice.session import apply_job_settings, fresh_folder
 from sluice.tables import read_table, written
 
 
@@ -39,3 +39,24 @@ def segmentation_job(spark: SparkSession, tables_dir: str, path: str | None = No
     results = text.segmentation_results(read_table(spark, tables_dir, "seg_requests"),
                                         dictionary_load(spark, tables_dir))
     return written(results, "segmentation", path, "json")
+
+
+def segment_to_folder(requests: DataFrame, word_freqs: DataFrame, out: str) -> DataFrame:
+    """Segment all texts of ``requests`` into the new folder ``out`` and return the word counts.
+
+    ``out/texts`` gets a JSON object with raw and words per valid request and line,
+    ``out/rejects`` the other bodies with a reason, and ``out/words`` the counts.
+    """
+    apply_job_settings(requests.sparkSession)
+    checked = text.validate_requests(requests)
+    written(checked.where("NOT valid").select("req_id", "body", "reason"), "rejects", f"{out}/rejects")
+    valid = checked.where("valid").select("req_id", "raw")
+    words = text.segment_texts(valid, text.load_dictionary(word_freqs))
+    texts = written(valid.join(words, "req_id").select("raw", "words"), "texts", f"{out}/texts", "json")
+    return written(text.word_uses(texts), "words", f"{out}/words")
+
+
+def corpus_words_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Segment the whole corpus of request texts and count how often each word is used."""
+    return segment_to_folder(read_table(spark, tables_dir, "seg_requests"),
+                             read_table(spark, tables_dir, "word_freqs"), path or fresh_folder(spark, "corpus-words"))

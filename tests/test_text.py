@@ -1,12 +1,16 @@
 import itertools
+import json
 import math
+from collections import Counter
 from fractions import Fraction
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sluice.operators import text
+from sluice.plans import text as text_plans
 from sluice.tables import read_table
 
 
@@ -90,3 +94,20 @@ def test_words_rebuild_every_text(spark, sf01):
     parsed = checked.where("valid").select(
         F.from_json("result", "raw string, words array<string>").alias("j"), "raw", "words")
     assert parsed.where("j.raw <> raw OR j.words <> words").count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_word_counts_of_a_corpus(spark, data_root, tmp_path, scale):
+    sf_dir, out = f"{data_root}/{scale}", str(tmp_path / "out")
+    got = text_plans.corpus_words_job(spark, sf_dir, out).collect()
+    segmented = [r.words for r in text_plans.segment_corpus(spark, sf_dir).collect()]
+    uses, texts = Counter(w for words in segmented for w in words), Counter(w for x in segmented for w in set(x))
+    assert len(got) == len(uses)
+    assert {r.word: (r.uses, r.texts) for r in got} == {w: (uses[w], texts[w]) for w in uses}
+    # Every line is one JSON object whose words make up its text.
+    lines = [json.loads(r.value) for r in spark.read.text(f"{out}/texts").collect()]
+    assert len(lines) == len(segmented)
+    assert all(set(x) == {"raw", "words"} and "".join(x["words"]) == x["raw"] for x in lines)
+    rejected = spark.read.parquet(f"{out}/rejects")
+    assert rejected.where("reason IS NULL").count() == 0
+    assert rejected.count() + len(lines) == read_table(spark, sf_dir, "seg_requests").count()
