@@ -145,16 +145,18 @@ def distinct_clients(rows: DataFrame, size: str = "30 seconds", rsd: float = 0.0
                       "distinct_clients")
 
 
-def path_stats(records: DataFrame) -> DataFrame:
-    """Requests, server errors, bytes and latency per topic and request path.
+def request_path() -> Column:
+    """What follows the first space of the request line, up to the next space or question mark.
 
-    The path is what follows the first space of the request line, up to the next space or
-    question mark; a request line without a space is a path itself.  Paths are
-    compared as written.
+    A request line without a space is a path itself.
     """
-    path = F.when(F.col("request_line").contains(" "),
+    return F.when(F.col("request_line").contains(" "),
                   F.regexp_extract("request_line", "^[^ ]* ([^ ?]*)", 1)).otherwise(F.col("request_line"))
-    rows = access_log_rows(records).select(*RECORD_KEY, path.alias("path"), "status_code", "bytes_sent",
+
+
+def path_stats(records: DataFrame) -> DataFrame:
+    """Requests, server errors, bytes and latency per topic and request path, compared as written."""
+    rows = access_log_rows(records).select(*RECORD_KEY, request_path().alias("path"), "status_code", "bytes_sent",
                                            "request_time")
     return distinct_records(rows).groupBy("topic", "path").agg(
         F.count(F.lit(1)).alias("request_count"),

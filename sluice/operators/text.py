@@ -20,7 +20,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -187,3 +187,19 @@ def word_uses(texts: DataFrame) -> DataFrame:
                        lambda w: F.struct(w.alias("word"), F.lit(0).alias("uses"), F.lit(1).alias("texts")))
     return texts.select(F.explode(F.concat(uses, once)).alias("_w")).groupBy("_w.word").agg(
         F.sum("_w.uses").alias("uses"), F.sum("_w.texts").alias("texts"))
+
+
+def keywords(texts: DataFrame, top: int = 20, key: str = "req_id") -> DataFrame:
+    """The words of two and more characters that best tell each text (key, words) from the others.
+
+    A word scores its uses in the text times ln(texts / texts with the word).  Equal
+    scores are ranked by word.  Returns key, rank, word, uses and score.
+    """
+    found = texts.select(key, F.explode("words").alias("word")).where(F.length("word") > 1)
+    uses = found.groupBy(key, "word").agg(F.count(F.lit(1)).alias("uses"))
+    spread = uses.groupBy("word").agg(F.count(F.lit(1)).alias("_n"))
+    scored = uses.join(spread, "word").withColumn(
+        "score", F.round(F.col("uses") * F.log(F.lit(float(texts.count())) / F.col("_n")), 6))
+    best = Window.partitionBy(key).orderBy(F.desc("score"), "word")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).select(
+        key, "rank", "word", "uses", "score")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators import archive, channel, lateness, logs, upsert
+from sluice.operators import archive, channel, lateness, logs, traffic, upsert
 from sluice.session import fresh_folder
 from sluice.tables import read_table, written
 
@@ -56,6 +56,16 @@ def log_path_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.path_stats(_records(spark, tables_dir))
 
 
+def client_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Visits of every client over all servers."""
+    return traffic.client_sessions(_records(spark, tables_dir), gap_minutes)
+
+
+def log_concurrency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests in progress at once, per server and 30 seconds."""
+    return traffic.concurrency(_records(spark, tables_dir))
+
+
 def example_measures() -> dict[str, Column]:
     """Extra window measures: total bytes sent and server errors."""
     return {

@@ -60,3 +60,8 @@ def corpus_words_job(spark: SparkSession, tables_dir: str, path: str | None = No
     """Segment the whole corpus of request texts and count how often each word is used."""
     return segment_to_folder(read_table(spark, tables_dir, "seg_requests"),
                              read_table(spark, tables_dir, "word_freqs"), path or fresh_folder(spark, "corpus-words"))
+
+
+def text_keywords(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
+    """The words that best tell each request text from the others."""
+    return text.keywords(written(segment_corpus(spark, tables_dir), "segmented-texts"), top)

@@ -111,3 +111,16 @@ def test_word_counts_of_a_corpus(spark, data_root, tmp_path, scale):
     rejected = spark.read.parquet(f"{out}/rejects")
     assert rejected.where("reason IS NULL").count() == 0
     assert rejected.count() + len(lines) == read_table(spark, sf_dir, "seg_requests").count()
+
+
+def test_keywords_equal_a_plain_count(spark, sf001):
+    segmented = {r.req_id: r.words for r in text_plans.segment_corpus(spark, sf001).collect()}
+    spread = Counter(w for words in segmented.values() for w in set(words))
+    expected = {}
+    for req_id, words in segmented.items():
+        scores = [(-round(n * math.log(len(segmented) / spread[w]), 6), w, n)
+                  for w, n in Counter(words).items() if len(w) > 1]
+        expected |= {(req_id, i + 1): (w, n, -score) for i, (score, w, n) in enumerate(sorted(scores)[:20])}
+    got = {(r.req_id, r["rank"]): (r.word, r.uses, r.score) for r in text_plans.text_keywords(spark, sf001).collect()}
+    assert got.keys() == expected.keys()
+    assert all(got[k][:2] == v[:2] and abs(got[k][2] - v[2]) < 2e-6 for k, v in expected.items())
