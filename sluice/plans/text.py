@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sluice.operators import text
+from sluice.operators.new_words import new_words
 from sluice.session import apply_job_settings, fresh_folder
 from sluice.tables import read_table, written
 
@@ -65,3 +66,17 @@ def corpus_words_job(spark: SparkSession, tables_dir: str, path: str | None = No
 def text_keywords(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
     """The words that best tell each request text from the others."""
     return text.keywords(written(segment_corpus(spark, tables_dir), "segmented-texts"), top)
+
+
+def new_words_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Find words that the dictionary lacks, and write the dictionary extended by them.
+
+    The new folder ``path`` gets ``words``, the words found, and ``dictionary`` with
+    word, freq and tag, which ``segment_texts`` takes.
+    """
+    path = path or fresh_folder(spark, "new-words")
+    dictionary = dictionary_load(spark, tables_dir)
+    found = written(new_words(_validated(spark, tables_dir).where("valid"), dictionary), "words", f"{path}/words")
+    added = found.selectExpr("word", "uses AS freq", "CAST(NULL AS string) AS tag")
+    written(dictionary.unionByName(added), "dictionary", f"{path}/dictionary")
+    return found
