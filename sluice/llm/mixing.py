@@ -17,7 +17,7 @@ is left.  Its last two documents are rounded to come nearest to the target.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -83,8 +83,8 @@ def _sizes(text: str):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in w.slices(batch, text):
-                yield pa.record_batch([*part.columns, np.diff(w.split(texts).first)],
-                                      [*part.schema.names, "size"])
+                yield pa.record_batch([*part.columns[:3], np.diff(w.split(texts).first)],
+                                      ["_key", "source", "_row", "size"])
     return count
 
 
@@ -120,26 +120,31 @@ def targets(sources: DataFrame, weights: tuple[float, ...], total: float, most:
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total: float = 1.5,
         most: float = 2.0, row_id: str = "doc_id", text: str = "text",
-        source: str = "source") -> DataFrame:
+        source: str = "source", keep: Sequence[str] | None = None) -> DataFrame:
     """Decide how often each row is taken.
 
-    Returns ``_row`` (a struct of all columns), ``size`` (words of the text; null
-    has none), ``source_size``, ``target`` (both of the row's source) and
+    Returns ``_row`` (a struct of all columns, or of those in ``keep``), ``size`` (words of
+    the text; null has none), ``source_size``, ``target`` (both of the row's source) and
     ``copies``, which is at most ``most`` rounded up.  Rows without words count
     as documents of size 0.  Results depend on ids and texts only, so reruns agree.
+
+    Each text is read once.  Without the text in ``keep``, only its size goes on from there.
     """
+    columns = keep or ["*"]
+    kept = docs.select(*columns)
+    own = [] if text in kept.columns else [F.col(text).alias("_text")]
     rows = docs.select(content_key(row_id, text).alias("_key"), F.col(source).alias("source"),
-                       F.struct("*").alias("_row"))
-    rows = rows.mapInArrow(_sizes(f"_row.{text}"),
-                           carrying(docs.schema, "_key long, source string, _row, size long"))
-    return _taken(rows, docs.schema, weights, total, most)
+                       F.struct(*columns).alias("_row"), *own)
+    rows = rows.mapInArrow(_sizes("_text" if own else f"_row.{text}"),
+                           carrying(kept.schema, "_key long, source string, _row, size long"))
+    return _taken(stored(rows, "sizes"), kept.schema, weights, total, most)
 
 
 def _taken(rows: DataFrame, kind: T.StructType, weights: tuple[float, ...], total: float,
            most: float) -> DataFrame:
-    sources = stored(targets(rows.groupBy("source").agg(
-        F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n")), weights, total, most),
-        "sources").alias("s")
+    counted = stored(rows.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n")), "source-sizes")
+    sources = stored(targets(counted, weights, total, most), "sources").alias("s")
     if sources.count() <= BROADCAST_SOURCES:
         sources = F.broadcast(sources)
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))

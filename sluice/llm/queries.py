@@ -63,7 +63,7 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a weighted mix of all sources takes."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
-    return mixing.mix(docs).select("_row.doc_id", "size", "source_size", "target",
+    return mixing.mix(docs, keep=["doc_id"]).select("_row.doc_id", "size", "source_size", "target",
                                    (F.col("size") * F.col("copies")).alias("taken"))
 
 

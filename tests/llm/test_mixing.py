@@ -59,5 +59,13 @@ def test_words_come_near_targets(spark, rows, monkeypatch):
     assert sorted(map(key, found)) == sorted(map(key, again))
 
 
+def test_texts_are_not_carried_unless_kept(spark, rows):
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    slim = mixing.mix(docs, keep=["doc_id"])
+    assert slim.schema["_row"].dataType.names == ["doc_id"]
+    key = lambda r: (r._row.doc_id or -1, r.size, r.source_size, r.target, r.copies)
+    assert sorted(map(key, slim.collect())) == sorted(map(key, mixing.mix(docs).collect()))
+
+
 def test_empty_table(spark):
     assert mixing.mix(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
