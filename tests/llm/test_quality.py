@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from sluice.llm import quality
 
@@ -47,3 +48,26 @@ def test_odd_rows_and_missing_labels(spark):
     assert sorted(r._row.score for r in rows) == [1.0, 2.0, 3.0]
     assert {r.predicted for r in rows} == {1}
     assert quality.score(docs.limit(0), quality.fit(docs, labels)).count() == 0
+
+
+def test_every_labelled_document_counts(spark):
+    rows = make_rows(2000, 3)
+    rare = [(5000 + i, "word " * 40 + "%% " * 40, 0) for i in range(3)]
+    docs = spark.createDataFrame(rows + rare, "doc_id long, text string, quality int")
+    model = quality.fit(docs, docs.select("doc_id", "quality"))
+    x = quality.features(pa.array([r[1] for r in rows + rare]))
+    good = np.array([r[2] for r in rows + rare], bool)
+    assert np.allclose(model.mean, x.mean(axis=0))
+    strength = np.sort((x - model.mean) @ model.weight)
+    assert model.cut == pytest.approx(strength[(~good).sum() - 1:][:2].mean())
+
+
+def test_slope_is_that_of_all_pairs():
+    rng = np.random.default_rng(1)
+    x, weight = rng.normal(size=(300, 4)), np.array([1.0, -2.0, 0.5, 0.0])
+    good = rng.random(300) < 0.6
+    loss, slope, _ = quality._preferences(quality._pair_sums(x, good, np.zeros(4), weight), np.eye(4), weight)
+    pairs = (x[good][:, None] - x[~good][None, :]).reshape(-1, 4)
+    wrong = 1 / (1 + np.exp(pairs @ weight))
+    assert loss == pytest.approx(np.logaddexp(0, -pairs @ weight).mean() + 5e-4 * weight @ weight, rel=0.01)
+    assert np.allclose(slope, -(pairs * wrong[:, None]).mean(axis=0) + 1e-3 * weight, atol=0.005)
