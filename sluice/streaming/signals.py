@@ -4,16 +4,16 @@ Bar files arrive in a folder; each is cut into blocks, and bars are parsed
 and validated with the same column expressions as in batch.  Per stock, a
 stateful function (``applyInPandasWithState``) keeps the end time of the
 last accepted bar and the last 42 accepted bars, with no expiry.  It emits
-each newly accepted bar with the arrays of its frame, and each bar that does not end after
-all earlier ones with the latest end before it.  The indicators and
-rules are then evaluated on those arrays by JVM expressions, giving the same
-values as the batch job; bars out of order go to a quarantine.
+the new bars once, after those kept from before, and marks each bar that does not end after
+all earlier ones.  The indicators and rules are then evaluated by the operators of the
+batch job, so their values are the same; bars out of order go to a quarantine.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from sluice.functions.report import signal_report
 from sluice.operators import bars, signals
 from sluice.operators.indicators import (CROSS_LOOKBACK, FRAME, HIGH_LEVEL, LOW_LEVEL,
-                                         STOCH_BARS, crossed_sql, ema_sql, exact_side, level_code)
+                                         STOCH_BARS, bar_indicators, crossed_sql, ema_sql, exact_side,
+                                         level_code)
 
 KEPT = FRAME - 1
 
@@ -36,49 +37,34 @@ STATE_SCHEMA = T.StructType([
     T.StructField("lows", T.ArrayType(T.DoubleType())),
 ])
 
-FRAME_SCHEMA = T.StructType([
-    T.StructField("stock_code", T.StringType()),
-    T.StructField("file_id", T.LongType()),
-    T.StructField("line_no", T.IntegerType()),
-    T.StructField("end_us", T.LongType()),
-    T.StructField("zone", T.StringType()),
-    T.StructField("pos", T.LongType()),
-    T.StructField("close", T.DoubleType()),
-    T.StructField("closes", T.ArrayType(T.DoubleType())),
-    T.StructField("highs", T.ArrayType(T.DoubleType())),
-    T.StructField("lows", T.ArrayType(T.DoubleType())),
-    T.StructField("in_order", T.BooleanType()),
-    T.StructField("latest_us", T.LongType()),
-])
+SERIES_SCHEMA = ("stock_code string, file_id long, line_no int, end_us long, zone string, pos long, high double, "
+                 "low double, close double, in_order boolean, latest_us long, earlier boolean")
 
 
 def advance_series(key: tuple, batches: Iterator[pd.DataFrame],
                    state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a stock's new bars, in arrival order, to its kept frame.
+    """Add a stock's new bars, in arrival order, to its series.
 
-    ``latest_us`` is the latest end of a bar before, or the bar's own if it is the first.
+    The bars kept from before come first, marked as ``earlier``.  ``latest_us`` is the latest
+    end of a bar before, or the bar's own if it is the first.
     """
-    if state.exists:
-        last_end, pos, closes, highs, lows = state.get
-        closes, highs, lows = list(closes), list(highs), list(lows)
-    else:
-        last_end, pos, closes, highs, lows = None, 0, [], [], []
-    new = pd.concat(list(batches), ignore_index=True).sort_values(["file_id", "line_no"])
-    out = []
-    for bar in new.itertuples(index=False):
-        latest = bar.end_us if last_end is None else last_end
-        if last_end is not None and bar.end_us <= last_end:
-            out.append((key[0], bar.file_id, bar.line_no, bar.end_us, bar.zone, pos, bar.close, [], [], [],
-                        False, latest))
-            continue
-        last_end, pos = bar.end_us, pos + 1
-        closes = (closes + [bar.close])[-FRAME:]
-        highs = (highs + [bar.high])[-FRAME:]
-        lows = (lows + [bar.low])[-FRAME:]
-        out.append((key[0], bar.file_id, bar.line_no, bar.end_us, bar.zone, pos, bar.close,
-                    closes, highs, lows, True, latest))
-    state.update((last_end, pos, closes[-KEPT:], highs[-KEPT:], lows[-KEPT:]))
-    yield pd.DataFrame(out, columns=[f.name for f in FRAME_SCHEMA])
+    last_end, pos, *kept = state.get if state.exists else (None, 0, [], [], [])
+    new = pd.concat(list(batches), ignore_index=True)
+    new = new.iloc[np.lexsort((new["line_no"], new["file_id"]))]
+    end = new["end_us"].to_numpy()
+    latest = np.maximum.accumulate(np.append(end[0] if last_end is None else last_end, end[:-1]))
+    in_order = end > latest
+    in_order[0] |= last_end is None
+    new = new.assign(pos=pos + np.cumsum(in_order), in_order=in_order, latest_us=latest, earlier=False)
+    accepted = new[in_order]
+    prices = [np.append(old, accepted[name]) for old, name in zip(kept, ["close", "high", "low"])]
+    state.update((int(max(latest[-1], end[-1])), int(pos + len(accepted)), *[x[-KEPT:].tolist() for x in prices]))
+    if kept[0]:
+        close, high, low = kept
+        yield pd.DataFrame({"stock_code": key[0], "file_id": 0, "line_no": 0, "end_us": 0, "zone": "",
+                            "pos": np.arange(pos - len(close), pos) + 1, "high": high, "low": low, "close": close,
+                            "in_order": True, "latest_us": 0, "earlier": True})
+    yield new
 
 
 def indicators_from_frames(frames: DataFrame) -> DataFrame:
@@ -134,20 +120,21 @@ def stream_bars(blocks: DataFrame) -> DataFrame:
     return bars.typed_bars(bars.bar_line_checks(blocks))
 
 
-def signal_frames(blocks: DataFrame) -> DataFrame:
-    """Each new bar with its frame or, out of order, the latest end before it, through the per-stock state."""
+def signal_series(blocks: DataFrame) -> DataFrame:
+    """Each new bar, and the earlier bars that the frames of a stock's new bars reach back to."""
     typed = stream_bars(blocks).select(
         "stock_code", "file_id", "line_no", F.unix_micros("end_time").alias("end_us"), "zone",
         "high", "low", "close")
     return typed.groupBy("stock_code").applyInPandasWithState(
-        advance_series, FRAME_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        advance_series, SERIES_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
-def frame_signals(frames: DataFrame, entry: Callable[[], Column] = signals.default_entry,
-                  exit: Callable[[], Column] = signals.default_exit) -> DataFrame:
-    """Signals of the accepted bars with their report text, one row per signal."""
-    accepted = frames.where("in_order").withColumn("end_time", F.timestamp_micros("end_us"))
-    sig = signals.signals(indicators_from_frames(accepted), entry=entry, exit=exit)
+def series_signals(series: DataFrame, entry: Callable[[], Column] = signals.default_entry,
+                   exit: Callable[[], Column] = signals.default_exit) -> DataFrame:
+    """Signals of the new accepted bars with their report text, one row per signal."""
+    accepted = series.where("in_order").withColumn("end_time", F.timestamp_micros("end_us"))
+    new = bar_indicators(accepted, keep=("zone", "earlier")).where("NOT earlier")
+    sig = signals.signals(new, entry=entry, exit=exit)
     return sig.withColumn("text", signal_report(F.col("time"), F.col("zone"),
                                                 F.col("subject_matter"), F.col("position")))
 
@@ -170,22 +157,22 @@ def run_signal_job(blocks: DataFrame, out_path: str, checkpoint: str,
     rewrites the same batch) and passed to ``console``.  Bars out of order, which no signal is
     based on, go to ``out_path/disorder``.  A trigger of ``roll_seconds`` closes files at least that often.
     """
-    def each_batch(frames: DataFrame, batch_id: int) -> None:
-        frames = frames.persist()
-        frames.where("NOT in_order").select(
+    def each_batch(series: DataFrame, batch_id: int) -> None:
+        series = series.persist()
+        series.where("NOT in_order").select(
             "file_id", "line_no", "stock_code", F.timestamp_micros("end_us").alias("end_time"),
             F.timestamp_micros("latest_us").alias("latest_end_time")).write.mode("overwrite").parquet(
             f"{out_path}/disorder/batch={batch_id}")
-        batch = frame_signals(frames, entry, exit).persist()
+        batch = series_signals(series, entry, exit).persist()
         batch.write.mode("overwrite").parquet(f"{out_path}/rows/batch={batch_id}")
         batch.select("text").write.mode("overwrite").option("lineSep", "\n\n").text(
             f"{out_path}/reports/batch={batch_id}")
         if console is not None:
             console(batch)
         batch.unpersist()
-        frames.unpersist()
+        series.unpersist()
 
-    writer = signal_frames(blocks).writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    writer = signal_series(blocks).writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=f"{roll_seconds} seconds")
     return writer.start()

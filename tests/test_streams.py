@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -177,3 +178,27 @@ def test_records_without_key_stop_the_job(spark):
     rows = spark.createDataFrame([(None, "t", 0)], "msg_offset long, topic string, channel_partition int")
     with pytest.raises(Exception, match="without"):
         logs.distinct_records(rows).collect()
+
+
+class _State:
+    exists, get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_series_sends_each_new_bar_once():
+    state = _State()
+
+    def advance(ends):
+        new = pd.DataFrame({"stock_code": "A", "file_id": 1, "line_no": range(len(ends)), "end_us": ends,
+                            "zone": "+08:00", "high": 3.0, "low": 1.0, "close": 2.0})
+        return pd.concat(signal_stream.advance_series(("A",), iter([new]), state))
+
+    first = advance(range(100))
+    assert len(first) == 100 and first["in_order"].all() and not first["earlier"].any()
+    second = advance([98, 100, 101])
+    assert second["earlier"].sum() == signal_stream.KEPT
+    new = second[~second["earlier"]]
+    assert new["in_order"].tolist() == [False, True, True]
+    assert new["pos"].tolist() == [100, 101, 102] and new["latest_us"].tolist() == [99, 99, 100]
