@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,8 +89,7 @@ def _cut_file(file_id: int, text: str) -> Iterator[tuple]:
         if header is not None:
             period = header
         return (file_id, block[0][0], len(block), "\n".join(c for _, c, _ in block),
-                [{"line_no": n, "clean": c, "raw": r} for n, c, r in block],
-                header, period)
+                block, header, period)
 
     for number, raw in enumerate(lines, start=1):
         clean = raw[:-1] if raw.endswith("\r") else raw
@@ -107,12 +107,21 @@ def _cut_file(file_id: int, text: str) -> Iterator[tuple]:
         yield out
 
 
-def cut_file_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """mapInPandas body: (file_id, text) rows of whole files to block rows."""
-    for pdf in batches:
-        rows = [b for fid, text in zip(pdf["file_id"], pdf["text"])
-                for b in _cut_file(int(fid), text or "")]
-        yield pd.DataFrame(rows, columns=[f.name for f in BLOCK_SCHEMA])
+def cut_file_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """mapInArrow body: (file_id, text) rows of whole files to block rows, a file at a time."""
+    names = [f.name for f in BLOCK_SCHEMA]
+    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.string(), None, pa.int32(), pa.int32()]
+    for batch in batches:
+        for file_id, text in zip(*(batch.column(c) for c in ("file_id", "text"))):
+            columns = list(zip(*_cut_file(file_id.as_py(), text.as_py() or "")))
+            if not columns:
+                continue
+            ends = np.cumsum([0, *columns[2]], dtype=np.int32)
+            fields = zip(*(line for block in columns[4] for line in block))
+            lines = pa.StructArray.from_arrays([pa.array(x, kind) for x, kind in zip(
+                fields, (pa.int32(), pa.string(), pa.string()))], ["line_no", "clean", "raw"])
+            yield pa.record_batch([pa.ListArray.from_arrays(ends, lines) if kind is None else pa.array(x, kind)
+                                   for x, kind in zip(columns, kinds)], names)
 
 
 def bar_file_blocks(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
@@ -120,7 +129,7 @@ def bar_file_blocks(spark: SparkSession, path: str, max_files_per_trigger: int |
     """Blocks of bar files appearing in ``path``, as a stream.
 
     Each file is a daily desk file read whole and cut into blocks in a
-    pandas function: comment lines dropped, blocks ended by empty lines,
+    function of its own: comment lines dropped, blocks ended by empty lines,
     blank blocks skipped, and each block given the period of the latest
     valid header before it in its file.  ``file_id`` derives the file's id
     from ``file_path``; by default it joins the file's modification time in
@@ -135,4 +144,4 @@ def bar_file_blocks(spark: SparkSession, path: str, max_files_per_trigger: int |
         F.col("_metadata.file_modification_time").alias("file_time"))
     ids = file_id if file_id is not None else (
         F.unix_millis("file_time") * (1 << 22) + F.pmod(F.xxhash64("file_path"), F.lit(1 << 22)))
-    return files.select(ids.alias("file_id"), "text").mapInPandas(cut_file_blocks, BLOCK_SCHEMA)
+    return files.select(ids.alias("file_id"), "text").mapInArrow(cut_file_blocks, BLOCK_SCHEMA)
