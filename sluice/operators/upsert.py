@@ -141,9 +141,13 @@ class VersionedTable:
         """Apply one batch of window rows together; returns the committed version."""
         self.create_if_absent()
         old = self.read()
+        # The merge reads the new rows several times; they are few, what they are computed from is not.
+        new = new.persist()
         # The next version is written to its own folder, so reading the
         # current one while writing is safe.
-        return self.replace(merge_window_stats(old, new), retries=retries)
+        version = self.replace(merge_window_stats(old, new), retries=retries)
+        new.unpersist()
+        return version
 
 
 def jdbc_upsert(new: DataFrame, url: str, table: str, properties: dict[str, str],

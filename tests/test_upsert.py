@@ -33,3 +33,18 @@ def test_stopped_write_is_invisible(spark):
     assert table.read().count() == 1
     table.upsert(batch)
     assert sorted(r["id"] for r in table.read().collect()) == [1, 2, 3]
+
+
+def test_upsert_computes_the_new_rows_once(spark, tmp_path):
+    rows = _stats(spark, [(0, 1), (30, 2)])
+
+    def noted(batches):
+        for batch in batches:
+            with open(f"{tmp_path}/read", "a") as f:
+                f.write("x" * len(batch))
+            yield batch
+
+    table = VersionedTable(spark, fresh_folder(spark, "upsert-test"))
+    table.upsert(rows.mapInPandas(noted, rows.schema))
+    assert table.read().count() == 2
+    assert (tmp_path / "read").read_text() == "xx"
