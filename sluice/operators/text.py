@@ -138,10 +138,15 @@ def segment_texts(texts: DataFrame, dictionary: DataFrame, key: str = "req_id")
                            F.count(F.lit(1)).alias("words")).first()
     total, longest, n_words = stats["total"] or 1, stats["longest"] or 1, stats["words"]
 
-    pieces = texts.select(key, F.posexplode(
-        F.regexp_extract_all(F.col("raw"), F.lit(PIECE_PATTERN), 0)).alias("piece_no", "piece"))
-    pieces = pieces.withColumn("is_han", F.col("piece").rlike("^" + HAN_RUN + "$"))
-    runs = pieces.where("is_han").select(F.col("piece").alias("run")).distinct()
+    texts = texts.where("raw IS NOT NULL").select(key, F.transform(
+        F.regexp_extract_all(F.col("raw"), F.lit(PIECE_PATTERN), 0),
+        lambda piece, no: F.struct(no.alias("piece_no"), piece.alias("piece"))).alias("_pieces"))
+
+    def is_han(x: Column) -> Column:
+        return x["piece"].rlike("^" + HAN_RUN)
+
+    pieces = texts.select(key, F.explode(F.filter("_pieces", is_han)).alias("_p")).select(key, "_p.*")
+    runs = pieces.select(F.col("piece").alias("run")).distinct()
     candidates = runs.select(
         "run", F.explode(F.sequence(F.lit(0), F.length("run") - 1)).alias("start")
     ).select("run", "start", F.explode(F.sequence(
@@ -149,24 +154,24 @@ def segment_texts(texts: DataFrame, dictionary: DataFrame, key: str = "req_id")
     candidates = candidates.withColumn("word", F.substring("run", F.col("start") + 1, F.col("len")))
     # The dictionary is broadcast only while its size is known to be small.
     words = F.broadcast(usable) if n_words <= BROADCAST_WORDS else usable
-    # Every run has candidates, so grouping them gives one row per run;
-    # only the candidates found in the dictionary are kept.
+    # Only candidates found in the dictionary go on, and the first one of each
+    # run, so that grouping them gives one row per run.
     found = F.when(F.col("freq").isNotNull(), F.struct("start", "len", "freq"))
-    matched = candidates.join(words, "word", "left").groupBy("run").agg(
+    matched = candidates.join(words, "word", "left").where(
+        "freq IS NOT NULL OR start = 0 AND len = 1").groupBy("run").agg(
         F.array_sort(F.collect_list(found)).alias("_m"))
     solved = matched.select(
         "run", _splitter(total)(
             F.col("run"), F.col("_m.start"), F.col("_m.len"), F.col("_m.freq")).alias("words"))
-    split_pieces = pieces.join(solved, pieces["piece"] == solved["run"], "left").select(
-        key, "piece_no", F.when(F.col("is_han"), F.col("words"))
-        .otherwise(F.array(F.col("piece"))).alias("words"))
-    regrouped = split_pieces.groupBy(key).agg(
-        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("piece_no", "words"))),
+    split_runs = pieces.join(solved, pieces["piece"] == solved["run"]).select(
+        key, F.array(F.struct("piece_no", "words")).alias("_parts"))
+    # The other pieces are words already.  They stay together, one row per text.
+    others = texts.select(key, F.transform(
+        F.filter("_pieces", lambda x: ~is_han(x)),
+        lambda x: F.struct(x["piece_no"].alias("piece_no"), F.array(x["piece"]).alias("words"))).alias("_parts"))
+    return others.unionByName(split_runs).groupBy(key).agg(
+        F.flatten(F.transform(F.array_sort(F.flatten(F.collect_list("_parts"))),
                               lambda x: x["words"])).alias("words"))
-    # Only an empty text has no pieces.
-    empty = texts.where(F.col("raw") == "").select(
-        key, F.array().cast("array<string>").alias("words"))
-    return regrouped.unionByName(empty)
 
 
 def segmentation_results(requests: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -124,3 +124,14 @@ def test_keywords_equal_a_plain_count(spark, sf001):
     got = {(r.req_id, r["rank"]): (r.word, r.uses, r.score) for r in text_plans.text_keywords(spark, sf001).collect()}
     assert got.keys() == expected.keys()
     assert all(got[k][:2] == v[:2] and abs(got[k][2] - v[2]) < 2e-6 for k, v in expected.items())
+
+
+def test_pieces_that_need_no_split_stay_in_one_row(spark):
+    texts = spark.createDataFrame([(1, "a, \u4e00\u4e01! b2\u4e02"), (2, ""), (3, "x y"), (4, None)],
+                                  "req_id long, raw string")
+    dictionary = spark.createDataFrame([("\u4e00\u4e01", 5, None)], "word string, freq long, tag string")
+    found = text.segment_texts(texts, dictionary)
+    assert {r.req_id: r.words for r in found.collect()} == {
+        1: ["a", ",", " ", "\u4e00\u4e01", "!", " ", "b2", "\u4e02"], 2: [], 3: ["x", " ", "y"]}
+    # Only runs of Han characters are exploded, so no row is made per letter or sign.
+    assert "posexplode" not in found._jdf.queryExecution().toString()
