@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.operators.text import HAN_RUN
+from sluice.tables import written
 
 
 def _strings(runs: DataFrame, longest: int) -> DataFrame:
@@ -38,18 +39,20 @@ def new_words(texts: DataFrame, dictionary: DataFrame, longest: int = 4, min_use
     Cohesion is how many times more often the word occurs than its parts would meet by
     chance, for the cut into two parts that gives the least.
     """
-    runs = texts.select("raw").distinct().select(
+    runs = written(texts.select("raw").distinct().select(
         F.explode(F.regexp_extract_all("raw", F.lit(HAN_RUN), F.lit(0))).alias("run")).groupBy("run").agg(
-        F.count(F.lit(1)).alias("times"))
+        F.count(F.lit(1)).alias("times")), "runs")
     length = runs.agg(F.sum(F.length("run") * F.col("times"))).first()[0] or 0
 
     def kinds(side: str):
         edge = F.sum(F.when(F.col(side).isNull(), F.col("times")).otherwise(0))
         return F.count_distinct(side) + edge
 
-    counts = _strings(runs, longest).groupBy("s").agg(
-        F.sum("times").alias("uses"), kinds("before").alias("left_kinds"), kinds("after").alias("right_kinds"))
-    found = counts.where((F.length("s") > 1) & (F.col("uses") >= min_uses) & (F.col("left_kinds") >= min_kinds)
+    # The parts of a word are used at least as often as the word, so rare strings are needed no more.
+    counts = written(_strings(runs, longest).groupBy("s").agg(
+        F.sum("times").alias("uses"), kinds("before").alias("left_kinds"), kinds("after").alias("right_kinds")).where(
+        F.col("uses") >= min_uses), "strings")
+    found = counts.where((F.length("s") > 1) & (F.col("left_kinds") >= min_kinds)
                          & (F.col("right_kinds") >= min_kinds)).withColumnRenamed("s", "word")
     found = found.join(dictionary.select("word"), "word", "left_anti")
     cuts = found.select("*", F.explode(F.sequence(F.lit(1), F.length("word") - 1)).alias("cut")).select(

@@ -53,3 +53,17 @@ def test_corpus_and_extended_dictionary(spark, data_root, tmp_path, scale):
     for word in list(got)[:1]:
         one = spark.createDataFrame([(1, word)], "req_id long, raw string")
         assert "".join(segment_texts(one, extended).first().words) == word
+
+
+def test_texts_are_read_once(spark, tmp_path):
+    texts = spark.createDataFrame([("\u4e00\u4e01",), ("\u4e02",)], "raw string")
+    dictionary = spark.createDataFrame([], "word string, freq long, tag string")
+
+    def noted(batches):
+        for batch in batches:
+            with open(f"{tmp_path}/read", "a") as f:
+                f.write("x" * len(batch))
+            yield batch
+
+    assert new_words(texts.mapInPandas(noted, "raw string"), dictionary).count() == 0
+    assert (tmp_path / "read").read_text() == "xx"
