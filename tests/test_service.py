@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from sluice.session import fresh_folder
 from sluice.sources import channel, files
 from sluice.streaming import jobs, service
-from sluice.streaming.copies import add_offsets
+from sluice.streaming.copies import add_offsets, first_copies
 from sluice.streaming.log_stats import emit_to_folder, read_emitted, run_window_stats
 
 
@@ -140,3 +141,25 @@ def test_ranges_cover_the_offsets_seen(parts):
         seen |= set(part)
         assert {x for lo, hi in zip(starts, ends) for x in range(lo, hi + 1)} == seen
         assert all(lo > hi + 1 for lo, hi in zip(starts[1:], ends))
+
+
+def test_rows_of_a_topic_are_not_gathered_in_one_task(spark):
+    root = fresh_folder(spark, "topics-test")
+    _channel(spark, f"{root}/in", [ROWS])
+    plans = []
+    records = channel.folder_records(spark, f"{root}/in", spark.read.parquet(f"{root}/in").schema)
+    _run(run_window_stats(records, None, f"{root}/carry", f"{root}/ckpt", emit=lambda stats, _: None,
+                          late=lambda rows, _: plans.append(rows._jdf.queryExecution().executedPlan().toString())))
+    assert plans and not re.search(r"SortMergeJoin \[topic#\d+\], ", plans[0])
+
+
+def test_records_of_a_partition_are_spread_over_tasks(spark):
+    root = fresh_folder(spark, "spans-test")
+    spark.range(300_000).selectExpr("id AS msg_offset", "'t' AS topic", "0 AS channel_partition").write.parquet(
+        f"{root}/in")
+    records = spark.readStream.schema("msg_offset long, topic string, channel_partition int").parquet(f"{root}/in")
+    query = first_copies(records).writeStream.format("parquet").trigger(availableNow=True).option(
+        "checkpointLocation", f"{root}/ckpt").start(f"{root}/out")
+    _run(query)
+    assert spark.read.parquet(f"{root}/out").distinct().count() == 300_000
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] >= 4
