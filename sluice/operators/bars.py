@@ -79,22 +79,24 @@ def bar_line_checks(periods: DataFrame) -> DataFrame:
     start = start_time(strip_ws(F.col("lines")[0]["clean"]))
     data = data.select("file_id", "first_line_no", "period_seconds", "lines",
                        F.col("lines")[0].alias("_start_line"), start.alias("_start"))
+    # Fields are cut inside the generator, so that each line is cut once and not for every use of a field.
+    cut = F.transform(F.slice("lines", 2, 1 << 30), lambda x: F.struct(
+        x["line_no"].alias("line_no"), x["raw"].alias("raw"), F.split(strip_ws(x["clean"]), "\t", -1).alias("fields")))
+    cut = F.transform(cut, lambda x: x.withField("numbers", F.transform(F.slice(x["fields"], 2, 5), strip_ws)))
     data = data.select("file_id", "first_line_no", "period_seconds", "_start_line", "_start",
-                       F.explode(F.slice("lines", 2, 1 << 30)).alias("_l"))
-    trimmed = strip_ws(F.col("_l.clean"))
-    fields = F.split(trimmed, "\t", -1)
+                       F.explode(cut).alias("_l"))
     numbers_ok = F.lit(True)
-    for i in range(1, 6):
-        numbers_ok = numbers_ok & is_number(strip_ws(fields[i]))
-    line_reason = (F.when(F.size(fields) != 6, F.lit("bar line needs six tab-separated fields"))
+    for i in range(5):
+        numbers_ok = numbers_ok & is_number(F.col("_l.numbers")[i])
+    line_reason = (F.when(F.size("_l.fields") != 6, F.lit("bar line needs six tab-separated fields"))
                    .when(~numbers_ok, F.lit("price or volume is not a number")))
     reason = (F.when(F.col("_start.ts").isNull(), F.lit("block has an invalid start time"))
               .when(F.col("period_seconds").isNull(), F.lit("no bar period before this block"))
               .otherwise(line_reason))
     return data.select(
         "file_id", F.col("_l.line_no").alias("line_no"), F.col("_l.raw").alias("line"),
-        "period_seconds", "_start", "_start_line", fields.alias("_fields"),
-        reason.alias("reason"))
+        "period_seconds", "_start", "_start_line", F.col("_l.fields")[0].alias("stock_code"),
+        F.col("_l.numbers").alias("_numbers"), reason.alias("reason"))
 
 
 def typed_bars(checks: DataFrame) -> DataFrame:
@@ -102,9 +104,9 @@ def typed_bars(checks: DataFrame) -> DataFrame:
     bars = checks.where(F.col("reason").isNull())
     end = F.timestamp_micros(F.unix_micros(F.col("_start.ts"))
                              + F.col("period_seconds").cast("long") * 1_000_000)
-    nums = [strip_ws(F.col("_fields")[i + 1]).cast("double").alias(name)
+    nums = [F.col("_numbers")[i].cast("double").alias(name)
             for i, name in enumerate(PRICE_FIELDS)]
-    return bars.select("file_id", "line_no", F.col("_fields")[0].alias("stock_code"),
+    return bars.select("file_id", "line_no", "stock_code",
                        end.alias("end_time"), F.col("_start.zone").alias("zone"),
                        "period_seconds", *nums)
 

@@ -1,9 +1,9 @@
 """Trading signals over a stream of bar files.
 
 Bar files arrive in a folder; each is cut into blocks, and bars are parsed
-and validated with the same column expressions as in batch.  Per stock, a
-stateful function (``applyInPandasWithState``) keeps the end time of the
-last accepted bar and the last 42 accepted bars, with no expiry.  It emits
+and validated with the same column expressions as in batch.  A stateful
+function (``applyInPandasWithState``) keeps the last 42 accepted bars of each
+stock, with no expiry.  It emits
 the new bars once, after those kept from before, and marks each bar that does not end after
 all earlier ones.  The indicators and rules are then evaluated by the operators of the
 batch job, so their values are the same; bars out of order go to a quarantine.
@@ -17,7 +17,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -29,13 +28,12 @@ from sluice.operators.indicators import (CROSS_LOOKBACK, FRAME, HIGH_LEVEL, LOW_
 
 KEPT = FRAME - 1
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("last_end_us", T.LongType()),
-    T.StructField("pos", T.LongType()),
-    T.StructField("closes", T.ArrayType(T.DoubleType())),
-    T.StructField("highs", T.ArrayType(T.DoubleType())),
-    T.StructField("lows", T.ArrayType(T.DoubleType())),
-])
+#: Stocks are dealt to this many groups, each with one state, as a call per stock costs more than its bars.
+STOCK_GROUPS = 1 << 10
+
+KEPT_COLUMNS = ["stock_code", "end_us", "pos", "high", "low", "close"]
+STATE_SCHEMA = ("stock_code array<string>, end_us array<long>, pos array<long>, high array<double>, "
+                "low array<double>, close array<double>")
 
 SERIES_SCHEMA = ("stock_code string, file_id long, line_no int, end_us long, zone string, pos long, high double, "
                  "low double, close double, in_order boolean, latest_us long, earlier boolean")
@@ -43,28 +41,34 @@ SERIES_SCHEMA = ("stock_code string, file_id long, line_no int, end_us long, zon
 
 def advance_series(key: tuple, batches: Iterator[pd.DataFrame],
                    state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a stock's new bars, in arrival order, to its series.
+    """Add the new bars of a group of stocks, in arrival order, to the stocks' series.
 
-    The bars kept from before come first, marked as ``earlier``.  ``latest_us`` is the latest
-    end of a bar before, or the bar's own if it is the first.
+    The bars that a stock kept from before come first, marked as ``earlier``.  ``latest_us`` is the
+    latest end of a bar before, or the bar's own if it is the first.  That is the end of the last
+    accepted bar, so the state needs no more than the bars kept.
     """
-    last_end, pos, *kept = state.get if state.exists else (None, 0, [], [], [])
-    new = pd.concat(list(batches), ignore_index=True)
-    new = new.iloc[np.lexsort((new["line_no"], new["file_id"]))]
-    end = new["end_us"].to_numpy()
-    latest = np.maximum.accumulate(np.append(end[0] if last_end is None else last_end, end[:-1]))
-    in_order = end > latest
-    in_order[0] |= last_end is None
-    new = new.assign(pos=pos + np.cumsum(in_order), in_order=in_order, latest_us=latest, earlier=False)
-    accepted = new[in_order]
-    prices = [np.append(old, accepted[name]) for old, name in zip(kept, ["close", "high", "low"])]
-    state.update((int(max(latest[-1], end[-1])), int(pos + len(accepted)), *[x[-KEPT:].tolist() for x in prices]))
-    if kept[0]:
-        close, high, low = kept
-        yield pd.DataFrame({"stock_code": key[0], "file_id": 0, "line_no": 0, "end_us": 0, "zone": "",
-                            "pos": np.arange(pos - len(close), pos) + 1, "high": high, "low": low, "close": close,
-                            "in_order": True, "latest_us": 0, "earlier": True})
-    yield new
+    new = pd.concat(list(batches), ignore_index=True).assign(pos=0, earlier=False)
+    rows, untouched = new, []
+    if state.exists:
+        kept = pd.DataFrame(dict(zip(KEPT_COLUMNS, state.get)))
+        touched = kept["stock_code"].isin(new["stock_code"])
+        untouched = [kept[~touched]]
+        rows = pd.concat([kept[touched].assign(file_id=0, line_no=0, zone="", earlier=True), new], ignore_index=True)
+    stock = pd.factorize(rows["stock_code"])[0]
+    order = np.lexsort((rows["line_no"], rows["file_id"], rows["pos"], ~rows["earlier"], stock))
+    rows, stock = rows.iloc[order], stock[order]
+    first = np.append(True, stock[1:] != stock[:-1])
+    end = rows["end_us"].to_numpy()
+    latest = np.where(first, end, np.roll(rows["end_us"].groupby(stock).cummax(), 1))
+    in_order = first | (end > latest)
+    # Positions go on from that of the first bar kept.
+    start = np.flatnonzero(first)[np.cumsum(first) - 1]
+    count = np.cumsum(in_order)
+    pos = count - count[start] + np.maximum(rows["pos"].to_numpy()[start], 1)
+    rows = rows.assign(pos=pos, in_order=in_order, latest_us=latest)
+    last = rows[in_order].groupby(stock[in_order]).tail(KEPT)
+    state.update(tuple(pd.concat([*untouched, last])[name].tolist() for name in KEPT_COLUMNS))
+    yield rows.drop(columns="_group", errors="ignore")
 
 
 def indicators_from_frames(frames: DataFrame) -> DataFrame:
@@ -125,7 +129,8 @@ def signal_series(blocks: DataFrame) -> DataFrame:
     typed = stream_bars(blocks).select(
         "stock_code", "file_id", "line_no", F.unix_micros("end_time").alias("end_us"), "zone",
         "high", "low", "close")
-    return typed.groupBy("stock_code").applyInPandasWithState(
+    typed = typed.withColumn("_group", F.pmod(F.hash("stock_code"), F.lit(STOCK_GROUPS)))
+    return typed.groupBy("_group").applyInPandasWithState(
         advance_series, SERIES_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 

@@ -202,3 +202,16 @@ def test_series_sends_each_new_bar_once():
     new = second[~second["earlier"]]
     assert new["in_order"].tolist() == [False, True, True]
     assert new["pos"].tolist() == [100, 101, 102] and new["latest_us"].tolist() == [99, 99, 100]
+
+
+def test_series_of_several_stocks_advance_together():
+    together, alone = _State(), {"A": _State(), "B": _State(), "C": _State()}
+    batches = [[("B", 5), ("A", 7), ("B", 4), ("A", 8)], [("A", 8), ("C", 1), ("A", 9)], [("B", 6), ("C", 2)]]
+    for batch in batches:
+        new = pd.DataFrame(batch, columns=["stock_code", "end_us"]).assign(
+            file_id=1, line_no=range(len(batch)), zone="Z", high=3.0, low=1.0, close=2.0)
+        found = pd.concat(signal_stream.advance_series((0,), iter([new]), together))
+        parts = [pd.concat(signal_stream.advance_series((0,), iter([new[new["stock_code"] == code]]), alone[code]))
+                 for code in new["stock_code"].unique()]
+        assert sorted(found.itertuples(index=False)) == sorted(pd.concat(parts)[found.columns].itertuples(index=False))
+    assert found[~found["earlier"]].set_index("stock_code")["pos"].to_dict() == {"B": 2, "C": 2}
