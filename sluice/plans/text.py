@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluice.operators import text
 from sluice.operators.new_words import new_words
@@ -42,6 +43,14 @@ def segmentation_job(spark: SparkSession, tables_dir: str, path: str | None = No
     return written(results, "segmentation", path, "json")
 
 
+def texts_with_words(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """raw and words of every text row (req_id, raw).
+
+    The words of a text add up to it, so the texts themselves are never shuffled.
+    """
+    return text.segment_texts(texts, dictionary).select(F.array_join("words", "").alias("raw"), "words")
+
+
 def segment_to_folder(requests: DataFrame, word_freqs: DataFrame, out: str) -> DataFrame:
     """Segment all texts of ``requests`` into the new folder ``out`` and return the word counts.
 
@@ -52,8 +61,7 @@ def segment_to_folder(requests: DataFrame, word_freqs: DataFrame, out: str) -> D
     checked = text.validate_requests(requests)
     written(checked.where("NOT valid").select("req_id", "body", "reason"), "rejects", f"{out}/rejects")
     valid = checked.where("valid").select("req_id", "raw")
-    words = text.segment_texts(valid, text.load_dictionary(word_freqs))
-    texts = written(valid.join(words, "req_id").select("raw", "words"), "texts", f"{out}/texts", "json")
+    texts = written(texts_with_words(valid, text.load_dictionary(word_freqs)), "texts", f"{out}/texts", "json")
     return written(text.word_uses(texts), "words", f"{out}/words")
 
 

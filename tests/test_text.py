@@ -135,3 +135,12 @@ def test_pieces_that_need_no_split_stay_in_one_row(spark):
         1: ["a", ",", " ", "\u4e00\u4e01", "!", " ", "b2", "\u4e02"], 2: [], 3: ["x", " ", "y"]}
     # Only runs of Han characters are exploded, so no row is made per letter or sign.
     assert "posexplode" not in found._jdf.queryExecution().toString()
+
+
+def test_texts_are_not_shuffled_beside_their_words(spark):
+    texts = spark.createDataFrame([(1, "\u4e2d\u6587 ab\n!"), (2, ""), (3, "\U0001f600\u4e2d\r\n")], "req_id long, raw string")
+    dictionary = spark.createDataFrame([("\u4e2d\u6587", 5, None)], "word string, freq long, tag string")
+    found = text_plans.texts_with_words(texts, dictionary)
+    assert sorted(r.raw for r in found.collect()) == sorted(r.raw for r in texts.collect())
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join [req_id" not in plan
