@@ -31,6 +31,7 @@ KEPT = FRAME - 1
 #: Stocks are dealt to this many groups, each with one state, as a call per stock costs more than its bars.
 STOCK_GROUPS = 1 << 10
 
+NEW_COLUMNS = ["stock_code", "file_id", "line_no", "end_us", "zone", "high", "low", "close"]
 KEPT_COLUMNS = ["stock_code", "end_us", "pos", "high", "low", "close"]
 STATE_SCHEMA = ("stock_code array<string>, end_us array<long>, pos array<long>, high array<double>, "
                 "low array<double>, close array<double>")
@@ -47,28 +48,38 @@ def advance_series(key: tuple, batches: Iterator[pd.DataFrame],
     latest end of a bar before, or the bar's own if it is the first.  That is the end of the last
     accepted bar, so the state needs no more than the bars kept.
     """
-    new = pd.concat(list(batches), ignore_index=True).assign(pos=0, earlier=False)
-    rows, untouched = new, []
+    new = pd.concat(list(batches), ignore_index=True)
+    rows = {name: new[name].to_numpy() for name in NEW_COLUMNS}
+    rows |= {"pos": np.zeros(len(new), np.int64), "earlier": np.zeros(len(new), bool)}
+    untouched = [[] for _ in KEPT_COLUMNS]
     if state.exists:
-        kept = pd.DataFrame(dict(zip(KEPT_COLUMNS, state.get)))
-        touched = kept["stock_code"].isin(new["stock_code"])
-        untouched = [kept[~touched]]
-        rows = pd.concat([kept[touched].assign(file_id=0, line_no=0, zone="", earlier=True), new], ignore_index=True)
+        kept = [pd.Series(values).to_numpy() for values in state.get]
+        touched = pd.Index(kept[0]).isin(rows["stock_code"])
+        untouched = [values[~touched].tolist() for values in kept]
+        n = int(touched.sum())
+        before = dict(zip(KEPT_COLUMNS, (values[touched] for values in kept)))
+        before |= {"file_id": np.zeros(n, np.int64), "line_no": np.zeros(n, np.int64),
+                   "zone": np.full(n, "", object), "earlier": np.ones(n, bool)}
+        rows = {name: np.concatenate([before[name], values]) for name, values in rows.items()}
     stock = pd.factorize(rows["stock_code"])[0]
     order = np.lexsort((rows["line_no"], rows["file_id"], rows["pos"], ~rows["earlier"], stock))
-    rows, stock = rows.iloc[order], stock[order]
+    rows, stock = {name: values[order] for name, values in rows.items()}, stock[order]
     first = np.append(True, stock[1:] != stock[:-1])
-    end = rows["end_us"].to_numpy()
-    latest = np.where(first, end, np.roll(rows["end_us"].groupby(stock).cummax(), 1))
+    end = rows["end_us"]
+    # The running maximum of each stock: ends are numbered by size, and each stock's numbers lie above the last one's.
+    ends, number = np.unique(end, return_inverse=True)
+    top = ends[np.maximum.accumulate(number + stock * len(ends)) - stock * len(ends)]
+    latest = np.where(first, end, np.roll(top, 1))
     in_order = first | (end > latest)
     # Positions go on from that of the first bar kept.
     start = np.flatnonzero(first)[np.cumsum(first) - 1]
     count = np.cumsum(in_order)
-    pos = count - count[start] + np.maximum(rows["pos"].to_numpy()[start], 1)
-    rows = rows.assign(pos=pos, in_order=in_order, latest_us=latest)
-    last = rows[in_order].groupby(stock[in_order]).tail(KEPT)
-    state.update(tuple(pd.concat([*untouched, last])[name].tolist() for name in KEPT_COLUMNS))
-    yield rows.drop(columns="_group", errors="ignore")
+    rows["pos"] = count - count[start] + np.maximum(rows["pos"][start], 1)
+    # How many accepted bars of its stock follow each bar.
+    after = count[np.append(np.flatnonzero(first)[1:], len(end))[np.cumsum(first) - 1] - 1] - count
+    last = in_order & (after < KEPT)
+    state.update(tuple(old + rows[name][last].tolist() for name, old in zip(KEPT_COLUMNS, untouched)))
+    yield pd.DataFrame(rows | {"in_order": in_order, "latest_us": latest})
 
 
 def indicators_from_frames(frames: DataFrame) -> DataFrame:
