@@ -140,13 +140,18 @@ def level_code(close: Column, lo: Column, hi: Column, level: int) -> Column:
 
     Prices are rounded to 6 decimals and compared without division:
     sign(100 (close - lo) - level (hi - lo)).  Prices from 1e24 on are beyond
-    exact comparison and count as undefined.
+    exact comparison and count as undefined.  Where doubles are far from a tie, for which
+    rounding can shift both sides by less than 0.001, their sign is the exact one.
     """
     def dec(c: Column) -> Column:
         return F.round(c, 6).try_cast("decimal(30,6)")
 
     side = F.signum(F.lit(100) * (dec(close) - dec(lo)) - F.lit(level) * (dec(hi) - dec(lo)))
-    return F.when(dec(hi) == dec(lo), F.lit(2)).otherwise(F.coalesce(side.cast("int"), F.lit(2)))
+    exact = F.when(dec(hi) == dec(lo), F.lit(2)).otherwise(F.coalesce(side.cast("int"), F.lit(2)))
+    gap = F.lit(100.0) * (close - lo) - F.lit(float(level)) * (hi - lo)
+    size = F.greatest(F.abs(close), F.abs(lo), F.abs(hi))
+    clear = (hi - lo > 1e-5) & (size < 1e15) & (F.abs(gap) > 1e-3 + 1e-12 * size)
+    return F.when(clear, F.signum(gap).cast("int")).otherwise(exact)
 
 
 def crossed_sql(earlier: str, now_code: str, pos: str, now: int, before: int) -> str:

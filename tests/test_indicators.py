@@ -1,9 +1,10 @@
 import datetime as dt
-from decimal import Decimal, getcontext
+from decimal import ROUND_HALF_UP, Decimal, getcontext
 from fractions import Fraction
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from sluice.operators import indicators, signals
 from sluice.streaming.signals import indicators_from_frames
@@ -167,3 +168,18 @@ def test_streamed_frames_have_the_same_signs(spark):
         "*", "closes AS highs", "closes AS lows")
     got = {r.stock_code: r.macd_side for r in indicators_from_frames(frames).collect()}
     assert got == {"S": 0, "F": 0, "U": 1}
+
+
+def test_level_codes_are_exact_near_ties(spark):
+    def expected(level, *prices):
+        close, lo, hi = (Decimal(repr(x)).quantize(Decimal("0.000001"), ROUND_HALF_UP) for x in prices)
+        side = 100 * (close - lo) - level * (hi - lo)
+        return 2 if hi == lo else (side > 0) - (side < 0)
+
+    rows = [(lo + (hi - lo) * level / 100 + step, lo, hi) for level in (20, 80) for lo, hi in (
+        (10.0, 11.0), (0.1, 0.3), (5.0, 5.0), (7.0, 7.000004), (1e9, 1e9 + 3.7), (-2.5, 4.25))
+        for step in (0.0, 1e-7, -1e-7, 1e-6, -1e-6, 9e-6, -1.1e-5, 1e-4, -0.1, 3.0)]
+    found = spark.createDataFrame(rows, "close double, lo double, hi double").select(
+        "close", "lo", "hi", *[indicators.level_code(F.col("close"), F.col("lo"), F.col("hi"), level).alias(f"l{level}")
+                               for level in (20, 80)]).collect()
+    assert [(r.l20, r.l80) for r in found] == [(expected(20, *r[:3]), expected(80, *r[:3])) for r in found]
