@@ -72,7 +72,10 @@ def run_ingest(records: DataFrame, table_path: str, quarantine_path: str, checkp
     deduped = first_copies(records)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = logs.with_parsed(batch).persist()
+        # Only rejected lines are kept as text beside their fields.
+        parsed = logs.with_parsed(batch).select(
+            *logs.RECORD_KEY, *logs.PARSED_FIELDS, F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+            "reason").persist()
         parsed.where(F.col("reason").isNull()).select(
             *logs.RECORD_KEY, *logs.PARSED_FIELDS).write.mode("overwrite").parquet(
             f"{table_path}/batch={batch_id}")
