@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from sluice.operators.logs import STATS_COLUMNS
 from sluice.operators.scan import running_aggregate
+from sluice.tables import no_rows
 
 WINDOW_KEY = ["start_timestamp", "end_timestamp"]
 MEASURES = ["request_count", "min_request_time", "max_request_time", "mean_request_time",
@@ -100,7 +101,7 @@ class VersionedTable:
     def read(self) -> DataFrame:
         version = self.current_version()
         if version is None:
-            return self.spark.createDataFrame([], self.schema)
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/data/v={version}")
 
     def exists(self) -> bool:
@@ -115,7 +116,7 @@ class VersionedTable:
 
     def commit(self, version: int) -> None:
         """Make a staged version visible by writing its marker after its data."""
-        marker = self.spark.createDataFrame([(version,)], "version long")
+        marker = self.spark.range(version, version + 1).toDF("version")
         marker.coalesce(1).write.mode("overwrite").json(f"{self.path}/commits/v={version}")
         self._version, self._known = version, True
 
@@ -134,7 +135,7 @@ class VersionedTable:
 
     def create_if_absent(self, initial: DataFrame | None = None) -> None:
         if not self.exists():
-            rows = initial if initial is not None else self.spark.createDataFrame([], self.schema)
+            rows = initial if initial is not None else no_rows(self.spark, self.schema)
             self.replace(rows)
 
     def upsert(self, new: DataFrame, retries: int = 3) -> int:

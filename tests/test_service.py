@@ -7,11 +7,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from sluice.operators.upsert import VersionedTable
 from sluice.session import fresh_folder
 from sluice.sources import channel, files
 from sluice.streaming import jobs, service
 from sluice.streaming.copies import add_offsets, first_copies
-from sluice.streaming.log_stats import emit_to_folder, read_emitted, run_window_stats
+from sluice.streaming.log_stats import TOPS, WindowCarry, emit_to_folder, read_emitted, run_window_stats
 
 
 def _line(second, ms=10, size=5):
@@ -163,3 +164,33 @@ def test_records_of_a_partition_are_spread_over_tasks(spark):
     _run(query)
     assert spark.read.parquet(f"{root}/out").distinct().count() == 300_000
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] >= 4
+
+
+def _python_input(query):
+    """The columns that the last batch of a stream handed to Python."""
+    return re.findall(r"(\w+)#", re.search(r"_unseen\(([^)]*)\)", query._jsq.explainInternal(False))[1])
+
+
+def test_statistics_hand_no_text_of_valid_lines_to_python(spark):
+    root = fresh_folder(spark, "narrow-test")
+    # Made-up lines: one in a far year, a broken one, and one that closes the first window.
+    lines = [_line(1, size=7).replace("2024", "2999"), "broken", _line(100).replace("2024", "2999")]
+    rows = [(i, "t", 0, dt.datetime(2024, 1, 1), line) for i, line in enumerate(lines)]
+    spark.createDataFrame(rows, channel.RECORD_SCHEMA).write.parquet(f"{root}/in")
+    rejected, closed = [], []
+    query = run_window_stats(
+        channel.folder_records(spark, f"{root}/in"), "t", f"{root}/carry", f"{root}/ckpt", order_col="msg_offset",
+        emit=lambda stats, _: closed.extend(stats.collect()), measures={"total": F.sum("bytes_sent")},
+        quarantine=lambda bad, _: rejected.extend(bad.collect()))
+    _run(query)
+    assert [(r.start_timestamp.year, r.request_count, r.total) for r in closed] == [(2999, 1, 7)]
+    assert [(r.msg_offset, r.value) for r in rejected] == [(1, "broken")]
+    assert set(_python_input(query)) == {"topic", "channel_partition", "msg_offset", "_span", "ts", "bytes_sent",
+                                         "request_time", "value", "reason"}
+
+
+def test_small_tables_start_no_python_workers(spark):
+    table = VersionedTable(spark, fresh_folder(spark, "empty-test"))
+    for rows in (table.read(), WindowCarry(spark, "unused").load("top", 0, TOPS)):
+        assert rows.count() == 0
+        assert "Python" not in rows._jdf.queryExecution().toRdd().toDebugString()
