@@ -17,7 +17,7 @@ from sluice.operators import logs, text
 from sluice.operators.archive import PARTITION_COLUMNS, archive_layout
 from sluice.operators.upsert import VersionedTable
 from sluice.sources.channel import publish_to_folder
-from sluice.streaming.copies import first_copies
+from sluice.streaming.copies import first_copies, in_spans, unseen
 from sluice.streaming.log_stats import emit_to_folder, run_window_stats
 
 
@@ -51,11 +51,11 @@ def run_archive(records: DataFrame, path: str, checkpoint: str, zone: str = "UTC
                 trigger_seconds: int = 60) -> StreamingQuery:
     """Archive every record once, raw, under topic/year/month by arrival time.
 
-    Copies of a record are dropped by ``first_copies``.  The file sink commits each batch once and readers of the archive
-    root see committed files only.
+    Copies of a record are dropped by ``unseen``, which gets no more of it than its key, folder and line.  The file
+    sink commits each batch once and readers of the archive root see committed files only.
     """
-    deduped = first_copies(records)
-    writer = (archive_layout(deduped, zone=zone).writeStream.format("text")
+    laid_out = archive_layout(in_spans(records), zone=zone, keep=["channel_partition", "msg_offset", "_span"])
+    writer = (unseen(laid_out).select(*PARTITION_COLUMNS, "line").writeStream.format("text")
               .partitionBy(*PARTITION_COLUMNS)
               .option("maxRecordsPerFile", max_lines).option("lineSep", "\n")
               .option("checkpointLocation", checkpoint).option("path", path))

@@ -189,6 +189,15 @@ def test_statistics_hand_no_text_of_valid_lines_to_python(spark):
                                          "request_time", "value", "reason"}
 
 
+def test_archive_hands_key_folder_and_line_to_python(spark):
+    root = fresh_folder(spark, "laid-out-test")
+    _channel(spark, f"{root}/in", [ROWS])
+    records = channel.folder_records(spark, f"{root}/in", spark.read.parquet(f"{root}/in").schema)
+    query = jobs.run_archive(records, f"{root}/archive", f"{root}/ckpt")
+    _run(query)
+    assert set(_python_input(query)) == {"topic", "channel_partition", "msg_offset", "_span", "year", "month", "line"}
+
+
 def test_small_tables_start_no_python_workers(spark):
     table = VersionedTable(spark, fresh_folder(spark, "empty-test"))
     for rows in (table.read(), WindowCarry(spark, "unused").load("top", 0, TOPS)):
