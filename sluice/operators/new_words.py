New words: count strings first, neighbours of likely words later

Symptom: new_words_job grouped every string of the texts together with the characters around it, so its tasks held most of what they read and spilled once texts grew.
Evidence: over the large test tables one task held up to 453 MB, and three shuffles of strings with their neighbours wrote nearly all of the 966 MB.
Fix: strings are counted alone; only those whose parts hold together get their neighbours counted, and the number of tasks grows with the characters of the texts.
Effect: at 1 GB of input CPU 1959 -> 618 s, shuffle 6.99 -> 1.67 GB, spill 4.35 -> 0.00 GB, read 0.34 -> 0.42 GB, longest task 72 -> 9 s, peak JVM execution memory of a task 1208 -> 168 MB; at 6 GB of input CPU 7767 -> 2250 s, shuffle 32.95 -> 9.10 GB, spill 8.40 -> 0.00 GB, read 1.90 -> 2.42 GB, longest task 401 -> 24 s, peak JVM execution memory of a task 2886 -> 411 MB; with hot keys, at 1 GB of input CPU 1940 -> 720 s, shuffle 7.03 -> 1.67 GB, spill 4.01 -> 0.00 GB, read 0.34 -> 0.42 GB, longest task 76 -> 15 s, peak JVM execution memory of a task 1040 -> 168 MB.

@@ -12,22 +12,21 @@ from pyspark.sql import functions as F
 from sluice.operators.text import HAN_RUN
 from sluice.tables import written
 
+#: A task cuts runs of so many characters in all into strings, which bounds what it counts at once.
+TASK_CHARACTERS = 1_000_000
+
 
 def _strings(runs: DataFrame, longest: int) -> DataFrame:
-    """Every string of up to ``longest`` characters of each run, with its neighbours: s, before, after, times.
+    """Every string of up to ``longest`` characters at each place of each run, with its neighbours: times, s, before, after.
 
-    Runs are split into characters once, so that long ones take time in proportion to their length.
+    A space stands for the start or the end of the run.  Each place is cut out of its run once, with
+    no more around it than is needed, so long runs take time in proportion to their length.
     """
-    chars = runs.select("times", F.regexp_extract_all("run", F.lit("."), F.lit(0)).alias("c"))
-
-    def at(start):
-        return F.transform(F.sequence(F.lit(1), F.least(F.lit(longest), F.size("c") - start)), lambda n: F.struct(
-            F.array_join(F.slice("c", start + 1, n), "").alias("s"),
-            F.when(start > 0, F.get("c", start - 1)).alias("before"), F.get("c", start + n).alias("after")))
-
-    places = F.flatten(F.transform(F.sequence(F.lit(0), F.size("c") - 1), at))
-    return chars.select("times", F.explode(places).alias("_p")).groupBy("_p.s", "_p.before", "_p.after").agg(
-        F.sum("times").alias("times"))
+    framed = F.concat(F.lit(" "), "run", F.lit(" "))
+    places = runs.select("times", F.explode(F.regexp_extract_all(
+        framed, F.lit(f"(?=(.{{3,{longest + 2}}}))"), F.lit(1))).alias("_p"))
+    return places.select("times", "_p", F.explode(F.sequence(F.lit(1), F.length("_p") - 2)).alias("_n")).selectExpr(
+        "times", "substring(_p, 2, _n) AS s", "left(_p, 1) AS before", "substring(_p, _n + 2, 1) AS after")
 
 
 def new_words(texts: DataFrame, dictionary: DataFrame, longest: int = 4, min_uses: int = 5, min_kinds: int = 3,
@@ -43,17 +42,14 @@ def new_words(texts: DataFrame, dictionary: DataFrame, longest: int = 4, min_use
         F.explode(F.regexp_extract_all("raw", F.lit(HAN_RUN), F.lit(0))).alias("run")).groupBy("run").agg(
         F.count(F.lit(1)).alias("times")), "runs")
     length = runs.agg(F.sum(F.length("run") * F.col("times"))).first()[0] or 0
-
-    def kinds(side: str):
-        edge = F.sum(F.when(F.col(side).isNull(), F.col("times")).otherwise(0))
-        return F.count_distinct(side) + edge
+    # Spark sizes tasks by the bytes they read, but each character gives several strings.
+    if length > TASK_CHARACTERS * runs.sparkSession.sparkContext.defaultParallelism:
+        runs = runs.repartition(length // TASK_CHARACTERS + 1)
 
     # The parts of a word are used at least as often as the word, so rare strings are needed no more.
-    counts = written(_strings(runs, longest).groupBy("s").agg(
-        F.sum("times").alias("uses"), kinds("before").alias("left_kinds"), kinds("after").alias("right_kinds")).where(
+    counts = written(_strings(runs, longest).groupBy("s").agg(F.sum("times").alias("uses")).where(
         F.col("uses") >= min_uses), "strings")
-    found = counts.where((F.length("s") > 1) & (F.col("left_kinds") >= min_kinds)
-                         & (F.col("right_kinds") >= min_kinds)).withColumnRenamed("s", "word")
+    found = counts.where(F.length("s") > 1).withColumnRenamed("s", "word")
     found = found.join(dictionary.select("word"), "word", "left_anti")
     cuts = found.select("*", F.explode(F.sequence(F.lit(1), F.length("word") - 1)).alias("cut")).select(
         "*", F.expr("left(word, cut)").alias("a"), F.expr("substring(word, cut + 1)").alias("b"))
@@ -61,6 +57,17 @@ def new_words(texts: DataFrame, dictionary: DataFrame, longest: int = 4, min_use
     cuts = cuts.join(parts.select(F.col("s").alias("a"), F.col("uses").alias("_a")), "a").join(
         parts.select(F.col("s").alias("b"), F.col("uses").alias("_b")), "b")
     chance = F.col("_a").cast("double") * F.col("_b")
-    return cuts.groupBy("word", "uses", "left_kinds", "right_kinds").agg(
+    close = written(cuts.groupBy("word", "uses").agg(
         F.min(F.col("uses").cast("double") * length / chance).alias("cohesion")).where(
-        F.col("cohesion") >= min_cohesion)
+        F.col("cohesion") >= min_cohesion), "close-strings")
+
+    def kinds(side: str):
+        edge = F.col(side) == " "
+        return F.count_distinct(F.when(~edge, F.col(side))) + F.sum(F.when(edge, F.col("times")).otherwise(0))
+
+    # Only strings that hold together need their neighbours counted.
+    around = _strings(runs, longest).where(F.length("s") > 1).join(close, F.col("s") == F.col("word"))
+    return around.groupBy("word", "uses", "cohesion").agg(
+        kinds("before").alias("left_kinds"), kinds("after").alias("right_kinds")).where(
+        (F.col("left_kinds") >= min_kinds) & (F.col("right_kinds") >= min_kinds)).select(
+        "word", "uses", "left_kinds", "right_kinds", "cohesion")

@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from sluice.operators import new_words as operator
 from sluice.operators.new_words import new_words
 from sluice.operators.text import segment_texts
 from sluice.plans import text as text_plans
@@ -67,3 +68,30 @@ def test_texts_are_read_once(spark, tmp_path):
 
     assert new_words(texts.mapInPandas(noted, "raw string"), dictionary).count() == 0
     assert (tmp_path / "read").read_text() == "xx"
+
+
+def test_rare_strings_are_counted_without_their_neighbours(spark, monkeypatch):
+    # Made-up text: one pair of characters among changing ones.
+    texts = [f"{chr(0x5000 + i)}\u4e00\u4e01{chr(0x6000 + i)}" for i in range(9)]
+    plans = {}
+
+    def noted(df, name):
+        plans[name] = df
+        return df.localCheckpoint()
+
+    monkeypatch.setattr("sluice.operators.new_words.written", noted)
+    found = new_words(spark.createDataFrame([(t,) for t in texts], "raw string"),
+                      spark.createDataFrame([], "word string"), min_cohesion=2)
+    assert _found(found) == _counted(texts, set(), 2) and len(_found(found)) == 1
+    assert plans["strings"].columns == ["s", "uses"]
+
+
+def test_tasks_grow_in_number_with_the_text(spark, monkeypatch):
+    texts = [f"\u4e00\u4e01{chr(0x5000 + i)}" for i in range(40)]
+    rows, tasks = spark.createDataFrame([(t,) for t in texts], "raw string"), []
+    strings = operator._strings
+    monkeypatch.setattr(operator, "_strings", lambda runs, longest: tasks.append(runs.rdd.getNumPartitions())
+                        or strings(runs, longest))
+    monkeypatch.setattr(operator, "TASK_CHARACTERS", 5)
+    assert _found(new_words(rows, spark.createDataFrame([], "word string"), min_cohesion=1)) == _counted(texts, set(), 1)
+    assert tasks == [25, 25]
