Client sessions: find visits from half-hour slots, parse the log once

Symptom: client_sessions shuffled every request many times over to find where visits start, and parsed the log twice.
Evidence: two running maxima over all requests were each computed for several readers; with the final counts this wrote 701 MB of shuffle for 41 MB of log lines.
Fix: requests of one client within a slot as long as the gap always share a visit, so the running maxima go over one row per slot; parsed requests are written once and shuffled once before they are counted per visit.
Effect: at 1 GB of input CPU 1271 -> 977 s, shuffle 5.37 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.95 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 545 -> 478 MB; at 6 GB of input CPU 5319 -> 2776 s, shuffle 28.33 -> 9.65 GB, spill 0.25 -> 0.00 GB, read 4.31 -> 4.89 GB, longest task 47 -> 55 s, peak JVM execution memory of a task 1007 -> 537 MB; with hot keys, at 1 GB of input CPU 1253 -> 797 s, shuffle 5.37 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.95 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 545 -> 478 MB.

@@ -25,9 +25,16 @@ STATS_COLUMNS = ["start_timestamp", "end_timestamp", "request_count", "min_reque
                  "max_request_time", "mean_request_time", "std_dev_request_time"]
 
 
-def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per record key; copies of a record are identical."""
-    return with_record_key(df).dropDuplicates(RECORD_KEY)
+def distinct_records(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per record key; copies of a record are identical.
+
+    Rows that are joined ``by`` some columns next are shuffled and sorted by these, so the join does neither again.
+    """
+    keyed = with_record_key(df)
+    if not by:
+        return keyed.dropDuplicates(RECORD_KEY)
+    keys = [*by, *RECORD_KEY]
+    return keyed.repartition(*by).groupBy(*keys).agg(*[F.first(c).alias(c) for c in df.columns if c not in keys])
 
 
 def with_record_key(df: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators.logs import RECORD_KEY, access_log_rows, distinct_records, request_path
 from sluice.operators.scan import running_aggregate
+from sluice.tables import written
 
 HOUR_US = 3_600_000_000
 #: Requests count as no longer than this, about 3,000 years, which keeps times within 64 bits.
@@ -22,21 +23,29 @@ def client_sessions(records: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
     A client is an address with a user agent, both as written.
     """
-    rows = distinct_records(access_log_rows(records).select(
-        *RECORD_KEY, "ip_address", "user_agent", "ts", request_path().alias("path"), "status_code", "bytes_sent"))
-    client = ["ip_address", "user_agent"]
-    hour = F.floor(F.unix_micros("ts") / HOUR_US)
-    seen = running_aggregate(rows, client, ["ts"], hour, F.col("ts"), "max", "_last")
-    pause = F.unix_micros("ts") - F.unix_micros("_last")
-    opened = seen.withColumn("_opens", F.coalesce(pause > gap_minutes * 60_000_000, F.lit(True)))
-    # Of requests at the same time, the one that opens a visit comes first.
-    placed = running_aggregate(opened, client, ["ts", F.col("_opens").desc()], hour, F.when(F.col("_opens"), F.col("ts")),
-                               "max", "started_at", inclusive=True)
-    return placed.groupBy(*client, "started_at").agg(
-        F.max("ts").alias("ended_at"), F.count(F.lit(1)).alias("requests"),
+    client, gap = ["ip_address", "user_agent"], gap_minutes * 60_000_000
+    by_slot = [*client, "slot"]
+    # Requests of one slot are less than the gap apart, so visits consist of whole slots.
+    at = F.unix_micros("ts")
+    rows = written(access_log_rows(records).select(
+        *RECORD_KEY, *client, "ts", (at - F.pmod(at, F.lit(max(gap, 1)))).alias("slot"), request_path().alias("path"),
+        "status_code", "bytes_sent"), "requests")
+    slots = written(rows.groupBy(*by_slot).agg(F.min("ts").alias("first"), F.max("ts").alias("last")).withColumn(
+        "id", F.monotonically_increasing_id()), "slots")
+    # However busy a client is, its slots are few.
+    seen = running_aggregate(slots, client, ["slot"], F.year("first"), F.col("last"), "max", "_last")
+    pause = F.unix_micros("first") - F.unix_micros("_last")
+    opening = F.when(F.coalesce(pause > gap, F.lit(True)), F.struct(F.col("first").alias("started_at"), "id"))
+    visits = written(running_aggregate(seen, client, ["slot"], F.year("first"), opening, "max", "_visit",
+                                       inclusive=True).select(
+        *by_slot, "last", "id", "_visit.started_at", F.col("_visit.id").alias("visit")), "visits")
+    placed = distinct_records(rows.drop("ts"), by_slot).join(visits.select(*by_slot, "last", "visit"), by_slot)
+    found = placed.groupBy("visit").agg(
+        F.max("last").alias("ended_at"), F.count(F.lit(1)).alias("requests"),
         F.count_distinct("topic").alias("servers"), F.count_distinct("path").alias("paths"),
         F.count_if(F.col("status_code") >= 500).alias("error_count"),
         F.sum(F.col("bytes_sent").cast("bigint")).alias("bytes_total"))
+    return visits.where("id = visit").select(*client, "started_at", "visit").join(found, "visit").drop("visit")
 
 
 def concurrency(records: DataFrame, size_seconds: int = 30) -> DataFrame:

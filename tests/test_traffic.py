@@ -66,3 +66,29 @@ def test_windows_and_mean_of_all_servers(spark, data_root):
     for key, r in got.items():
         assert math.isclose(r.mean_in_progress, busy[key] / 30, abs_tol=1e-9)
         assert r.mean_in_progress <= r.peak
+
+
+def _visits(spark, seconds, gap_minutes=30):
+    """Start, end and number of requests of the visits that one client's requests at these seconds give."""
+    start = dt.datetime(2024, 5, 1)
+    lines = _lines(spark, [(at, "1") for at in seconds])
+    return sorted(((r.started_at - start) / SECOND, (r.ended_at - start) / SECOND, r.requests)
+                  for r in traffic.client_sessions(lines.unionByName(lines), gap_minutes).collect())
+
+
+def test_visits_end_after_more_than_the_gap(spark):
+    # All lines are delivered twice. Exactly half an hour continues a visit, also at the start of an hour.
+    assert _visits(spark, [0, 1800, 3600, 5401, 5401, 7200, 9001]) == [(0, 3600, 3), (5401, 7200, 3), (9001, 9001, 1)]
+    assert _visits(spark, [5, 5, 6], gap_minutes=0) == [(5, 5, 2), (6, 6, 1)]
+
+
+def test_log_lines_are_read_once_for_visits(spark, tmp_path):
+    def noted(batches):
+        for batch in batches:
+            with open(f"{tmp_path}/read", "a") as f:
+                f.write("x" * len(batch))
+            yield batch
+
+    lines = _lines(spark, [(0, "1"), (5000, "1")])
+    assert len(traffic.client_sessions(lines.mapInPandas(noted, lines.schema)).collect()) == 2
+    assert (tmp_path / "read").read_text() == "xx"
